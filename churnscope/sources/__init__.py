@@ -4,6 +4,7 @@ from churnscope.sources.extract import (
     CHANNELS_SCHEMA,
     MARKETS_SCHEMA,
     STOP_CODES_SCHEMA,
+    SUBSCRIPTION_COLUMNS,
     SUBSCRIPTION_SCHEMA,
     check_schema,
     read_channels,
@@ -17,6 +18,7 @@ __all__ = [
     "CHANNELS_SCHEMA",
     "MARKETS_SCHEMA",
     "STOP_CODES_SCHEMA",
+    "SUBSCRIPTION_COLUMNS",
     "SUBSCRIPTION_SCHEMA",
     "check_schema",
     "read_channels",

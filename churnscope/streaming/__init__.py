@@ -8,9 +8,19 @@ result folds those signed changes into a small aggregate table.
 """
 
 from churnscope.streaming.latest import latest_changes, prepared_rows
-from churnscope.streaming.results import streaming_active_base, streaming_daily_stops, streaming_life_table
+from churnscope.streaming.results import (
+    STREAMING_ACTIVE_BASE_SQL,
+    STREAMING_DAILY_STOPS_SQL,
+    STREAMING_LIFE_TABLE_SQL,
+    streaming_active_base,
+    streaming_daily_stops,
+    streaming_life_table,
+)
 
 __all__ = [
+    "STREAMING_ACTIVE_BASE_SQL",
+    "STREAMING_DAILY_STOPS_SQL",
+    "STREAMING_LIFE_TABLE_SQL",
     "latest_changes",
     "prepared_rows",
     "streaming_active_base",

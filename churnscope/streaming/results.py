@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators.lifetable import life_table_from_counts, with_anchor_rows
+from churnscope.plans.curves import LIFE_TABLE_SQL
+from churnscope.plans.inputs import CURRENT_CTE
 from churnscope.session import new_work_dir
 from churnscope.sources import SUBSCRIPTION_SCHEMA
 from churnscope.streaming.latest import EPOCH, latest_changes, prepared_rows
@@ -193,3 +195,19 @@ def streaming_active_base(
 ) -> DataFrame:
     """Stream the extract and return active counts per market and channel after the last batch."""
     return _stream_table(spark, data_dir, root, "stream-active-base", active_base_aggregate, max_files_per_trigger)
+
+
+#: After the whole extract has streamed in, each result equals its batch
+#: counterpart over the current state.
+STREAMING_LIFE_TABLE_SQL = LIFE_TABLE_SQL
+
+STREAMING_DAILY_STOPS_SQL = f"""WITH {CURRENT_CTE}
+SELECT stop_date, upper(trim(stop_type)) AS stop_type, count(*) AS n_stops, sum(monthly_fee) AS revenue_lost
+FROM cur WHERE coalesce(trim(stop_type), '') <> '' AND stop_date IS NOT NULL GROUP BY ALL"""
+
+STREAMING_ACTIVE_BASE_SQL = f"""WITH {CURRENT_CTE}
+SELECT upper(trim(market)) AS market, upper(trim(channel)) AS channel,
+       count(*) FILTER (WHERE coalesce(trim(stop_type), '') = '') AS n_active,
+       count(*) FILTER (WHERE coalesce(trim(stop_type), '') <> '') AS n_stopped,
+       sum(monthly_fee) FILTER (WHERE coalesce(trim(stop_type), '') = '') AS active_fees
+FROM cur GROUP BY ALL"""
