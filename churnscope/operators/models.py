@@ -129,20 +129,30 @@ def survival_regression(eligible: DataFrame, spark: SparkSession | None = None)
         {"lifetime": F.col("tenure").cast("double") + 1.0, "censor": F.col("stopped").cast("double")}
     )
     # Least frequent code first, so that dropping the last slot makes the most
-    # frequent code the baseline every coefficient is compared with.
+    # frequent code the baseline every coefficient is compared with.  A code
+    # column with a single value carries no contrast and is left out.
+    indexer = StringIndexer(
+        inputCols=["market", "channel"], outputCols=["market_ix", "channel_ix"], stringOrderType="frequencyAsc"
+    ).fit(rows)
+    coded = [(c, labels) for c, labels in zip(["market", "channel"], indexer.labelsArray) if len(labels) > 1]
     stages = [
-        StringIndexer(
-            inputCols=["market", "channel"], outputCols=["market_ix", "channel_ix"], stringOrderType="frequencyAsc"
-        ),
-        OneHotEncoder(inputCols=["market_ix", "channel_ix"], outputCols=["market_vec", "channel_vec"], dropLast=True),
+        indexer,
         Imputer(inputCols=["fee"], outputCols=["fee_filled"], strategy="mean"),
-        VectorAssembler(inputCols=["market_vec", "channel_vec", "fee_filled", "fee_unknown"], outputCol="features"),
+    ]
+    if coded:
+        stages.append(
+            OneHotEncoder(
+                inputCols=[f"{c}_ix" for c, _ in coded], outputCols=[f"{c}_vec" for c, _ in coded], dropLast=True
+            )
+        )
+    stages += [
+        VectorAssembler(
+            inputCols=[f"{c}_vec" for c, _ in coded] + ["fee_filled", "fee_unknown"], outputCol="features"
+        ),
         AFTSurvivalRegression(featuresCol="features", labelCol="lifetime", censorCol="censor"),
     ]
-    model = Pipeline(stages=stages).fit(rows)
-    indexer, aft = model.stages[0], model.stages[-1]
-    market_labels, channel_labels = indexer.labelsArray
-    terms = [f"market={m}" for m in market_labels[:-1]] + [f"channel={c}" for c in channel_labels[:-1]]
+    aft = Pipeline(stages=stages).fit(rows).stages[-1]
+    terms = [f"{c}={label}" for c, labels in coded for label in labels[:-1]]
     terms += ["monthly_fee", "fee_unknown"]
     coefficients = list(aft.coefficients.toArray())
     rows_out = [(t, float(c), math.exp(float(c))) for t, c in zip(terms, coefficients)]
