@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Days the last row of a curve is extended, so that any day can be looked up.
@@ -50,7 +50,9 @@ def _before(by: Sequence[str]) -> Window:
     return _ordered(by).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def tenure_counts(eligible: DataFrame, by: Sequence[str] = (), anchor: bool = False) -> DataFrame:
+def tenure_counts(
+    eligible: DataFrame, by: Sequence[str] = (), anchor: bool = False, extra: dict[str, Column] | None = None
+) -> DataFrame:
     """``n_subs`` and ``n_stopped`` per stratum and observed tenure.
 
     ``eligible`` carries the boolean ``stopped`` flag (see
@@ -59,25 +61,39 @@ def tenure_counts(eligible: DataFrame, by: Sequence[str] = (), anchor: bool = Fa
     subscription has tenure 0), so that each curve starts at survival 1.  The
     anchor cells are produced inside the same aggregate: each row adds a
     zero-weight cell at tenure 0, which the map-side combine collapses, so the
-    input is read and deduplicated once.
+    input is read and deduplicated once.  ``extra`` maps names to per-row
+    numbers that are summed per cell as doubles (zero on anchor cells), so
+    that other per-stratum totals ride along in the same pass.
     """
     by = list(by)
+    extra = extra or {}
     if not anchor:
         return eligible.groupBy(*by, F.col("tenure").cast("int").alias("tenure")).agg(
             F.count(F.lit(1)).alias("n_subs"),
             F.count_if(F.col("stopped")).alias("n_stopped"),
+            *[F.sum(expr.cast("double")).alias(name) for name, expr in extra.items()],
         )
     own = F.struct(
         F.col("tenure").cast("int").alias("tenure"),
         F.lit(1).alias("subs"),
         F.col("stopped").cast("int").alias("stops"),
+        *[expr.cast("double").alias(name) for name, expr in extra.items()],
+    )
+    zero = F.struct(
+        F.lit(0).alias("tenure"),
+        F.lit(0).alias("subs"),
+        F.lit(0).alias("stops"),
+        *[F.lit(0.0).alias(name) for name in extra],
     )
-    zero = F.struct(F.lit(0).alias("tenure"), F.lit(0).alias("subs"), F.lit(0).alias("stops"))
     cells = F.when(F.col("tenure") == 0, F.array(own)).otherwise(F.array(own, zero))
     return (
         eligible.select(*by, F.inline(cells))
         .groupBy(*by, "tenure")
-        .agg(F.sum("subs").cast("long").alias("n_subs"), F.sum("stops").cast("long").alias("n_stopped"))
+        .agg(
+            F.sum("subs").cast("long").alias("n_subs"),
+            F.sum("stops").cast("long").alias("n_stopped"),
+            *[F.sum(name).alias(name) for name in extra],
+        )
     )
 
 
@@ -138,12 +154,15 @@ def with_survival(hazards: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return hazards.withColumn("survival", F.coalesce(product, F.lit(1.0)))
 
 
-def life_table_from_counts(counts: DataFrame, by: Sequence[str] = (), tail_days: int = TAIL_DAYS) -> DataFrame:
+def life_table_from_counts(
+    counts: DataFrame, by: Sequence[str] = (), tail_days: int = TAIL_DAYS, keep: Sequence[str] = ()
+) -> DataFrame:
     """The full life table from per-tenure counts (:func:`tenure_counts`),
-    taken as they are: anchor rows must already be present if wanted."""
+    taken as they are: anchor rows must already be present if wanted.
+    Columns named in ``keep`` are carried through."""
     by = list(by)
     table = with_survival(hazard_curve(tenure_intervals(counts, by, tail_days), by), by)
-    return table.select(*by, *LIFE_TABLE_COLUMNS)
+    return table.select(*by, *LIFE_TABLE_COLUMNS, *keep)
 
 
 def life_table(eligible: DataFrame, by: Sequence[str] = (), anchor: bool = True, tail_days: int = TAIL_DAYS) -> DataFrame:

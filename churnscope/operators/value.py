@@ -2,11 +2,13 @@
 
 Revenue is a daily rate (the mean initial monthly fee of recent starts in a
 stratum, per day) times expected customer-days read off the stratum's life
-table.  Rates and per-stratum areas are aggregated first and joined after, so
-each join sees one row per stratum; those tables are small, and adaptive
-execution broadcasts them after measuring their actual size.  Rates join on
-plain equality: a stratum with a null market or channel never matches a rate,
-so its revenue is null.
+table.  The forecasts for the stratified base start from
+:func:`valued_life_table`, which carries each stratum's rate on its curve
+rows, so subscriptions are read and deduplicated once and no join is needed.
+Where separately computed rates are joined (the one-day cohort), both sides
+are one row per stratum, and adaptive execution broadcasts them after
+measuring their actual size.  Rates match on plain equality: a stratum with a
+null market or channel never gets a rate, so its revenue is null.
 """
 
 from __future__ import annotations
@@ -14,10 +16,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.codes import is_active
+from churnscope.operators import lifetable as lt
 from churnscope.operators.measures import area_expr, median_tenure_expr, survival_on_day, with_remaining_days
 
 STRATA = ("market", "channel")
@@ -116,10 +119,47 @@ def cohort_revenue(
     )
 
 
-def _stratum_value(table: DataFrame, by: Sequence[str], horizon: int) -> DataFrame:
+def valued_life_table(
+    eligible: DataFrame,
+    by: Sequence[str] = STRATA,
+    recent_start: dt.date = RECENT_START,
+    days_per_month: float = DAYS_PER_MONTH,
+) -> DataFrame:
+    """The stratified life table with each stratum's ``daily_revenue`` on
+    every row, from one pass over ``eligible`` subscriptions.
+
+    Recent starts are eligible too (a later start and a non-negative tenure),
+    so their fee sums ride along in the tenure-count aggregate and the rate is
+    a window total over the stratum.  The plan is one shuffle of the input
+    and no join: rates and curves never diverge into two scans.  A stratum
+    with a null code gets no rate, as in a join on the codes; one without a
+    recent start or with only null fees gets a null rate.
+    """
+    by = list(by)
+    recent = F.col("start_date") >= F.lit(recent_start)
+    counts = lt.tenure_counts(
+        eligible,
+        by,
+        anchor=True,
+        extra={
+            "_recent_fees": F.when(recent, F.col("monthly_fee")),
+            "_recent_fee_count": (recent & F.col("monthly_fee").isNotNull()).cast("int"),
+        },
+    )
+    table = lt.life_table_from_counts(counts, by, keep=["_recent_fees", "_recent_fee_count"])
+    whole = Window.partitionBy(*by)
+    coded = F.lit(True)
+    for c in by:
+        coded = coded & F.col(c).isNotNull()
+    mean_fee = F.try_divide(F.sum("_recent_fees").over(whole), F.sum("_recent_fee_count").over(whole))
+    rate = F.when(coded, mean_fee / F.lit(float(days_per_month)))
+    return table.withColumn("daily_revenue", rate).drop("_recent_fees", "_recent_fee_count")
+
+
+def _stratum_value(valued: DataFrame, by: Sequence[str], horizon: int) -> DataFrame:
     active = F.col("n_subs") - F.col("n_stopped")
     return (
-        with_remaining_days(table, by, horizon)
+        with_remaining_days(valued, by, horizon)
         .groupBy(*by)
         .agg(
             F.sum("n_subs").cast("long").alias("n_starts"),
@@ -128,14 +168,25 @@ def _stratum_value(table: DataFrame, by: Sequence[str], horizon: int) -> DataFra
             survival_on_day(365).alias("survival_365"),
             median_tenure_expr().alias("median_tenure"),
             area_expr(0, horizon).alias("expected_first_year_days"),
+            F.first("daily_revenue").alias("daily_revenue"),
         )
     )
 
 
-def customer_base_revenue(
-    table: DataFrame, rates: DataFrame, by: Sequence[str] = STRATA, horizon: int = 365
-) -> DataFrame:
-    """Next-``horizon`` revenue expected from today's active subscriptions.
+def first_year_value(valued: DataFrame, by: Sequence[str] = STRATA, horizon: int = 365) -> DataFrame:
+    """Expected first-``horizon``-days revenue of one new start per stratum
+    from a :func:`valued_life_table`."""
+    by = list(by)
+    return (
+        valued.groupBy(*by)
+        .agg(area_expr(0, horizon).alias("expected_days"), F.first("daily_revenue").alias("daily_revenue"))
+        .withColumn("revenue", F.col("expected_days") * F.col("daily_revenue"))
+    )
+
+
+def customer_base_revenue(valued: DataFrame, by: Sequence[str] = STRATA, horizon: int = 365) -> DataFrame:
+    """Next-``horizon`` revenue expected from today's active subscriptions,
+    from a :func:`valued_life_table`.
 
     Every active subscription of tenure ``t`` contributes ``remaining_days(t)``
     days at its stratum's rate.  The counts come from the life table itself
@@ -144,38 +195,29 @@ def customer_base_revenue(
     """
     by = list(by)
     revenue = F.col("_base_days") * F.col("daily_revenue")
-    return (
-        _stratum_value(table, by, horizon)
-        .join(rates.select(*by, "daily_revenue"), on=by, how="left")
-        .select(
-            *by,
-            "n_starts",
-            "n_active",
-            revenue.alias("revenue"),
-            F.try_divide(revenue, F.col("n_starts")).alias("revenue_per_start"),
-            F.try_divide(revenue, F.col("n_active")).alias("revenue_per_active"),
-        )
+    return _stratum_value(valued, by, horizon).select(
+        *by,
+        "n_starts",
+        "n_active",
+        revenue.alias("revenue"),
+        F.try_divide(revenue, F.col("n_starts")).alias("revenue_per_start"),
+        F.try_divide(revenue, F.col("n_active")).alias("revenue_per_active"),
     )
 
 
-def retention_summary(
-    table: DataFrame, rates: DataFrame, by: Sequence[str] = STRATA, horizon: int = 365
-) -> DataFrame:
-    """One row per stratum: size, retention measures and both forecasts."""
+def retention_summary(valued: DataFrame, by: Sequence[str] = STRATA, horizon: int = 365) -> DataFrame:
+    """One row per stratum: size, retention measures and both forecasts,
+    from a :func:`valued_life_table`."""
     by = list(by)
     rate = F.col("daily_revenue")
-    return (
-        _stratum_value(table, by, horizon)
-        .join(rates.select(*by, "daily_revenue"), on=by, how="left")
-        .select(
-            *by,
-            "n_starts",
-            "n_active",
-            "survival_365",
-            "median_tenure",
-            "expected_first_year_days",
-            "daily_revenue",
-            (F.col("expected_first_year_days") * rate).alias("first_year_revenue"),
-            (F.col("_base_days") * rate).alias("next_year_revenue"),
-        )
+    return _stratum_value(valued, by, horizon).select(
+        *by,
+        "n_starts",
+        "n_active",
+        "survival_365",
+        "median_tenure",
+        "expected_first_year_days",
+        "daily_revenue",
+        (F.col("expected_first_year_days") * rate).alias("first_year_revenue"),
+        (F.col("_base_days") * rate).alias("next_year_revenue"),
     )

@@ -33,9 +33,20 @@ from churnscope.sources import (
 
 
 def store(df: DataFrame, table: str) -> DataFrame:
-    """Write ``df`` as table ``table``, replacing any earlier contents."""
-    df.write.mode("overwrite").saveAsTable(table)
-    return df.sparkSession.table(table)
+    """Write ``df`` as table ``table``, replacing any earlier contents.
+
+    A table the catalog does not know (a session catalog forgets its tables
+    when the session ends) is written to its database folder explicitly, so
+    files left there by an earlier run are replaced rather than refused.
+    """
+    spark = df.sparkSession
+    writer = df.write.mode("overwrite")
+    if not spark.catalog.tableExists(table):
+        database, _, name = table.rpartition(".")
+        root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        writer = writer.option("path", f"{root.rstrip('/')}/{name}")
+    writer.saveAsTable(table)
+    return spark.table(table)
 
 
 def ingest_subscription_extract(
@@ -176,10 +187,20 @@ def first_year_revenue_job(
     horizon: int = 365,
 ) -> DataFrame:
     """Store the rates and stratified life table, then the expected first-year
-    revenue of one new start per stratum computed from the stored tables."""
-    cur = current(spark, data_dir)
-    rates = store(vl.revenue_rates(cur, STRATA), rates_table)
-    curves = store(life_table(eligible_subscriptions(cur), STRATA), curves_table)
+    revenue of one new start per stratum computed from the stored tables.
+
+    The current state feeds both stored tables, so its needed columns are
+    kept (memory, then disk) for the second write instead of being shuffled
+    again; cached blocks lost with an executor are recomputed from lineage.
+    """
+    cur = current(spark, data_dir).select(
+        "customer_id", "start_date", "stop_type", "market", "channel", "monthly_fee", "tenure"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rates = store(vl.revenue_rates(cur, STRATA), rates_table)
+        curves = store(life_table(eligible_subscriptions(cur), STRATA), curves_table)
+    finally:
+        cur.unpersist()
     return store(vl.new_customer_revenue(curves, rates, STRATA, horizon), table)
 
 
@@ -191,9 +212,8 @@ FROM first f LEFT JOIN rates r ON r.market = f.market AND r.channel = f.channel"
 
 def base_forecast_job(spark: SparkSession, data_dir: str, table: str = "base_forecast", horizon: int = 365) -> DataFrame:
     """Store next-year revenue expected from today's active subscriptions."""
-    cur = current(spark, data_dir)
-    curves = life_table(eligible_subscriptions(cur), STRATA)
-    return store(vl.customer_base_revenue(curves, vl.revenue_rates(cur, STRATA), STRATA, horizon), table)
+    valued = vl.valued_life_table(eligible(spark, data_dir), STRATA)
+    return store(vl.customer_base_revenue(valued, STRATA, horizon), table)
 
 
 BASE_FORECAST_JOB_SQL = CUSTOMER_BASE_REVENUE_SQL

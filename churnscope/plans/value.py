@@ -51,10 +51,15 @@ VALUE_CTE = f"""{RATES_CTE},
 daily AS (SELECT l.market, l.channel, d.day, l.survival FROM lt l JOIN days d ON d.day BETWEEN l.tenure AND l.end_tenure)"""
 
 
+def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vl.valued_life_table(eligible_subscriptions(current(spark, data_dir)), STRATA)
+
+
 def new_customer_revenue(spark: SparkSession, data_dir: str, horizon: int = 365) -> DataFrame:
     """Expected first-year revenue of one new start per stratum."""
-    _, table, rates = _inputs(spark, data_dir)
-    return vl.new_customer_revenue(table, rates, STRATA, horizon).drop("daily_revenue")
+    return vl.first_year_value(_valued(spark, data_dir), STRATA, horizon).select(
+        *STRATA, "expected_days", "revenue"
+    )
 
 
 NEW_CUSTOMER_REVENUE_SQL = f"""WITH {VALUE_CTE},
@@ -95,8 +100,7 @@ LEFT JOIN rates r ON r.market = c.market AND r.channel = c.channel"""
 
 def customer_base_revenue(spark: SparkSession, data_dir: str, horizon: int = 365) -> DataFrame:
     """Next-year revenue expected from today's active subscriptions."""
-    _, table, rates = _inputs(spark, data_dir)
-    return vl.customer_base_revenue(table, rates, STRATA, horizon)
+    return vl.customer_base_revenue(_valued(spark, data_dir), STRATA, horizon)
 
 
 BASE_CTE = f"""{VALUE_CTE},
@@ -129,8 +133,7 @@ FROM base b LEFT JOIN rates r ON r.market = b.market AND r.channel = b.channel""
 def retention_report(spark: SparkSession, data_dir: str, horizon: int = 365) -> DataFrame:
     """One row per stratum: size, survival at a year, median tenure, expected
     first-year days, daily rate and both revenue forecasts."""
-    _, table, rates = _inputs(spark, data_dir)
-    return vl.retention_summary(table, rates, STRATA, horizon)
+    return vl.retention_summary(_valued(spark, data_dir), STRATA, horizon)
 
 
 RETENTION_REPORT_SQL = f"""WITH {BASE_CTE},

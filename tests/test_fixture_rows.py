@@ -104,11 +104,15 @@ def test_revenue(current, eligible):
     got = {r.market: r.daily_revenue for r in rates.collect()}
     assert set(got) == {"NORTH", "SOUTH"} and close(got["NORTH"], 1.25) and close(got["SOUTH"], 2.5)
     first = {r.market: r.revenue for r in value.new_customer_revenue(table, rates, STRATA).collect()}
+    valued = value.valued_life_table(eligible, STRATA)
+    single_pass = {r.market: r.revenue for r in value.first_year_value(valued, STRATA).collect()}
+    assert set(single_pass) == set(first) and single_pass["EAST"] is None
+    assert all(close(single_pass[m], first[m]) for m in ("NORTH", "SOUTH"))
     assert close(first["NORTH"], Q(9625, 24)) and close(first["SOUTH"], 775) and first["EAST"] is None
     cohort = {r.market: (r.revenue_starters, r.revenue_active) for r in value.cohort_revenue(current, table, rates, dt.date(2005, 12, 28), STRATA).collect()}
     assert close(cohort["NORTH"][0], 456.25) and close(cohort["NORTH"][1], 456.25)
     assert close(cohort["SOUTH"][0], 500) and close(cohort["SOUTH"][1], 0)
-    base = {r.market: r for r in value.customer_base_revenue(table, rates, STRATA).collect()}
+    base = {r.market: r for r in value.customer_base_revenue(valued, STRATA).collect()}
     assert close(base["NORTH"].revenue, 1343.75)
     assert close(base["SOUTH"].revenue, 0) and base["SOUTH"].revenue_per_active is None
     assert base["EAST"].revenue is None

@@ -61,3 +61,12 @@ def test_table_jobs_replace_earlier_runs(spark, data_dir):
     first = jobs.survival_table_job(spark, data_dir, "s_table").count()
     second = jobs.survival_table_job(spark, data_dir, "s_table").count()
     assert first == second == spark.table("s_table").count()
+
+
+def test_store_replaces_files_left_by_an_earlier_session(spark, data_dir):
+    root = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri
+    # Files of a table whose catalog entry was lost with its session.
+    spark.range(3).write.mode("overwrite").parquet(f"{root.rstrip('/')}/left_behind")
+    stored = jobs.survival_table_job(spark, data_dir, "left_behind")
+    assert "id" not in stored.columns
+    assert stored.count() == jobs.survival_table_job(spark, data_dir, "left_behind").count()
