@@ -35,17 +35,14 @@ from churnscope.sources import (
 def store(df: DataFrame, table: str) -> DataFrame:
     """Write ``df`` as table ``table``, replacing any earlier contents.
 
-    A table the catalog does not know (a session catalog forgets its tables
-    when the session ends) is written to its database folder explicitly, so
-    files left there by an earlier run are replaced rather than refused.
+    The table is written to its database folder under an explicit path, so
+    files left there by an earlier run (a session catalog forgets its tables
+    when the session ends) are replaced rather than refused.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite")
-    if not spark.catalog.tableExists(table):
-        database, _, name = table.rpartition(".")
-        root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-        writer = writer.option("path", f"{root.rstrip('/')}/{name}")
-    writer.saveAsTable(table)
+    database, _, name = table.rpartition(".")
+    root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    df.write.mode("overwrite").option("path", f"{root.rstrip('/')}/{name}").saveAsTable(table)
     return spark.table(table)
 
 
