@@ -28,22 +28,16 @@ DATA_CUTOFF = dt.date(2006, 12, 28)
 def current_state(extract: DataFrame, key: str = "customer_id", order: str = "extracted_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
-    Rows equal in ``key`` and ``order`` are copies, so after keeping the rows
-    at the latest ``order`` the copies are collapsed.  The plan is one
-    hash-partitioning on ``key``, one sort for the window, and a sorted
-    aggregate that reuses both.  A ranked ``row_number() = 1`` filter would
-    also add a partial top-1 that sorts every row before the shuffle, which
-    costs about as much again and removes almost nothing when most keys have
-    a single row.  Columns the caller does not use are pruned below the
-    window, so only the needed columns cross the shuffle.
+    Rows equal in ``key`` and ``order`` are copies, so whichever copy is kept
+    gives the same result.  Written as ``row_number() = 1`` so that Spark
+    places a partial top-1 per key before the shuffle: a key holding a large
+    share of the rows (a subscription re-extracted or copied many times)
+    reaches the shuffle as at most one row per map task, never as one hot
+    group.  Columns the caller does not use are pruned below the window, so
+    only the needed columns cross the shuffle.
     """
-    latest = F.max(order).over(Window.partitionBy(key))
-    return (
-        extract.withColumn("_latest", latest)
-        .filter(F.col(order) == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates([key])
-    )
+    latest = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return extract.withColumn("_latest", F.row_number().over(latest)).filter("_latest = 1").drop("_latest")
 
 
 def with_clean_codes(df: DataFrame, columns: Sequence[str] = ("market", "channel")) -> DataFrame:

@@ -18,3 +18,20 @@ def join_strata(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     if not condition:
         raise ValueError("join_strata needs at least one key")
     return left.join(renamed, condition, how).drop(*[f"_r_{k}" for k in keys])
+
+
+#: Row bound under which a lookup table is broadcast to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows of the lookup (a code
+    table), never the large side.  A larger lookup is returned unmarked and
+    joined by shuffle, where adaptive execution can still split skewed
+    partitions.
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup

@@ -142,12 +142,19 @@ SELECT start_year, tenure, n_at_risk, hazard, survival, end_tenure FROM lt"""
 def curves_by_channel_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival curves for direct against indirect acquisition channels.
 
-    The channel table is a small lookup joined by cleaned code; an unknown or
-    null code gives a null group, kept as its own curve.
+    Counts are taken per channel first (every channel anchored at tenure 0)
+    and only those small counts are mapped to groups through the channel
+    table, so subscriptions are never joined.  An unknown or null code gives
+    a null group, kept as its own curve.
     """
     groups = read_channels(spark, data_dir).select("channel", "channel_group")
-    rows = eligible(spark, data_dir).join(groups, on="channel", how="left")
-    return lt.life_table(rows, ["channel_group"]).select("channel_group", *CURVE_COLUMNS)
+    per_channel = lt.tenure_counts(eligible(spark, data_dir), ["channel"], anchor=True)
+    counts = (
+        per_channel.join(groups, on="channel", how="left")
+        .groupBy("channel_group", "tenure")
+        .agg(F.sum("n_subs").cast("long").alias("n_subs"), F.sum("n_stopped").cast("long").alias("n_stopped"))
+    )
+    return lt.life_table_from_counts(counts, ["channel_group"]).select("channel_group", *CURVE_COLUMNS)
 
 
 CURVES_BY_CHANNEL_GROUP_SQL = f"""WITH {ELIGIBLE_CTE},

@@ -66,10 +66,17 @@ def _plain(value):
 
 
 def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    chunks = list(batches)
-    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    at = int(rows["order_us"].to_numpy().argmax())
-    newest = tuple(_plain(rows[f].iat[at]) for f in _FIELDS)
+    # Keep only the newest row while reading the key's chunks, so a key with
+    # many rows in one batch needs memory for one chunk, not for all of them.
+    newest = None
+    for rows in batches:
+        if len(rows) == 0:
+            continue
+        at = int(rows["order_us"].to_numpy().argmax())
+        if newest is None or int(rows["order_us"].iat[at]) > newest[0]:
+            newest = tuple(_plain(rows[f].iat[at]) for f in _FIELDS)
+    if newest is None:
+        return
     old = state.get if state.exists else None
     if old is not None and newest[0] <= old[0]:
         return
