@@ -19,11 +19,18 @@ def _count_where(condition):
     return F.sum(F.when(condition, 1).otherwise(0)).cast("long")
 
 
-def hazard_at_tenure(eligible: DataFrame, k: int = 100) -> DataFrame:
+def _stop_test(literal: bool):
+    # The original script's point hazards counted any non-null stop_type as a
+    # stop, so an empty code (an active subscription) counted too.
+    return F.col("stop_type").isNotNull() if literal else F.col("stopped")
+
+
+def hazard_at_tenure(eligible: DataFrame, k: int = 100, literal: bool = False) -> DataFrame:
     """One row: subscriptions that reached ``k`` days, those that stopped
-    exactly at ``k``, and the ratio."""
+    exactly at ``k``, and the ratio.  ``literal`` uses the original script's
+    stop test (any non-null stop_type)."""
     at_risk = eligible.filter(F.col("tenure") >= k)
-    stops = _count_where(F.col("stopped") & (F.col("tenure") == k))
+    stops = _count_where(_stop_test(literal) & (F.col("tenure") == k))
     return at_risk.agg(F.count(F.lit(1)).alias("n_at_risk"), stops.alias("n_stops")).select(
         F.lit(int(k)).alias("k"),
         "n_at_risk",
@@ -32,11 +39,13 @@ def hazard_at_tenure(eligible: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def observed_survival(eligible: DataFrame, k: int = 100, data_cutoff: dt.date = DATA_CUTOFF) -> DataFrame:
+def observed_survival(
+    eligible: DataFrame, k: int = 100, data_cutoff: dt.date = DATA_CUTOFF, literal: bool = False
+) -> DataFrame:
     """One row over starts old enough to be seen for ``k`` days: their number,
     those that stopped before day ``k``, and the share that did not."""
     seen = eligible.filter(F.col("start_date") <= F.date_sub(F.lit(data_cutoff), int(k)))
-    early = _count_where(F.col("stopped") & (F.col("tenure") < k))
+    early = _count_where(_stop_test(literal) & (F.col("tenure") < k))
     return seen.agg(F.count(F.lit(1)).alias("n"), early.alias("n_early_stops")).select(
         F.lit(int(k)).alias("k"),
         "n",
@@ -64,7 +73,7 @@ def hazard_on_date(current: DataFrame, on: dt.date, k: int = 365) -> DataFrame:
     )
 
 
-def hazard_trend(eligible: DataFrame, k: int = 365) -> DataFrame:
+def hazard_trend(eligible: DataFrame, k: int = 365, literal: bool = False) -> DataFrame:
     """Per anniversary date ``start_date + k`` days: subscriptions reaching day
     ``k`` then, those stopping on it, and the ratio."""
     return (
@@ -72,7 +81,7 @@ def hazard_trend(eligible: DataFrame, k: int = 365) -> DataFrame:
         .groupBy(F.date_add("start_date", int(k)).alias("anniversary"))
         .agg(
             F.count(F.lit(1)).alias("n_at_risk"),
-            F.count_if(F.col("stopped") & (F.col("tenure") == k)).alias("n_stops"),
+            F.count_if(_stop_test(literal) & (F.col("tenure") == k)).alias("n_stops"),
         )
         .withColumn("hazard", F.col("n_stops") / F.col("n_at_risk"))
     )

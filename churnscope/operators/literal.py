@@ -13,6 +13,10 @@ reconciled with earlier reports:
   null survival; a factor of zero (``log(0)``, null in the script's
   database) is skipped.
 
+The revenue forecasts built on that table keep the script's clipping too
+(:func:`literal_first_year_revenue`, :func:`literal_cohort_revenue`,
+:func:`literal_base_revenue`).
+
 Hazard and survival were stored as single-precision floats; with
 ``single_precision`` they are rounded the same way.  Codes are compared
 after trimming and upper-casing, as the script's case-insensitive collation
@@ -26,6 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.functions.codes import is_stopped
 from churnscope.operators.lifetable import LIFE_TABLE_COLUMNS, hazard_curve, tenure_counts
 
 
@@ -54,3 +59,119 @@ def literal_stratified_life_table(
         *by,
         *[F.col(c).cast("int").alias(c) if c in ("end_tenure", "n_days") else F.col(c) for c in LIFE_TABLE_COLUMNS],
     )
+
+
+def literal_first_year_revenue(
+    table: DataFrame, rates: DataFrame, by: Sequence[str] = ("market", "channel"), horizon: int = 365
+) -> DataFrame:
+    """First-year revenue of one new start as the script computed it, from
+    :func:`literal_stratified_life_table`: rows before ``horizon`` weighted by
+    their days, the row crossing ``horizon`` clipped at it; rows with null
+    bounds or survival drop out of the sum.  Strata without such rows get no
+    row."""
+    by = list(by)
+    days = F.when(F.col("end_tenure") >= horizon, F.lit(int(horizon)) - F.col("tenure")).otherwise(F.col("n_days"))
+    retained = table.filter(F.col("tenure") < horizon).groupBy(*by).agg(F.sum(F.col("survival") * days).alias("_days"))
+    return retained.join(rates.select(*by, "daily_revenue"), on=by, how="left").select(
+        *by, (F.col("_days") * F.col("daily_revenue")).alias("revenue")
+    )
+
+
+def literal_cohort_revenue(
+    current: DataFrame,
+    table: DataFrame,
+    rates: DataFrame,
+    start,
+    by: Sequence[str] = ("market", "channel"),
+    given: int = 365,
+    horizon: int = 365,
+) -> DataFrame:
+    """One day's start cohort valued as the script did it: only rows with
+    tenure from ``given`` to ``given + horizon`` count, clipped at the far end
+    only, each scaled by ``S(given)``."""
+    by = list(by)
+    stop = given + horizon
+    cohort = (
+        current.filter(F.col("start_date") == F.lit(start))
+        .groupBy(*by)
+        .agg(
+            F.count(F.lit(1)).alias("n_starters"),
+            F.count_if(~is_stopped("stop_type") & (F.col("tenure") == given)).alias("n_active"),
+        )
+    )
+    whole = Window.partitionBy(*by)
+    s_given = F.max(F.when(F.lit(int(given)).between(F.col("tenure"), F.col("end_tenure")), F.col("survival"))).over(whole)
+    days = F.when(F.col("end_tenure") >= stop, F.lit(int(stop)) - F.col("tenure")).otherwise(F.col("n_days"))
+    factor = (
+        table.withColumn("_s_given", s_given)
+        .filter(F.col("tenure").between(given, stop))
+        .groupBy(*by)
+        .agg(F.sum(days * F.col("survival") / F.col("_s_given")).alias("_factor"))
+    )
+    value = F.col("_factor") * F.col("daily_revenue")
+    return (
+        cohort.join(factor, on=by, how="left")
+        .join(rates.select(*by, "daily_revenue"), on=by, how="left")
+        .select(
+            *by,
+            "n_starters",
+            "n_active",
+            (F.col("n_starters") * value).alias("revenue_starters"),
+            (F.col("n_active") * value).alias("revenue_active"),
+        )
+    )
+
+
+def literal_remaining_days(table: DataFrame, by: Sequence[str] = ("market", "channel"), horizon: int = 365) -> DataFrame:
+    """Expected days in the next ``horizon`` per row as the script computed
+    them: rows with tenure from ``t`` to ``t + horizon`` inclusive count with
+    their full days, except the one reaching ``horizon`` days past ``t``,
+    which is clipped there; null bounds or survival drop a row out.
+
+    The script's band self-join becomes a range-framed window: a running sum
+    over the band and the band's last row, which is the only one that can
+    need clipping because intervals do not overlap.
+    """
+    by = list(by)
+    band = Window.partitionBy(*by).orderBy("tenure").rangeBetween(0, int(horizon))
+    total = F.sum(F.col("survival") * F.col("n_days")).over(band)
+    last = F.last(F.struct("tenure", "end_tenure", "survival", "n_days")).over(band)
+    framed = table.withColumn("_total", total).withColumn("_last", last)
+    clipped = F.coalesce(F.col("_last.end_tenure") - F.col("tenure") >= horizon, F.lit(False)) & F.col(
+        "_last.survival"
+    ).isNotNull()
+    clipped_days = F.lit(int(horizon)) - (F.col("_last.tenure") - F.col("tenure"))
+    adjusted = F.when(
+        clipped,
+        F.col("_total") - F.col("_last.survival") * F.col("_last.n_days") + F.col("_last.survival") * clipped_days,
+    ).otherwise(F.col("_total"))
+    return framed.select(*by, "tenure", "n_subs", "n_stopped", (adjusted / F.col("survival")).alias("remaining_days"))
+
+
+def literal_base_revenue(
+    table: DataFrame, rates: DataFrame, by: Sequence[str] = ("market", "channel"), horizon: int = 365
+) -> DataFrame:
+    """Next-year revenue of the active base as the script computed it, using
+    :func:`literal_remaining_days`; tenures whose remaining days are null add
+    nothing.  The literal table has no anchor rows, so its counts are the
+    subscriptions' own."""
+    by = list(by)
+    active = F.col("n_subs") - F.col("n_stopped")
+    per_stratum = (
+        literal_remaining_days(table, by, horizon)
+        .join(rates.select(*by, "daily_revenue"), on=by, how="left")
+        .groupBy(*by)
+        .agg(
+            F.sum("n_subs").cast("long").alias("n_starts"),
+            F.sum(active).cast("long").alias("n_active"),
+            F.sum(active * F.col("remaining_days") * F.col("daily_revenue")).alias("revenue"),
+        )
+    )
+    return per_stratum.select(
+        *by,
+        "n_starts",
+        "n_active",
+        "revenue",
+        F.try_divide(F.col("revenue"), F.col("n_starts")).alias("revenue_per_start"),
+        F.try_divide(F.col("revenue"), F.col("n_active")).alias("revenue_per_active"),
+    )

@@ -214,3 +214,38 @@ def literal_stratified_life_table(spark: SparkSession, data_dir: str) -> DataFra
     script wrote it, for reconciling with its figures (see
     :mod:`churnscope.operators.literal`)."""
     return _literal(eligible(spark, data_dir), list(STRATA))
+
+
+def literal_revenue_forecasts(
+    spark: SparkSession, data_dir: str, cohort_start: dt.date = dt.date(2005, 12, 28)
+) -> DataFrame:
+    """Revenue forecasts per market and channel as the original script
+    computed them from its stratified table, to reconcile earlier reports
+    with the corrected forecasts: first-year revenue of a new start,
+    next-year revenue of the active base (total, per start, per active) and
+    of the cohort that started on ``cohort_start`` (null where the stratum
+    has no such starts)."""
+    from churnscope.operators import literal as lit
+    from churnscope.operators.strata import join_strata
+    from churnscope.operators.value import revenue_rates
+
+    cur = state.with_clean_codes(state.current_state(read_subscriptions(spark, data_dir)))
+    table = _literal(state.eligible_subscriptions(cur), list(STRATA))
+    rates = revenue_rates(cur, STRATA)
+    base = lit.literal_base_revenue(table, rates, STRATA)
+    first = lit.literal_first_year_revenue(table, rates, STRATA).withColumnRenamed("revenue", "first_year_revenue")
+    cohort = lit.literal_cohort_revenue(cur, table, rates, cohort_start, STRATA).select(
+        *STRATA, F.col("revenue_starters").alias("cohort_revenue_starters"), F.col("revenue_active").alias("cohort_revenue_active")
+    )
+    joined = join_strata(join_strata(base, first, STRATA), cohort, STRATA)
+    return joined.select(
+        *STRATA,
+        "n_starts",
+        "n_active",
+        "first_year_revenue",
+        F.col("revenue").alias("next_year_revenue"),
+        "revenue_per_start",
+        "revenue_per_active",
+        "cohort_revenue_starters",
+        "cohort_revenue_active",
+    )
