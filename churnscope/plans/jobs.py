@@ -8,6 +8,7 @@ duplicates rows.  The functions return the stored table.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
@@ -101,11 +102,11 @@ def merge_subscription_extracts(
     """Upsert each extract day of the extract, one batch at a time, into a
     stored table of current subscription rows under ``target``.
 
-    Every merged version is written to its own folder and then recorded in a
-    commit log (a small JSON table) under ``target``; a batch already in the
-    log is skipped.  A run stopped between the two steps redoes that batch on
-    restart and overwrites its unfinished folder, so no batch is lost or
-    doubled.  Each version is read back from storage, which also cuts the
+    Every merged version is written to a new, uniquely named folder and then
+    recorded in a commit log (a small JSON table) under ``target``; a batch
+    already in the log is skipped.  A run stopped between the two steps redoes
+    that batch on restart into a fresh folder, so no batch is lost or doubled
+    and nothing is overwritten.  Each version is read back from storage, which also cuts the
     lineage between batches.  ``target`` defaults to a new folder under the
     session's checkpoint directory.
     """
@@ -123,9 +124,9 @@ def merge_subscription_extracts(
         if key in done:
             continue
         version += 1
-        path = os.path.join(target, f"v{version:05d}")
+        path = os.path.join(target, f"v{version:05d}-{uuid.uuid4().hex[:8]}")
         stored = spark.read.parquet(latest) if latest else None
-        merge_batch(stored, extract.filter(F.col("_batch") == key)).write.mode("overwrite").parquet(path)
+        merge_batch(stored, extract.filter(F.col("_batch") == key)).write.mode("errorifexists").parquet(path)
         entry = spark.createDataFrame([(version, key, path)], "version INT, batch STRING, path STRING")
         entry.coalesce(1).write.mode("append").json(log_dir)
         latest = path

@@ -1,17 +1,18 @@
 """Streaming results kept current by folding signed changes into aggregates.
 
 Each micro-batch's changes are aggregated (a few rows per key) and added to
-the previous batch's aggregate; the sum is written as version ``batch_id``
-and the published result is derived from it.  Writing by batch id makes a
-replayed batch (after a restart from the checkpoint) overwrite its own
-earlier output instead of counting twice, and the state store rolls back to
-the same batch, so every row is counted exactly once.  Money is summed as a
+the previous batch's aggregate; the sum and the published result derived
+from it are written to a new folder and recorded under the batch id in a
+small log.  A batch replayed after a restart (the state store rolls back to
+the same batch) starts again from the previous batch's recorded sums, so
+every row is counted exactly once, and no folder is ever overwritten.  Money is summed as a
 decimal so that a retraction cancels its insertion exactly.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,29 +45,41 @@ class SignedAggregate:
         self.publish = publish
         self.rows = rows
 
-    def _path(self, kind: str, batch_id: int) -> str:
-        return os.path.join(self.root, kind, f"batch={batch_id}")
+    def _log(self, spark: SparkSession) -> list:
+        log_dir = os.path.join(self.root, "_log")
+        try:
+            return spark.read.schema("batch LONG, path STRING").json(log_dir).collect()
+        except Exception as err:  # no batch has been recorded yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
         selected = changes if self.rows is None else changes.filter(self.rows)
         delta = selected.groupBy(*self.keys).agg(*[expr.alias(name) for name, expr in self.measures.items()])
-        if batch_id > 0:
-            previous = spark.read.parquet(self._path("sums", batch_id - 1))
+        earlier = [r for r in self._log(spark) if r["batch"] < batch_id]
+        if earlier:
+            newest = max(earlier, key=lambda r: r["batch"])
+            previous = spark.read.parquet(os.path.join(newest["path"], "sums"))
             delta = previous.unionByName(delta).groupBy(*self.keys).agg(
                 *[F.sum(name).alias(name) for name in self.measures]
             )
         nonzero = " OR ".join(f"{name} <> 0" for name in self.measures)
-        sums = delta.filter(nonzero)
-        sums.write.mode("overwrite").parquet(self._path("sums", batch_id))
-        stored = spark.read.parquet(self._path("sums", batch_id))
-        self.publish(stored).write.mode("overwrite").parquet(self._path("published", batch_id))
+        folder = os.path.join(self.root, "batches", f"{batch_id:08d}-{uuid.uuid4().hex[:8]}")
+        delta.filter(nonzero).write.mode("errorifexists").parquet(os.path.join(folder, "sums"))
+        stored = spark.read.parquet(os.path.join(folder, "sums"))
+        self.publish(stored).write.mode("errorifexists").parquet(os.path.join(folder, "published"))
+        entry = spark.createDataFrame([(batch_id, folder)], "batch LONG, path STRING")
+        entry.coalesce(1).write.mode("append").json(os.path.join(self.root, "_log"))
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The most recently published result."""
-        published = spark.read.parquet(os.path.join(self.root, "published"))
-        last = published.agg(F.max("batch")).first()[0]
-        return published.filter(F.col("batch") == last).drop("batch")
+        log = self._log(spark)
+        if not log:
+            raise RuntimeError(f"nothing has been published under {self.root}")
+        newest = max(log, key=lambda r: r["batch"])
+        return spark.read.parquet(os.path.join(newest["path"], "published"))
 
 
 def run(
