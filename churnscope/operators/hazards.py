@@ -20,14 +20,14 @@ def _count_where(condition):
 
 
 def _stop_test(literal: bool):
-    # The original script's point hazards counted any non-null stop_type as a
+    # The legacy SQL report's point hazards counted any non-null stop_type as a
     # stop, so an empty code (an active subscription) counted too.
     return F.col("stop_type").isNotNull() if literal else F.col("stopped")
 
 
 def hazard_at_tenure(eligible: DataFrame, k: int = 100, literal: bool = False) -> DataFrame:
     """One row: subscriptions that reached ``k`` days, those that stopped
-    exactly at ``k``, and the ratio.  ``literal`` uses the original script's
+    exactly at ``k``, and the ratio.  ``literal`` uses the legacy SQL report's
     stop test (any non-null stop_type)."""
     at_risk = eligible.filter(F.col("tenure") >= k)
     stops = _count_where(_stop_test(literal) & (F.col("tenure") == k))

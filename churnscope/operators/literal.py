@@ -1,6 +1,6 @@
-"""The stratified life table exactly as the original analysis script computed it.
+"""The stratified life table exactly as the legacy SQL report computed it.
 
-The script built its per-market-and-channel table with three slips that
+The legacy SQL report built its per-market-and-channel table with three slips that
 change the numbers, and this operator keeps them so that its figures can be
 reconciled with earlier reports:
 
@@ -10,16 +10,16 @@ reconciled with earlier reports:
   keep null ``end_tenure`` and ``n_days``;
 * there is no tenure-0 anchor, and survival is ``exp(sum(log(1 - hazard)))``
   over earlier rows of the stratum, so a stratum without tenure 0 starts at
-  null survival; a factor of zero (``log(0)``, null in the script's
+  null survival; a factor of zero (``log(0)``, null in the report's
   database) is skipped.
 
-The revenue forecasts built on that table keep the script's clipping too
+The revenue forecasts built on that table keep the report's clipping too
 (:func:`literal_first_year_revenue`, :func:`literal_cohort_revenue`,
 :func:`literal_base_revenue`).
 
 Hazard and survival were stored as single-precision floats; with
 ``single_precision`` they are rounded the same way.  Codes are compared
-after trimming and upper-casing, as the script's case-insensitive collation
+after trimming and upper-casing, as the report's case-insensitive collation
 compared them.
 """
 
@@ -64,7 +64,7 @@ def literal_stratified_life_table(
 def literal_first_year_revenue(
     table: DataFrame, rates: DataFrame, by: Sequence[str] = ("market", "channel"), horizon: int = 365
 ) -> DataFrame:
-    """First-year revenue of one new start as the script computed it, from
+    """First-year revenue of one new start as the legacy SQL report computed it, from
     :func:`literal_stratified_life_table`: rows before ``horizon`` weighted by
     their days, the row crossing ``horizon`` clipped at it; rows with null
     bounds or survival drop out of the sum.  Strata without such rows get no
@@ -86,7 +86,7 @@ def literal_cohort_revenue(
     given: int = 365,
     horizon: int = 365,
 ) -> DataFrame:
-    """One day's start cohort valued as the script did it: only rows with
+    """One day's start cohort valued as the legacy SQL report did it: only rows with
     tenure from ``given`` to ``given + horizon`` count, clipped at the far end
     only, each scaled by ``S(given)``."""
     by = list(by)
@@ -123,12 +123,12 @@ def literal_cohort_revenue(
 
 
 def literal_remaining_days(table: DataFrame, by: Sequence[str] = ("market", "channel"), horizon: int = 365) -> DataFrame:
-    """Expected days in the next ``horizon`` per row as the script computed
-    them: rows with tenure from ``t`` to ``t + horizon`` inclusive count with
+    """Expected days in the next ``horizon`` per row as the legacy SQL report
+    computed them: rows with tenure from ``t`` to ``t + horizon`` inclusive count with
     their full days, except the one reaching ``horizon`` days past ``t``,
     which is clipped there; null bounds or survival drop a row out.
 
-    The script's band self-join becomes a range-framed window: a running sum
+    The report's band self-join becomes a range-framed window: a running sum
     over the band and the band's last row, which is the only one that can
     need clipping because intervals do not overlap.
     """
@@ -151,7 +151,7 @@ def literal_remaining_days(table: DataFrame, by: Sequence[str] = ("market", "cha
 def literal_base_revenue(
     table: DataFrame, rates: DataFrame, by: Sequence[str] = ("market", "channel"), horizon: int = 365
 ) -> DataFrame:
-    """Next-year revenue of the active base as the script computed it, using
+    """Next-year revenue of the active base as the legacy SQL report computed it, using
     :func:`literal_remaining_days`; tenures whose remaining days are null add
     nothing.  The literal table has no anchor rows, so its counts are the
     subscriptions' own."""

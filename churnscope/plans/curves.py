@@ -210,8 +210,8 @@ SELECT cutoff, tenure, n_at_risk, hazard, survival, end_tenure FROM lt"""
 
 
 def literal_stratified_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stratified life table computed the way the original analysis
-    script wrote it, for reconciling with its figures (see
+    """The stratified life table computed the way the legacy SQL report did
+    it, for reconciling with its figures (see
     :mod:`churnscope.operators.literal`)."""
     return _literal(eligible(spark, data_dir), list(STRATA))
 
@@ -219,7 +219,7 @@ def literal_stratified_life_table(spark: SparkSession, data_dir: str) -> DataFra
 def literal_revenue_forecasts(
     spark: SparkSession, data_dir: str, cohort_start: dt.date = dt.date(2005, 12, 28)
 ) -> DataFrame:
-    """Revenue forecasts per market and channel as the original script
+    """Revenue forecasts per market and channel as the legacy SQL report
     computed them from its stratified table, to reconcile earlier reports
     with the corrected forecasts: first-year revenue of a new start,
     next-year revenue of the active base (total, per start, per active) and

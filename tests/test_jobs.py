@@ -49,6 +49,7 @@ def test_ingest_rerun_replaces(spark, data_dir):
 
 def test_schema_mismatch_fails(spark, tmp_path, data_dir):
     table = pq.read_table(os.path.join(data_dir, "subscriptions.parquet"))
+    # A deliberately broken copy made up for the test: tenure stored as text.
     broken = table.set_column(table.schema.get_field_index("tenure"), "tenure", pa.array([str(v) for v in table.column("tenure").to_pylist()]))
     folder = tmp_path / "broken"
     folder.mkdir()

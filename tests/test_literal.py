@@ -1,4 +1,4 @@
-"""The script-as-written variants on the twelve hand-written subscriptions."""
+"""The legacy-report variants on the twelve hand-written subscriptions."""
 
 import datetime as dt
 from fractions import Fraction as Q
