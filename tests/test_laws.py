@@ -100,3 +100,15 @@ def test_several_cutoffs_take_one_scan(spark, data_dir):
 def test_year_profile_takes_one_subscription_scan(spark, data_dir):
     plan = _plan(profiles.starts_stops_by_year(spark, data_dir))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_forecast_report_is_one_scan_and_one_big_shuffle(spark, data_dir):
+    from churnscope.plans import value
+
+    plan = _plan(value.retention_report(spark, data_dir))
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan and "Python" not in plan
+    # The current-state window is reduced map-side before its shuffle, so a
+    # subscription with very many rows cannot make one hot task.
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert plan.count("Exchange hashpartitioning(customer_id") == 1
