@@ -10,9 +10,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnscope.functions.codes import is_stopped
 from churnscope.operators import lifetable as lt
 from churnscope.operators.compare import curves_as_of as _curves_as_of
 from churnscope.operators.literal import literal_stratified_life_table as _literal
@@ -249,3 +250,103 @@ def literal_revenue_forecasts(
         "cohort_revenue_starters",
         "cohort_revenue_active",
     )
+
+
+#: Upper edges of the monthly-fee bands; fees that are null, zero, negative
+#: or the 9999 placeholder form the band "unknown".
+FEE_BAND_EDGES = (20.0, 30.0, 45.0, 60.0)
+
+
+def _fee_band() -> Column:
+    fee = F.col("monthly_fee")
+    band = F.when(fee.isNull() | (fee <= 0) | (fee == 9999.0), F.lit("unknown"))
+    low = None
+    for edge in FEE_BAND_EDGES:
+        label = f"<{edge:g}" if low is None else f"{low:g}-{edge:g}"
+        band = band.when(fee < edge, F.lit(label))
+        low = edge
+    return band.otherwise(F.lit(f"{low:g}+"))
+
+
+def survival_by_fee_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival curves per band of initial monthly fee, to see whether price
+    drives churn beyond market and channel."""
+    rows = eligible(spark, data_dir).withColumn("fee_band", _fee_band())
+    return lt.life_table(rows, ["fee_band"]).select("fee_band", *CURVE_COLUMNS)
+
+
+SURVIVAL_BY_FEE_BAND_SQL = f"""WITH {ELIGIBLE_CTE},
+banded AS (
+    SELECT CASE WHEN monthly_fee IS NULL OR monthly_fee <= 0 OR monthly_fee = 9999 THEN 'unknown'
+                WHEN monthly_fee < 20 THEN '<20' WHEN monthly_fee < 30 THEN '20-30'
+                WHEN monthly_fee < 45 THEN '30-45' WHEN monthly_fee < 60 THEN '45-60' ELSE '60+' END AS fee_band,
+           tenure, stopped
+    FROM elig
+),
+{life_table_ctes('banded', ['fee_band'])}
+SELECT fee_band, tenure, n_at_risk, hazard, survival, end_tenure FROM lt"""
+
+#: Upper edges (inclusive) of the account-size bands, in current subscriptions.
+ACCOUNT_SIZE_EDGES = (1, 5, 20, 100)
+
+
+def _size_band(size: Column) -> Column:
+    band = None
+    low = 1
+    for edge in ACCOUNT_SIZE_EDGES:
+        label = f"{edge}" if low == edge else f"{low}-{edge}"
+        band = F.when(size <= edge, F.lit(label)) if band is None else band.when(size <= edge, F.lit(label))
+        low = edge + 1
+    return band.otherwise(F.lit(f"{low}+"))
+
+
+def survival_by_account_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival curves by the size of the billing account (its current
+    subscriptions, eligible or not): single lines against family and
+    corporate accounts.
+
+    One corporate account may hold a large share of all subscriptions, so
+    nothing is grouped or joined on raw rows by account.  Current rows are
+    first counted per (account, tenure) in a map-side combined aggregate,
+    which leaves any account at most a few rows per observed tenure; the
+    account's size is a window total over those cells, and the cells are then
+    summed per size band and tenure into anchored counts.
+    """
+    cur = state.current_state(read_subscriptions(spark, data_dir))
+    eligible_row = (F.col("start_date") >= F.lit(state.MIN_START)) & (F.col("tenure") >= 0)
+    cells = cur.groupBy("account_id", F.col("tenure").cast("int").alias("tenure")).agg(
+        F.count(F.lit(1)).alias("n_all"),
+        F.count_if(eligible_row).alias("n_subs"),
+        F.count_if(eligible_row & is_stopped("stop_type")).alias("n_stopped"),
+    )
+    sized = cells.withColumn("account_size", _size_band(F.sum("n_all").over(Window.partitionBy("account_id"))))
+    per_band = (
+        sized.filter(F.col("n_subs") > 0)
+        .groupBy("account_size", "tenure")
+        .agg(F.sum("n_subs").cast("long").alias("n_subs"), F.sum("n_stopped").cast("long").alias("n_stopped"))
+    )
+    anchors = F.when(F.col("tenure") == 0, F.array(F.struct("tenure", "n_subs", "n_stopped"))).otherwise(
+        F.array(
+            F.struct("tenure", "n_subs", "n_stopped"),
+            F.struct(F.lit(0).alias("tenure"), F.lit(0).cast("long").alias("n_subs"), F.lit(0).cast("long").alias("n_stopped")),
+        )
+    )
+    counts = (
+        per_band.select("account_size", F.inline(anchors))
+        .groupBy("account_size", "tenure")
+        .agg(F.sum("n_subs").cast("long").alias("n_subs"), F.sum("n_stopped").cast("long").alias("n_stopped"))
+    )
+    return lt.life_table_from_counts(counts, ["account_size"]).select("account_size", *CURVE_COLUMNS)
+
+
+SURVIVAL_BY_ACCOUNT_SIZE_SQL = f"""WITH {CURRENT_CTE},
+sizes AS (SELECT account_id, count(*) AS n FROM cur GROUP BY account_id),
+banded AS (
+    SELECT CASE WHEN s.n <= 1 THEN '1' WHEN s.n <= 5 THEN '2-5' WHEN s.n <= 20 THEN '6-20'
+                WHEN s.n <= 100 THEN '21-100' ELSE '101+' END AS account_size,
+           c.tenure, coalesce(trim(c.stop_type) <> '', false) AS stopped
+    FROM cur c JOIN sizes s ON s.account_id = c.account_id
+    WHERE c.start_date >= DATE '2004-01-01' AND c.tenure >= 0
+),
+{life_table_ctes('banded', ['account_size'])}
+SELECT account_size, tenure, n_at_risk, hazard, survival, end_tenure FROM lt"""

@@ -22,6 +22,8 @@ CASES = {
     "curves_by_channel_group": (curves.curves_by_channel_group, curves.CURVES_BY_CHANNEL_GROUP_SQL),
     "start_month_survival": (curves.start_month_survival, curves.START_MONTH_SURVIVAL_SQL),
     "curves_as_of": (curves.curves_as_of, curves.CURVES_AS_OF_SQL),
+    "survival_by_fee_band": (curves.survival_by_fee_band, curves.SURVIVAL_BY_FEE_BAND_SQL),
+    "survival_by_account_size": (curves.survival_by_account_size, curves.SURVIVAL_BY_ACCOUNT_SIZE_SQL),
     "stop_type_profile": (profiles.stop_type_profile, profiles.STOP_TYPE_PROFILE_SQL),
     "tenure_profile": (profiles.tenure_profile, profiles.TENURE_PROFILE_SQL),
     "starts_stops_by_year": (profiles.starts_stops_by_year, profiles.STARTS_STOPS_BY_YEAR_SQL),
