@@ -19,7 +19,6 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
