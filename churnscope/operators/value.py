@@ -19,9 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.codes import is_active
+from churnscope.functions.codes import is_active, is_stopped
 from churnscope.operators import lifetable as lt
 from churnscope.operators.measures import area_expr, median_tenure_expr, survival_on_day, with_remaining_days
+from churnscope.operators.state import MIN_START
 
 STRATA = ("market", "channel")
 #: Starts since this day set the revenue rate of new subscriptions.
@@ -221,3 +222,81 @@ def retention_summary(valued: DataFrame, by: Sequence[str] = STRATA, horizon: in
         (F.col("expected_first_year_days") * rate).alias("first_year_revenue"),
         (F.col("_base_days") * rate).alias("next_year_revenue"),
     )
+
+
+def cohort_value(
+    current: DataFrame,
+    start: dt.date,
+    by: Sequence[str] = STRATA,
+    given: int = 365,
+    horizon: int = 365,
+    recent_start: dt.date = RECENT_START,
+    days_per_month: float = DAYS_PER_MONTH,
+    min_start: dt.date = MIN_START,
+) -> DataFrame:
+    """:func:`cohort_revenue` in one pass over current-state rows.
+
+    The cohort takes every current subscription that started on ``start``,
+    eligible or not, while curves and rates take eligible ones only.  So each
+    row feeds one per-tenure aggregate: an eligible row its own tenure cell
+    (plus the zero anchor cell), a row outside the eligibility window only
+    its cohort counts, parked on its stratum's tenure-0 cell.  A stratum with
+    no eligible row gets no curve, hence a null factor.
+    """
+    by = list(by)
+    eligible = (F.col("start_date") >= F.lit(min_start)) & (F.col("tenure") >= 0)
+    stopped = is_stopped("stop_type")
+    recent = eligible & (F.col("start_date") >= F.lit(recent_start))
+    in_cohort = F.col("start_date") == F.lit(start)
+    cohort_active = in_cohort & ~stopped & (F.col("tenure") == given)
+
+    def cell(tenure, subs, stops, fees, fee_n, cohort, active):
+        return F.struct(
+            tenure.cast("int").alias("tenure"),
+            subs.cast("int").alias("subs"),
+            stops.cast("int").alias("stops"),
+            fees.cast("double").alias("fees"),
+            fee_n.cast("int").alias("fee_n"),
+            cohort.cast("int").alias("cohort"),
+            active.cast("int").alias("cohort_active"),
+        )
+
+    zero = F.lit(0)
+    own = cell(F.col("tenure"), eligible, eligible & stopped, F.when(recent, F.col("monthly_fee")),
+               recent & F.col("monthly_fee").isNotNull(), in_cohort, cohort_active)
+    anchor = cell(zero, zero, zero, F.lit(0.0), zero, zero, zero)
+    parked = cell(zero, zero, zero, F.lit(0.0), zero, in_cohort, cohort_active)
+    cells = (
+        F.when(eligible & (F.col("tenure") != 0), F.array(own, anchor))
+        .when(eligible, F.array(own))
+        .otherwise(F.array(parked))
+    )
+    counts = (
+        current.select(*by, F.inline(cells))
+        .groupBy(*by, "tenure")
+        .agg(
+            F.sum("subs").cast("long").alias("n_subs"),
+            F.sum("stops").cast("long").alias("n_stopped"),
+            *[F.sum(c).alias(c) for c in ("fees", "fee_n", "cohort", "cohort_active")],
+        )
+    )
+    table = lt.life_table_from_counts(counts, by, keep=["fees", "fee_n", "cohort", "cohort_active"])
+    coded = F.lit(True)
+    for c in by:
+        coded = coded & F.col(c).isNotNull()
+    per_stratum = table.groupBy(*by).agg(
+        F.sum("n_subs").alias("_eligible"),
+        F.sum("cohort").cast("long").alias("n_starters"),
+        F.sum("cohort_active").cast("long").alias("n_active"),
+        F.try_divide(area_expr(given, given + horizon), survival_on_day(given)).alias("_factor"),
+        F.try_divide(F.sum("fees"), F.sum("fee_n")).alias("_mean_fee"),
+    )
+    factor = F.when(F.col("_eligible") > 0, F.col("_factor"))
+    rate = F.when(coded, F.col("_mean_fee") / F.lit(float(days_per_month)))
+    return per_stratum.filter(F.col("n_starters") > 0).select(
+        *by,
+        "n_starters",
+        "n_active",
+        (F.col("n_starters") * factor * rate).alias("revenue_starters"),
+        (F.col("n_active") * factor * rate).alias("revenue_active"),
+    )

@@ -7,17 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import value as vl
-from churnscope.operators.lifetable import life_table
 from churnscope.operators.state import eligible_subscriptions
 from churnscope.plans.curves import STRATA
 from churnscope.plans.inputs import CURRENT_CTE, ELIGIBLE_CTE, current, days_cte, life_table_ctes
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    cur = current(spark, data_dir)
-    return cur, life_table(eligible_subscriptions(cur), STRATA), vl.revenue_rates(cur, STRATA)
-
-
 def fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent starts with their mean monthly and daily fee per stratum."""
     return vl.fee_summary(current(spark, data_dir), STRATA)
@@ -74,9 +68,9 @@ COHORT_START = dt.date(2005, 12, 28)
 def cohort_revenue(
     spark: SparkSession, data_dir: str, start: dt.date = COHORT_START, given: int = 365, horizon: int = 365
 ) -> DataFrame:
-    """Next-year revenue of one day's start cohort."""
-    cur, table, rates = _inputs(spark, data_dir)
-    return vl.cohort_revenue(cur, table, rates, start, STRATA, given, horizon)
+    """Next-year revenue of one day's start cohort (one pass over the
+    current state; see ``value.cohort_value``)."""
+    return vl.cohort_value(current(spark, data_dir), start, STRATA, given, horizon)
 
 
 COHORT_REVENUE_SQL = f"""WITH {VALUE_CTE},

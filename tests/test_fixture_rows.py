@@ -112,6 +112,10 @@ def test_revenue(current, eligible):
     cohort = {r.market: (r.revenue_starters, r.revenue_active) for r in value.cohort_revenue(current, table, rates, dt.date(2005, 12, 28), STRATA).collect()}
     assert close(cohort["NORTH"][0], 456.25) and close(cohort["NORTH"][1], 456.25)
     assert close(cohort["SOUTH"][0], 500) and close(cohort["SOUTH"][1], 0)
+    single = {r.market: (r.n_starters, r.n_active, r.revenue_starters, r.revenue_active) for r in value.cohort_value(current, dt.date(2005, 12, 28), STRATA).collect()}
+    assert set(single) == {"NORTH", "SOUTH"} and single["NORTH"][:2] == (1, 1) and single["SOUTH"][:2] == (1, 0)
+    assert close(single["NORTH"][2], 456.25) and close(single["NORTH"][3], 456.25)
+    assert close(single["SOUTH"][2], 500) and close(single["SOUTH"][3], 0)
     base = {r.market: r for r in value.customer_base_revenue(valued, STRATA).collect()}
     assert close(base["NORTH"].revenue, 1343.75)
     assert close(base["SOUTH"].revenue, 0) and base["SOUTH"].revenue_per_active is None
@@ -142,3 +146,18 @@ def test_curve_that_never_halves_has_no_median(spark):
 def test_empty_input_gives_empty_table(spark):
     empty = eligible_subscriptions(current_state(extract(spark, [])))
     assert lifetable.life_table(empty).count() == 0
+
+
+def test_cohort_member_outside_the_window_has_no_curve(spark):
+    from tests.fixture import ROWS
+
+    # A made-up starter of the cohort day with a negative tenure, alone in its market.
+    rows = ROWS + [(13, dt.date(2005, 12, 28), dt.date(2005, 12, 25), "V", "West", "Web", 20.0, -3)]
+    cur = with_clean_codes(current_state(extract(spark, rows)))
+    single = {r.market: r for r in value.cohort_value(cur, dt.date(2005, 12, 28), STRATA).collect()}
+    table = lifetable.life_table(eligible_subscriptions(cur), STRATA)
+    joined = {r.market: r for r in value.cohort_revenue(cur, table, value.revenue_rates(cur, STRATA), dt.date(2005, 12, 28), STRATA).collect()}
+    assert set(single) == set(joined) == {"NORTH", "SOUTH", "WEST"}
+    assert single["WEST"].n_starters == 1 and single["WEST"].revenue_starters is None
+    for market in ("NORTH", "SOUTH"):
+        assert close(single[market].revenue_starters, joined[market].revenue_starters)
