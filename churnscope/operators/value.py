@@ -2,12 +2,12 @@
 
 Revenue is a daily rate (the mean initial monthly fee of recent starts in a
 stratum, per day) times expected customer-days read off the stratum's life
-table.  The forecasts for the stratified base start from
-:func:`valued_life_table`, which carries each stratum's rate on its curve
-rows, so subscriptions are read and deduplicated once and no join is needed.
-Where separately computed rates are joined (the one-day cohort), both sides
-are one row per stratum, and adaptive execution broadcasts them after
-measuring their actual size.  Rates match on plain equality: a stratum with a
+table.  The forecasts start from :func:`valued_life_table` or
+:func:`cohort_value`, which carry each stratum's rate (and cohort counts) in
+the same per-tenure aggregate as its curve, so subscriptions are read and
+deduplicated once and no join is needed.  The join-based building blocks
+(:func:`new_customer_revenue`, :func:`cohort_revenue`) take separately
+computed tables; both sides are one row per stratum there.  Rates match on plain equality: a stratum with a
 null market or channel never gets a rate, so its revenue is null.
 """
 
