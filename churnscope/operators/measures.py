@@ -136,10 +136,15 @@ def median_tenure(table: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def survival_ratio(
-    table: DataFrame, column: str = "market", max_tenure: int = 730, horizon: int = 365
+    table: DataFrame,
+    column: str = "market",
+    max_tenure: int = 730,
+    horizon: int = 365,
+    baseline: str | None = None,
 ) -> DataFrame:
-    """Each group's daily survival over that of the group with the largest
-    ``area(0, horizon)`` (ties: smallest code), for days ``0 .. max_tenure``.
+    """Each group's daily survival over that of a baseline group, for days
+    ``0 .. max_tenure``.  The baseline is ``baseline`` when given, else the
+    group with the largest ``area(0, horizon)`` (ties: smallest code).
 
     Rows with a null group are left out.  Expanding to days is bounded by
     ``max_tenure + 1`` rows per group.
@@ -150,9 +155,12 @@ def survival_ratio(
         F.explode(F.sequence(F.col("tenure"), F.least(F.col("end_tenure"), F.lit(int(max_tenure))))).alias("day"),
         "survival",
     )
-    best = curves.groupBy(column).agg(area_expr(0, horizon).alias("_area")).agg(
-        F.min(F.struct(-F.col("_area"), F.col(column))).getField(column).alias("baseline")
-    )
+    if baseline is None:
+        best = curves.groupBy(column).agg(area_expr(0, horizon).alias("_area")).agg(
+            F.min(F.struct(-F.col("_area"), F.col(column))).getField(column).alias("baseline")
+        )
+    else:
+        best = curves.select(F.col(column).alias("baseline")).filter(F.col("baseline") == F.lit(baseline)).distinct()
     baseline_curve = daily.join(best, daily[column] == best["baseline"]).select(
         "day", "baseline", F.col("survival").alias("baseline_survival")
     )

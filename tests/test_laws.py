@@ -112,3 +112,11 @@ def test_forecast_report_is_one_scan_and_one_big_shuffle(spark, data_dir):
     # subscription with very many rows cannot make one hot task.
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert plan.count("Exchange hashpartitioning(customer_id") == 1
+
+
+def test_survival_ratio_with_a_chosen_baseline(rows):
+    table = lifetable.life_table(rows, ["market"])
+    ratio = measures.survival_ratio(table, "market", 100, baseline="PNV").toPandas()
+    assert set(ratio["baseline"]) == {"PNV"}
+    own = ratio[ratio["market"] == "PNV"]
+    assert len(own) == 101 and (abs(own["ratio"] - 1.0) < 1e-15).all()
