@@ -98,39 +98,49 @@ def merge_subscription_extracts(
     data_dir: str,
     target: str | None = None,
     batches: Iterable[str] | None = None,
+    batches_per_version: int | None = None,
 ) -> DataFrame:
-    """Upsert each extract day of the extract, one batch at a time, into a
-    stored table of current subscription rows under ``target``.
-
-    Every merged version is written to a new, uniquely named folder and then
-    recorded in a commit log (a small JSON table) under ``target``; a batch
-    already in the log is skipped.  A run stopped between the two steps redoes
-    that batch on restart into a fresh folder, so no batch is lost or doubled
-    and nothing is overwritten.  Each version is read back from storage, which also cuts the
-    lineage between batches.  ``target`` defaults to a new folder under the
+    """Upsert the extract's runs (one batch per extract day) into a stored
+    table of current subscription rows under ``target``.
+
+    Pending batches are merged ``batches_per_version`` at a time (all at once
+    by default): latest-wins does not depend on batch boundaries, so merging
+    several runs in one step gives the same table as merging them one by one,
+    at the cost of one shuffle and one write instead of one per run.  Every
+    merged version is written to a new, uniquely named folder and then
+    committed to a log (a small JSON table, one row per batch, one file per
+    version) under ``target``; a batch already in the log is skipped.  A run
+    stopped between the two steps redoes that version on restart into a
+    fresh folder, so no batch is lost or doubled and nothing is overwritten.
+    Each version is read back from storage, which also cuts the lineage
+    between versions.  ``target`` defaults to a new folder under the
     session's checkpoint directory.
     """
     target = target or new_work_dir(spark, "merged-extract")
     log_dir = os.path.join(target, "_log")
     extract = read_subscriptions(spark, data_dir).withColumn("_batch", F.date_format("extracted_at", "yyyy-MM-dd"))
-    if batches is None:
+    every_batch = batches is None
+    if every_batch:
         # The batch keys, one per extract day: a short list, not data.
         batches = [r["_batch"] for r in extract.select("_batch").distinct().orderBy("_batch").collect()]
     log = _read_log(spark, log_dir)
     done = {r["batch"] for r in log}
     version = max((r["version"] for r in log), default=0)
     latest = max(log, key=lambda r: r["version"])["path"] if log else None
-    for key in batches:
-        if key in done:
-            continue
+    pending = list(dict.fromkeys(key for key in batches if key not in done))
+    step = batches_per_version or max(len(pending), 1)
+    for first in range(0, len(pending), step):
+        keys = pending[first : first + step]
+        # Merging every run of the extract in one step needs no batch filter.
+        rows = extract if every_batch and not done and len(keys) == len(pending) else extract.filter(F.col("_batch").isin(keys))
         version += 1
         path = os.path.join(target, f"v{version:05d}-{uuid.uuid4().hex[:8]}")
         stored = spark.read.parquet(latest) if latest else None
-        merge_batch(stored, extract.filter(F.col("_batch") == key)).write.mode("errorifexists").parquet(path)
-        entry = spark.createDataFrame([(version, key, path)], "version INT, batch STRING, path STRING")
-        entry.coalesce(1).write.mode("append").json(log_dir)
+        merge_batch(stored, rows).write.mode("errorifexists").parquet(path)
+        entries = spark.createDataFrame([(version, key, path) for key in keys], "version INT, batch STRING, path STRING")
+        entries.coalesce(1).write.mode("append").json(log_dir)
         latest = path
-        done.add(key)
+        done.update(keys)
     if latest is None:
         return spark.createDataFrame([], read_subscriptions(spark, data_dir).schema)
     return spark.read.parquet(latest)

@@ -1,5 +1,6 @@
 """Stored-table jobs: merges in any order, reruns and schema checks."""
 
+import math
 import os
 import random
 
@@ -30,12 +31,27 @@ def test_merge_in_any_order_with_replays_and_resume(spark, tmp_path, data_dir):
     expected = current_state(read_subscriptions(spark, data_dir)).toPandas()
     target = str(tmp_path / "merged")
     half = days[: len(days) // 2]
-    jobs.merge_subscription_extracts(spark, data_dir, target, half)
-    # Resume with every batch, the first half replayed.
-    merged = jobs.merge_subscription_extracts(spark, data_dir, target, half + days)
+    jobs.merge_subscription_extracts(spark, data_dir, target, half, batches_per_version=1)
+    # Resume with every batch, the first half replayed, the rest three at a time.
+    merged = jobs.merge_subscription_extracts(spark, data_dir, target, half + days, batches_per_version=3)
     assert_same_rows(merged.toPandas(), expected)
-    log = spark.read.json(os.path.join(target, "_log")).count()
-    assert log == len(days)
+    log = spark.read.json(os.path.join(target, "_log"))
+    assert log.count() == len(days)
+    assert log.select("version").distinct().count() == len(half) + math.ceil((len(days) - len(half)) / 3)
+
+
+def test_merge_of_every_run_in_one_version(spark, tmp_path, data_dir):
+    expected = current_state(read_subscriptions(spark, data_dir)).toPandas()
+    target = str(tmp_path / "merged")
+    merged = jobs.merge_subscription_extracts(spark, data_dir, target)
+    assert_same_rows(merged.toPandas(), expected)
+    log = spark.read.json(os.path.join(target, "_log"))
+    assert log.count() == len(_days(spark, data_dir))
+    assert log.select("version").distinct().count() == 1
+    # Running again finds every batch in the log and writes nothing new.
+    again = jobs.merge_subscription_extracts(spark, data_dir, target)
+    assert_same_rows(again.toPandas(), expected)
+    assert spark.read.json(os.path.join(target, "_log")).count() == log.count()
 
 
 def test_ingest_rerun_replaces(spark, data_dir):
