@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.codes import clean_code
-from churnscope.operators.lifetable import hazard_curve, tenure_counts
+from churnscope.operators.lifetable import hazard_curve, life_table_from_counts, tenure_counts
 from churnscope.operators.state import DATA_CUTOFF
 
 
@@ -124,3 +124,32 @@ def cause_specific_hazards(eligible: DataFrame, codes: Sequence[str] = ("V", "I"
         "n_at_risk",
         *[(F.col(f"_n_{c.lower()}") / F.col("n_at_risk")).alias(f"hazard_{c.lower()}") for c in codes],
     )
+
+
+def stop_reason_incidence(eligible: DataFrame, by: Sequence[str] = (), codes: Sequence[str] = ("V", "I", "M")) -> DataFrame:
+    """Cumulative incidence of each stop reason per stratum and tenure: the
+    chance that a new subscription has stopped for reason ``c`` by the end of
+    day ``t``, the sum over tenures ``u <= t`` of ``survival(u) *
+    hazard_c(u)``.
+
+    Unlike one minus a per-reason survival curve, these shares add up: with
+    every stop coded, the incidences plus ``survival(t) * (1 - hazard(t))``
+    equal 1.  Reason counts ride in the anchored per-tenure aggregate of the
+    life table, so the input is read once and the running sums work on the
+    small counts.
+    """
+    by = list(by)
+    code = clean_code("stop_type")
+    names = {c: f"_n_{c.lower()}" for c in codes}
+    counts = tenure_counts(
+        eligible, by, anchor=True, extra={name: (code == F.lit(c)).cast("int") for c, name in names.items()}
+    )
+    table = life_table_from_counts(counts, by, keep=list(names.values()))
+    upto = Window.partitionBy(*by).orderBy("tenure").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    incidence = {
+        f"incidence_{c.lower()}": F.coalesce(
+            F.sum(F.col("survival") * F.try_divide(F.col(name), F.col("n_at_risk"))).over(upto), F.lit(0.0)
+        )
+        for c, name in names.items()
+    }
+    return table.select(*by, "tenure", "n_at_risk", "survival", *[e.alias(n) for n, e in incidence.items()])

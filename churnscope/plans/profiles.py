@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import approx, profiling, quality
 from churnscope.operators.hazards import cause_specific_hazards as _cause_specific
+from churnscope.operators.hazards import stop_reason_incidence as _incidence
 from churnscope.operators.state import current_state
-from churnscope.plans.inputs import CURRENT_CTE, ELIGIBLE_CTE, current, eligible
+from churnscope.plans.inputs import CURRENT_CTE, ELIGIBLE_CTE, current, eligible, life_table_ctes
 from churnscope.sources import read_channels, read_markets, read_stop_codes, read_subscriptions
 
 
@@ -99,6 +100,35 @@ r AS (SELECT c.*, (SELECT CAST(sum(b.n) AS BIGINT) FROM c b WHERE b.tenure >= c.
 SELECT tenure, n_at_risk, v / n_at_risk AS hazard_v, i / n_at_risk AS hazard_i, m / n_at_risk AS hazard_m FROM r"""
 
 
+def stop_reason_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market and tenure, the share of new subscriptions lost by then to
+    voluntary, involuntary and migration stops (cumulative incidence)."""
+    return _incidence(eligible(spark, data_dir), ["market"])
+
+
+STOP_REASON_INCIDENCE_SQL = f"""WITH {ELIGIBLE_CTE},
+{life_table_ctes('elig', ['market'])},
+coded AS (
+    SELECT market, CAST(tenure AS INTEGER) AS tenure,
+           count(*) FILTER (WHERE upper(trim(stop_type)) = 'V') AS v,
+           count(*) FILTER (WHERE upper(trim(stop_type)) = 'I') AS i,
+           count(*) FILTER (WHERE upper(trim(stop_type)) = 'M') AS m
+    FROM elig GROUP BY ALL
+),
+steps AS (
+    SELECT lt.market, lt.tenure, lt.n_at_risk, lt.survival,
+           lt.survival * coalesce(c.v, 0) / lt.n_at_risk AS dv,
+           lt.survival * coalesce(c.i, 0) / lt.n_at_risk AS di,
+           lt.survival * coalesce(c.m, 0) / lt.n_at_risk AS dm
+    FROM lt LEFT JOIN coded c ON c.market IS NOT DISTINCT FROM lt.market AND c.tenure = lt.tenure
+)
+SELECT market, tenure, n_at_risk, survival,
+       (SELECT sum(b.dv) FROM steps b WHERE b.market IS NOT DISTINCT FROM a.market AND b.tenure <= a.tenure) AS incidence_v,
+       (SELECT sum(b.di) FROM steps b WHERE b.market IS NOT DISTINCT FROM a.market AND b.tenure <= a.tenure) AS incidence_i,
+       (SELECT sum(b.dm) FROM steps b WHERE b.market IS NOT DISTINCT FROM a.market AND b.tenure <= a.tenure) AS incidence_m
+FROM steps a"""
+
+
 def extract_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, repeats, subscriptions and current subscriptions per extract day."""
     return quality.extract_run_summary(read_subscriptions(spark, data_dir))

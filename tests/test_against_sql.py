@@ -31,6 +31,7 @@ CASES = {
     "mean_stopped_tenure": (profiles.mean_stopped_tenure, profiles.MEAN_STOPPED_TENURE_SQL),
     "stop_reasons_by_market": (profiles.stop_reasons_by_market, profiles.STOP_REASONS_BY_MARKET_SQL),
     "cause_specific_hazards": (profiles.cause_specific_hazards, profiles.CAUSE_SPECIFIC_HAZARDS_SQL),
+    "stop_reason_incidence": (profiles.stop_reason_incidence, profiles.STOP_REASON_INCIDENCE_SQL),
     "extract_run_summary": (profiles.extract_run_summary, profiles.EXTRACT_RUN_SUMMARY_SQL),
     "late_stop_corrections": (profiles.late_stop_corrections, profiles.LATE_STOP_CORRECTIONS_SQL),
     "quarantined_rows_summary": (profiles.quarantined_rows_summary, profiles.QUARANTINED_ROWS_SUMMARY_SQL),

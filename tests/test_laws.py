@@ -120,3 +120,54 @@ def test_survival_ratio_with_a_chosen_baseline(rows):
     assert set(ratio["baseline"]) == {"PNV"}
     own = ratio[ratio["market"] == "PNV"]
     assert len(own) == 101 and (abs(own["ratio"] - 1.0) < 1e-15).all()
+
+
+def _brute_incidence(rows):
+    """Cumulative incidence per market by direct counting over the rows."""
+    out = {}
+    for market in {m for m, _, _ in rows}:
+        own = [(t, code) for m, t, code in rows if m == market]
+        tenures = sorted({0} | {t for t, _ in own})
+        survival, total = 1.0, {"V": 0.0, "I": 0.0, "M": 0.0}
+        for t in tenures:
+            at_risk = sum(1 for u, _ in own if u >= t)
+            here = [(code or "").strip().upper() for u, code in own if u == t]
+            for c in total:
+                total[c] += survival * here.count(c) / at_risk
+            out[(market, t)] = (at_risk, survival, total["V"], total["I"], total["M"])
+            survival *= 1 - sum(1 for c in here if c) / at_risk
+    return out
+
+
+def test_stop_reason_incidence_against_counting_and_adds_up(spark):
+    # Made-up rows: a null market, lower-case and padded codes, an empty code
+    # (active), an unknown code and several rows at one tenure.
+    rows = [
+        ("A", 0, "V"), ("A", 3, None), ("A", 3, "i"), ("A", 5, " m "), ("A", 5, ""),
+        ("A", 7, "V"), ("A", 7, "X"), ("A", 7, "v"),
+        (None, 2, "V"), (None, 4, None), (None, 4, "M"), (None, 9, None),
+    ]
+    frame = spark.createDataFrame(rows, "market STRING, tenure INT, stop_type STRING").withColumn(
+        "stopped", F.coalesce(F.trim("stop_type") != F.lit(""), F.lit(False))
+    )
+    result = hazards.stop_reason_incidence(frame, ["market"]).toPandas()
+    expected = _brute_incidence(rows)
+    assert len(result) == len(expected)
+    for r in result.itertuples():
+        want = expected[(r.market, r.tenure)]
+        got = (r.n_at_risk, r.survival, r.incidence_v, r.incidence_i, r.incidence_m)
+        assert got[0] == want[0]
+        assert all(abs(a - b) < 1e-12 for a, b in zip(got[1:], want[1:]))
+    # Every stop of the null market carries a known code, so the shares lost
+    # to each reason and the share surviving day t add up to one.
+    table = lifetable.life_table(frame, ["market"]).toPandas().set_index(["tenure"])
+    nulls = result[result["market"].isna()]
+    for r in nulls.itertuples():
+        kept = table[table["market"].isna()].loc[r.tenure]
+        assert abs(r.incidence_v + r.incidence_i + r.incidence_m + kept.survival * (1 - kept.hazard) - 1) < 1e-12
+
+
+def test_stop_reason_incidence_is_one_scan_without_joins(spark, data_dir):
+    plan = _plan(profiles.stop_reason_incidence(spark, data_dir))
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan and "Python" not in plan
