@@ -20,6 +20,7 @@ from churnscope.operators.literal import literal_stratified_life_table as _liter
 from churnscope.operators.measures import survival_on_day
 from churnscope.operators import state
 from churnscope.plans.inputs import CURRENT_CTE, ELIGIBLE_CTE, eligible, life_table_ctes
+from churnscope.session import stored_copy
 from churnscope.sources import read_channels, read_subscriptions
 
 STRATA = ("market", "channel")
@@ -230,7 +231,14 @@ def literal_revenue_forecasts(
     from churnscope.operators.strata import join_strata
     from churnscope.operators.value import revenue_rates
 
-    cur = state.with_clean_codes(state.current_state(read_subscriptions(spark, data_dir)))
+    # Every branch reads the current state; storing its needed columns once
+    # replaces one shuffle of the raw extract per branch by a single one.
+    cur = stored_copy(
+        state.with_clean_codes(state.current_state(read_subscriptions(spark, data_dir))).select(
+            "customer_id", "start_date", "stop_date", "stop_type", "market", "channel", "monthly_fee", "tenure"
+        ),
+        "legacy-forecast-state",
+    )
     table = _literal(state.eligible_subscriptions(cur), list(STRATA))
     rates = revenue_rates(cur, STRATA)
     base = lit.literal_base_revenue(table, rates, STRATA)

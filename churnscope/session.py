@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every analysis here is written for: adaptive execution (runtime
 #: coalescing of small shuffle partitions, skew-join splitting, and
@@ -57,3 +57,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     The path is only named here; Spark creates it on first write.
     """
     return os.path.join(checkpoint_root(spark), f"churnscope-{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored_copy(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under :func:`checkpoint_root` and
+    return it read back.
+
+    For results that several branches of one plan read: they then share one
+    computation instead of each repeating it (with its shuffles), and the
+    lineage is cut, so a lost executor costs a re-read, not a recomputation.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
