@@ -1,8 +1,9 @@
 """Jobs that store their results as tables.
 
 Each job computes one of the analyses and writes it as a named table in the
-session catalog, replacing an earlier run (``overwrite``), so a rerun never
-duplicates rows.  The functions return the stored table.
+session catalog.  A rerun writes a new version and points the table at it, so
+it never duplicates rows and never deletes what an earlier run stored.  The
+functions return the stored table.
 """
 
 from __future__ import annotations
@@ -34,16 +35,20 @@ from churnscope.sources import (
 
 
 def store(df: DataFrame, table: str) -> DataFrame:
-    """Write ``df`` as table ``table``, replacing any earlier contents.
-
-    The table is written to its database folder under an explicit path, so
-    files left there by an earlier run (a session catalog forgets its tables
-    when the session ends) are replaced rather than refused.
+    """Write ``df`` as a new version of table ``table`` and point the table
+    at it.
+
+    Each run writes a fresh, uniquely named folder in the table's database
+    folder; only the catalog entry is replaced.  The table is external, so
+    dropping the earlier entry keeps its files: nothing already stored is
+    deleted or overwritten, and files left by an earlier session (whose
+    catalog entry was lost with it) are never in the way.
     """
     spark = df.sparkSession
     database, _, name = table.rpartition(".")
     root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    df.write.mode("overwrite").option("path", f"{root.rstrip('/')}/{name}").saveAsTable(table)
+    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").option("path", path).saveAsTable(table)
     return spark.table(table)
 
 

@@ -80,10 +80,22 @@ def test_table_jobs_replace_earlier_runs(spark, data_dir):
     assert first == second == spark.table("s_table").count()
 
 
-def test_store_replaces_files_left_by_an_earlier_session(spark, data_dir):
+def test_store_leaves_files_of_an_earlier_session_alone(spark, data_dir):
     root = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri
     # Files of a table whose catalog entry was lost with its session.
-    spark.range(3).write.mode("overwrite").parquet(f"{root.rstrip('/')}/left_behind")
+    left = f"{root.rstrip('/')}/left_behind"
+    spark.range(3).write.mode("overwrite").parquet(left)
     stored = jobs.survival_table_job(spark, data_dir, "left_behind")
     assert "id" not in stored.columns
-    assert stored.count() == jobs.survival_table_job(spark, data_dir, "left_behind").count()
+    again = jobs.survival_table_job(spark, data_dir, "left_behind")
+    assert stored.count() == again.count() == spark.table("left_behind").count()
+    assert spark.read.parquet(left).count() == 3
+
+
+def test_rerun_keeps_the_earlier_version(spark, data_dir):
+    jobs.revenue_rate_table_job(spark, data_dir, "kept_rates")
+    first = spark.table("kept_rates").inputFiles()
+    jobs.revenue_rate_table_job(spark, data_dir, "kept_rates")
+    second = spark.table("kept_rates").inputFiles()
+    assert set(first).isdisjoint(second)
+    assert all(os.path.exists(f.removeprefix("file:")) for f in first)
