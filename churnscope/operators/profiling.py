@@ -6,12 +6,13 @@ so the cost is one pass over the current state.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.codes import clean_code
+from churnscope.functions.codes import clean_code, is_stopped
 
 
 def stop_type_profile(current: DataFrame) -> DataFrame:
@@ -53,6 +54,70 @@ def starts_stops_by_year(current: DataFrame) -> DataFrame:
     )
 
 
+def monthly_churn(current: DataFrame, first_month: dt.date, last_day: dt.date) -> DataFrame:
+    """Calendar-month churn from ``first_month`` to the month of ``last_day``.
+
+    Per month: ``n_active_start``, subscriptions started before the month and
+    not stopped before it; ``n_starts`` and ``n_stops`` in the month;
+    ``n_stops_from_base``, the month's stops among ``n_active_start``; and
+    ``churn_rate``, their ratio.  Rows with a negative tenure are left out; a
+    stopped row without a stop date stopped on ``start_date + tenure``.
+
+    Each subscription adds a start event and, if stopped, a stop event just
+    before the partial aggregate, so no subscription is expanded over months;
+    the active base is a running sum over at most one row per calendar month.
+    Months before ``first_month`` feed the running sum but are not reported:
+    an extract that lacks subscriptions stopped before some date still counts
+    the base correctly from then on.
+    """
+    spark = SparkSession.getActiveSession() or current.sparkSession
+    stop_day = F.when(is_stopped("stop_type"), F.coalesce(F.col("stop_date"), F.date_add("start_date", F.col("tenure"))))
+    stop_month = F.trunc(stop_day, "month")
+    events = F.array(
+        F.struct(
+            F.trunc("start_date", "month").alias("month"),
+            F.lit(1).alias("starts"),
+            F.lit(0).alias("stops"),
+            F.lit(0).alias("base_stops"),
+        ),
+        F.struct(
+            stop_month.alias("month"),
+            F.lit(0).alias("starts"),
+            F.lit(1).alias("stops"),
+            (F.col("start_date") < stop_month).cast("int").alias("base_stops"),
+        ),
+    )
+    # Every reported month appears, with zero counts if nothing happened in it.
+    calendar = spark.range(1).select(
+        F.explode(F.sequence(F.lit(first_month), F.lit(last_day), F.expr("INTERVAL 1 MONTH"))).alias("day")
+    ).select(F.trunc("day", "month").alias("month"), F.lit(0).alias("starts"), F.lit(0).alias("stops"), F.lit(0).alias("base_stops"))
+    monthly = (
+        current.filter(F.col("tenure") >= 0)
+        .select(F.inline(F.filter(events, lambda e: e["month"].isNotNull())))
+        .unionByName(calendar)
+        .groupBy("month")
+        .agg(
+            F.sum("starts").cast("long").alias("n_starts"),
+            F.sum("stops").cast("long").alias("n_stops"),
+            F.sum("base_stops").cast("long").alias("n_stops_from_base"),
+        )
+    )
+    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    active = F.coalesce(F.sum("n_starts").over(earlier), F.lit(0)) - F.coalesce(F.sum("n_stops").over(earlier), F.lit(0))
+    return (
+        monthly.withColumn("n_active_start", active.cast("long"))
+        .filter((F.col("month") >= F.trunc(F.lit(first_month), "month")) & (F.col("month") <= F.lit(last_day)))
+        .select(
+            "month",
+            "n_active_start",
+            "n_starts",
+            "n_stops",
+            "n_stops_from_base",
+            F.try_divide(F.col("n_stops_from_base").cast("double"), F.col("n_active_start")).alias("churn_rate"),
+        )
+    )
+
+
 def group_summary(eligible: DataFrame, by: Sequence[str] = ("market",)) -> DataFrame:
     """Size, mean tenure, active count and active share per group."""
     return eligible.groupBy(*by).agg(

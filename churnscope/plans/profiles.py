@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnscope.operators import approx, profiling, quality
 from churnscope.operators.hazards import cause_specific_hazards as _cause_specific
 from churnscope.operators.hazards import stop_reason_incidence as _incidence
-from churnscope.operators.state import current_state
+from churnscope.operators.state import DATA_CUTOFF, MIN_START, current_state
 from churnscope.plans.inputs import CURRENT_CTE, ELIGIBLE_CTE, current, eligible, life_table_ctes
 from churnscope.sources import read_channels, read_markets, read_stop_codes, read_subscriptions
 
@@ -129,6 +129,40 @@ SELECT market, tenure, n_at_risk, survival,
 FROM steps a"""
 
 
+def monthly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month from January 2004 to the data cutoff: the base
+    active at its start, starts, stops, and the share of that base that
+    stopped in the month (the last month runs only to the cutoff)."""
+    return profiling.monthly_churn(current(spark, data_dir), MIN_START, DATA_CUTOFF)
+
+
+MONTHLY_CHURN_SQL = f"""WITH {CURRENT_CTE},
+base AS (
+    SELECT start_date,
+           CASE WHEN coalesce(trim(stop_type) <> '', false)
+                THEN coalesce(stop_date, start_date + CAST(tenure AS INTEGER)) END AS stop_day
+    FROM cur WHERE tenure >= 0
+),
+months AS (
+    SELECT CAST(m AS DATE) AS month
+    FROM range(TIMESTAMP '2004-01-01', TIMESTAMP '2006-12-29', INTERVAL 1 MONTH) t(m)
+),
+counted AS (
+    SELECT month,
+           (SELECT count(*) FROM base WHERE start_date < month)
+             - (SELECT count(*) FROM base WHERE stop_day < month) AS n_active_start,
+           (SELECT count(*) FROM base WHERE start_date >= month AND start_date < month + INTERVAL 1 MONTH) AS n_starts,
+           (SELECT count(*) FROM base WHERE stop_day >= month AND stop_day < month + INTERVAL 1 MONTH) AS n_stops,
+           (SELECT count(*) FROM base
+             WHERE stop_day >= month AND stop_day < month + INTERVAL 1 MONTH AND start_date < month) AS n_stops_from_base
+    FROM months
+)
+SELECT month, CAST(n_active_start AS BIGINT) AS n_active_start, CAST(n_starts AS BIGINT) AS n_starts,
+       CAST(n_stops AS BIGINT) AS n_stops, CAST(n_stops_from_base AS BIGINT) AS n_stops_from_base,
+       CAST(n_stops_from_base AS DOUBLE) / nullif(n_active_start, 0) AS churn_rate
+FROM counted"""
+
+
 def extract_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, repeats, subscriptions and current subscriptions per extract day."""
     return quality.extract_run_summary(read_subscriptions(spark, data_dir))

@@ -27,6 +27,7 @@ CASES = {
     "stop_type_profile": (profiles.stop_type_profile, profiles.STOP_TYPE_PROFILE_SQL),
     "tenure_profile": (profiles.tenure_profile, profiles.TENURE_PROFILE_SQL),
     "starts_stops_by_year": (profiles.starts_stops_by_year, profiles.STARTS_STOPS_BY_YEAR_SQL),
+    "monthly_churn": (profiles.monthly_churn, profiles.MONTHLY_CHURN_SQL),
     "group_summary": (profiles.group_summary, profiles.GROUP_SUMMARY_SQL),
     "mean_stopped_tenure": (profiles.mean_stopped_tenure, profiles.MEAN_STOPPED_TENURE_SQL),
     "stop_reasons_by_market": (profiles.stop_reasons_by_market, profiles.STOP_REASONS_BY_MARKET_SQL),

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.operators import compare, hazards, lifetable, measures
+from churnscope.operators import compare, hazards, lifetable, measures, profiling
 from churnscope.plans import curves, profiles
 from churnscope.plans.inputs import eligible
 
@@ -171,3 +171,43 @@ def test_stop_reason_incidence_is_one_scan_without_joins(spark, data_dir):
     plan = _plan(profiles.stop_reason_incidence(spark, data_dir))
     assert plan.count("FileScan parquet") == 1
     assert "Join" not in plan and "Python" not in plan
+
+
+def _brute_monthly(rows, months):
+    """Monthly churn by testing every subscription against every month."""
+    out = {}
+    for i, first in enumerate(months):
+        after = months[i + 1] if i + 1 < len(months) else dt.date(first.year + (first.month == 12), first.month % 12 + 1, 1)
+        kept = [(s, stop) for s, stop, tenure in rows if tenure >= 0]
+        active = sum(1 for s, stop in kept if s < first and not (stop is not None and stop < first))
+        starts = sum(1 for s, _ in kept if first <= s < after)
+        stops = [(s, stop) for s, stop in kept if stop is not None and first <= stop < after]
+        base = sum(1 for s, _ in stops if s < first)
+        out[first] = (active, starts, len(stops), base)
+    return out
+
+
+def test_monthly_churn_against_counting(spark):
+    # Made-up rows: a start and stop in one month, a stopped row without a
+    # stop date (stops on start + tenure), a negative tenure, an empty code
+    # (active), starts before the first reported month and a later stop.
+    rows = [
+        (dt.date(2003, 11, 5), None, " ", 400),
+        (dt.date(2003, 12, 20), dt.date(2004, 2, 3), "V", 45),
+        (dt.date(2004, 1, 10), dt.date(2004, 1, 25), "i", 15),
+        (dt.date(2004, 1, 31), None, "M", 30),
+        (dt.date(2004, 2, 1), None, "", 200),
+        (dt.date(2004, 3, 2), dt.date(2004, 3, 1), "V", -1),
+        (dt.date(2004, 2, 14), dt.date(2004, 4, 30), "V", 76),
+    ]
+    frame = spark.createDataFrame(rows, "start_date DATE, stop_date DATE, stop_type STRING, tenure INT")
+    result = profiling.monthly_churn(frame, dt.date(2004, 1, 1), dt.date(2004, 4, 15)).toPandas()
+    months = [dt.date(2004, m, 1) for m in (1, 2, 3, 4)]
+    stops = [
+        (s, (stop or s + dt.timedelta(days=t)) if (code or "").strip() else None, t) for s, stop, code, t in rows
+    ]
+    expected = _brute_monthly(stops, months)
+    assert sorted(result["month"]) == months
+    for r in result.itertuples():
+        assert (r.n_active_start, r.n_starts, r.n_stops, r.n_stops_from_base) == expected[r.month]
+        assert abs(r.churn_rate - r.n_stops_from_base / r.n_active_start) < 1e-15
