@@ -117,4 +117,4 @@ best AS (
 )
 SELECT d.market, d.day, d.survival, b.baseline, bd.survival AS baseline_survival,
        CASE WHEN bd.survival = 0 THEN NULL ELSE d.survival / bd.survival END AS ratio
-FROM daily d CROSS JOIN best b JOIN daily bd ON bd.market = b.baseline AND bd.day = d.day"""
+FROM daily d JOIN daily bd ON bd.day = d.day JOIN best b ON bd.market = b.baseline"""
