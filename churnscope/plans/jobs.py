@@ -84,18 +84,35 @@ INGEST_SUBSCRIPTION_EXTRACT_SQL = f"""WITH {VALIDATED_CTE}
 SELECT * FROM checked"""
 
 
-def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+#: Largest number of distinct subscriptions in a batch whose ids are
+#: broadcast to every task of a merge (about 8 bytes each).
+MERGE_BROADCAST_KEYS = 1_000_000
+
+
+def merge_batch(stored: DataFrame | None, batch: DataFrame, broadcast_keys: int = MERGE_BROADCAST_KEYS) -> DataFrame:
     """The stored current rows after upserting ``batch``: per customer_id the
     row with the latest ``extracted_at`` of either side, copies kept once.
 
     Latest-wins is associative, commutative and idempotent, so the result
     does not depend on batch order or boundaries, and replaying a batch
-    changes nothing.
+    changes nothing.  When the batch holds at most ``broadcast_keys``
+    subscriptions (checked by a capped count), their ids are broadcast:
+    stored rows of other subscriptions pass through a map-side anti join
+    unshuffled, and only the touched subscriptions' rows are shuffled with
+    the batch.  Larger batches shuffle the stored table with them.
     """
     rows = batch.select(*SUBSCRIPTION_COLUMNS)
-    if stored is not None:
-        rows = stored.select(*SUBSCRIPTION_COLUMNS).unionByName(rows)
-    return current_state(rows)
+    if stored is None:
+        return current_state(rows)
+    stored = stored.select(*SUBSCRIPTION_COLUMNS)
+    newest = current_state(rows)
+    keys = newest.select("customer_id")
+    if keys.limit(broadcast_keys + 1).count() > broadcast_keys:
+        return current_state(stored.unionByName(rows))
+    touched = F.broadcast(keys)
+    untouched = stored.join(touched, "customer_id", "left_anti")
+    updated = current_state(stored.join(touched, "customer_id", "left_semi").unionByName(newest))
+    return untouched.unionByName(updated)
 
 
 def merge_subscription_extracts(

@@ -99,3 +99,17 @@ def test_rerun_keeps_the_earlier_version(spark, data_dir):
     second = spark.table("kept_rates").inputFiles()
     assert set(first).isdisjoint(second)
     assert all(os.path.exists(f.removeprefix("file:")) for f in first)
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 10**6])
+def test_merge_batch_with_and_without_broadcast_ids(spark, data_dir, broadcast_keys):
+    extract = read_subscriptions(spark, data_dir)
+    day = F.date_format("extracted_at", "yyyy-MM-dd")
+    # The main run as stored, then the later corrections and the older
+    # snapshots (rows that must not replace newer ones) as one batch.
+    stored = current_state(extract.filter(day == "2006-12-28"))
+    batch = extract.filter(day != "2006-12-28")
+    merged = jobs.merge_batch(stored, batch, broadcast_keys)
+    assert_same_rows(merged.toPandas(), current_state(extract).toPandas())
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin" in plan) == (broadcast_keys > 0)
