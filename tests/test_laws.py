@@ -211,3 +211,32 @@ def test_monthly_churn_against_counting(spark):
     for r in result.itertuples():
         assert (r.n_active_start, r.n_starts, r.n_stops, r.n_stops_from_base) == expected[r.month]
         assert abs(r.churn_rate - r.n_stops_from_base / r.n_active_start) < 1e-15
+
+
+def test_one_subscription_with_a_third_of_all_rows(spark, test_data_dir):
+    from churnscope.operators.state import current_state, eligible_subscriptions
+    from churnscope.sources import read_subscriptions
+
+    extract = read_subscriptions(spark, os.path.join(test_data_dir, "sf0.001"))
+    hot = current_state(extract).orderBy("customer_id").first()
+    n = extract.count() // 2
+
+    def typed(df):
+        return df.select(*[F.col(c).cast(extract.schema[c].dataType) for c in extract.columns])
+
+    # Made-up re-extracts of one subscription: older snapshots with other
+    # tenures, and exact copies of its latest row, together half as many as
+    # all other rows (a third of the result).
+    older = spark.range(n).select(
+        *[F.lit(hot[c]).alias(c) for c in extract.columns if c not in ("tenure", "extracted_at")],
+        (F.lit(hot.tenure) - 1 - F.col("id") % 50).alias("tenure"),
+        (F.lit(hot.extracted_at) - F.make_interval(mins=(F.col("id") + 1).cast("int"))).alias("extracted_at"),
+    )
+    copies = spark.range(n // 4).select(*[F.lit(hot[c]).alias(c) for c in extract.columns])
+    skewed = extract.unionByName(typed(older)).unionByName(typed(copies)).repartition(8)
+    current = current_state(skewed)
+    own = current.filter(F.col("customer_id") == hot.customer_id).collect()
+    assert len(own) == 1 and own[0].extracted_at == hot.extracted_at and own[0].tenure == hot.tenure
+    plain = lifetable.life_table(eligible_subscriptions(current_state(extract))).toPandas()
+    heavy = lifetable.life_table(eligible_subscriptions(current)).toPandas()
+    assert heavy.sort_values("tenure").reset_index(drop=True).equals(plain.sort_values("tenure").reset_index(drop=True))
