@@ -105,13 +105,13 @@ def merge_batch(stored: DataFrame | None, batch: DataFrame, broadcast_keys: int
     if stored is None:
         return current_state(rows)
     stored = stored.select(*SUBSCRIPTION_COLUMNS)
-    newest = current_state(rows)
-    keys = newest.select("customer_id")
+    # The size check shuffles only the ids, combined map-side.
+    keys = rows.select("customer_id").distinct()
     if keys.limit(broadcast_keys + 1).count() > broadcast_keys:
         return current_state(stored.unionByName(rows))
     touched = F.broadcast(keys)
     untouched = stored.join(touched, "customer_id", "left_anti")
-    updated = current_state(stored.join(touched, "customer_id", "left_semi").unionByName(newest))
+    updated = current_state(stored.join(touched, "customer_id", "left_semi").unionByName(rows))
     return untouched.unionByName(updated)
 
 
