@@ -1,4 +1,4 @@
-"""Life tables of random extracts against a brute-force computation.
+"""Life tables and stop-reason incidence of random extracts against a brute-force computation.
 
 The extracts are made up for the test: random starts, tenures and stop codes,
 with repeated rows, superseded runs, negative tenures and empty codes.
@@ -85,3 +85,50 @@ def test_life_table_matches_brute_force(spark, rows):
     days = {(r.market, r.tenure): r.remaining_days for r in expected_remaining_days(table, ["market"]).collect()}
     for (market, t), value in days.items():
         assert abs(value - remaining(expected[market], t)) < 1e-9
+
+
+def brute_incidence(rows):
+    latest = {}
+    for cid, run, start, tenure, stop, market, _ in rows:
+        if cid not in latest or run > latest[cid][0]:
+            latest[cid] = (run, start, tenure, stop, market)
+    by_market = defaultdict(list)
+    for run, start, tenure, stop, market in latest.values():
+        if start >= 0 and tenure >= 0:
+            key = market.strip().upper() if market is not None else None
+            by_market[key].append((tenure, (stop or "").strip().upper()))
+    out = {}
+    for key, subs in by_market.items():
+        survival, total = 1.0, {"V": 0.0, "I": 0.0, "M": 0.0}
+        for t in sorted({u for u, _ in subs} | {0}):
+            at_risk = sum(1 for u, _ in subs if u >= t)
+            here = [c for u, c in subs if u == t]
+            for c in total:
+                total[c] += survival * here.count(c) / at_risk
+            out[(key, t)] = (total["V"], total["I"], total["M"])
+            survival *= 1 - sum(1 for c in here if c) / at_risk
+    return out
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=1, max_size=40))
+def test_stop_reason_incidence_matches_brute_force(spark, rows):
+    from churnscope.operators.hazards import stop_reason_incidence
+
+    first = {}
+    for r in rows:
+        first.setdefault((r[0], r[1]), r)
+    full = []
+    for (cid, run), (_, _, start, tenure, stop, market, copies) in first.items():
+        record = (cid, 1, dt.date(2004, 1, 1) + dt.timedelta(days=start), None, stop, market, "DLR", 30.0, tenure, None, RUNS[run])
+        full.extend([record] * copies)
+    extract = spark.createDataFrame(full, SUBSCRIPTION_SCHEMA)
+    rows_eligible = eligible_subscriptions(with_clean_codes(current_state(extract)))
+    got = {
+        (r.market, r.tenure): (r.incidence_v, r.incidence_i, r.incidence_m)
+        for r in stop_reason_incidence(rows_eligible, ["market"]).collect()
+    }
+    want = brute_incidence(list(first.values()))
+    assert set(got) == set(want)
+    for key, values in want.items():
+        assert all(abs(a - b) < 1e-12 for a, b in zip(got[key], values)), key
