@@ -1,4 +1,4 @@
-"""Life tables and stop-reason incidence of random extracts against a brute-force computation.
+"""Life tables, stop-reason incidence and monthly churn of random extracts against brute-force computations.
 
 The extracts are made up for the test: random starts, tenures and stop codes,
 with repeated rows, superseded runs, negative tenures and empty codes.
@@ -132,3 +132,46 @@ def test_stop_reason_incidence_matches_brute_force(spark, rows):
     assert set(got) == set(want)
     for key, values in want.items():
         assert all(abs(a - b) < 1e-12 for a, b in zip(got[key], values)), key
+
+
+def _month_starts(first, last):
+    months, day = [], first.replace(day=1)
+    while day <= last:
+        months.append(day)
+        day = dt.date(day.year + (day.month == 12), day.month % 12 + 1, 1)
+    return months
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=1, max_size=40))
+def test_monthly_churn_matches_brute_force(spark, rows):
+    from churnscope.operators.profiling import monthly_churn
+
+    first = {}
+    for r in rows:
+        first.setdefault((r[0], r[1]), r)
+    full, latest = [], {}
+    for (cid, run), (_, _, start, tenure, stop, market, copies) in first.items():
+        start_date = dt.date(2004, 1, 1) + dt.timedelta(days=start)
+        stopped = stop is not None and stop.strip() != ""
+        # Half of the stopped rows carry their stop date; the rest stop on
+        # start + tenure.
+        stop_date = start_date + dt.timedelta(days=tenure) if stopped and cid % 2 == 0 else None
+        record = (cid, 1, start_date, stop_date, stop, market, "DLR", 30.0, tenure, None, RUNS[run])
+        full.extend([record] * copies)
+        if cid not in latest or run > latest[cid][0]:
+            latest[cid] = (run, start_date, tenure, start_date + dt.timedelta(days=tenure) if stopped else None)
+    extract = spark.createDataFrame(full, SUBSCRIPTION_SCHEMA)
+    lo, hi = dt.date(2004, 1, 1), dt.date(2005, 6, 20)
+    got = {r.month: r for r in monthly_churn(current_state(extract), lo, hi).collect()}
+    months = _month_starts(lo, hi)
+    assert sorted(got) == months
+    subs = [(s, stop) for _, s, t, stop in latest.values() if t >= 0]
+    for m in months:
+        after = _month_starts(m, m + dt.timedelta(days=40))[1]
+        active = sum(1 for s, stop in subs if s < m and not (stop is not None and stop < m))
+        starts = sum(1 for s, _ in subs if m <= s < after)
+        stops = [s for s, stop in subs if stop is not None and m <= stop < after]
+        r = got[m]
+        assert (r.n_active_start, r.n_starts, r.n_stops) == (active, starts, len(stops))
+        assert r.n_stops_from_base == sum(1 for s in stops if s < m)
