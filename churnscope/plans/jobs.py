@@ -8,12 +8,14 @@ functions return the stored table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators import quality
@@ -34,24 +36,44 @@ from churnscope.sources import (
 )
 
 
-def store(df: DataFrame, table: str) -> DataFrame:
-    """Write ``df`` as a new version of table ``table`` and point the table
-    at it.
-
-    Each run writes a fresh, uniquely named folder in the table's database
-    folder; only the catalog entry is replaced.  The table is external, so
-    dropping the earlier entry keeps its files: nothing already stored is
-    deleted or overwritten, and files left by an earlier session (whose
-    catalog entry was lost with it) are never in the way.
-    """
+def write_version(df: DataFrame, table: str) -> str:
+    """Write ``df`` to a fresh, uniquely named folder in the database folder
+    of ``table`` and return its path.  The table itself is left alone."""
     spark = df.sparkSession
     database, _, name = table.rpartition(".")
     root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").option("path", path).saveAsTable(table)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def point_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Make ``table`` read the version stored at ``path``.
+
+    A table with the same columns only changes its location, so readers find
+    the old or the new version at any time.  Other columns need a new catalog
+    entry; the table is external, so the old entry's files stay.
+    """
+    new = spark.read.parquet(path)
+    same = spark.catalog.tableExists(table) and spark.table(table).dtypes == new.dtypes
+    if same:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path, source="parquet")
     return spark.table(table)
 
 
+def store(df: DataFrame, table: str) -> DataFrame:
+    """Store ``df`` as a new version of table ``table``.
+
+    The table changes only after the new version is written in full: a failed
+    run leaves it as it was.  Nothing already stored is deleted or overwritten.
+    """
+    return point_table(df.sparkSession, table, write_version(df, table))
+
+
 def ingest_subscription_extract(
     spark: SparkSession,
     data_dir: str,
@@ -72,10 +94,12 @@ def ingest_subscription_extract(
         read_stop_codes(spark, data_dir),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store(validated.filter(F.col("problem").isNull()).drop("problem"), clean_table)
-        store(validated.filter(F.col("problem").isNotNull()), quarantine_table)
+        clean_path = write_version(validated.filter(F.col("problem").isNull()).drop("problem"), clean_table)
+        quarantine_path = write_version(validated.filter(F.col("problem").isNotNull()), quarantine_table)
     finally:
         validated.unpersist()
+    point_table(spark, clean_table, clean_path)
+    point_table(spark, quarantine_table, quarantine_path)
     clean = spark.table(clean_table).withColumn("problem", F.lit(None).cast("string"))
     return clean.unionByName(spark.table(quarantine_table))
 
@@ -115,6 +139,9 @@ def merge_batch(stored: DataFrame | None, batch: DataFrame, broadcast_keys: int
     return untouched.unionByName(updated)
 
 
+LOG_SCHEMA = "version INT, batch STRING, path STRING, n_rows LONG, checksum STRING"
+
+
 def merge_subscription_extracts(
     spark: SparkSession,
     data_dir: str,
@@ -125,52 +152,64 @@ def merge_subscription_extracts(
     """Upsert the extract's runs (one batch per extract day) into a stored
     table of current subscription rows under ``target``.
 
-    Pending batches are merged ``batches_per_version`` at a time (all at once
-    by default): latest-wins does not depend on batch boundaries, so merging
-    several runs in one step gives the same table as merging them one by one,
-    at the cost of one shuffle and one write instead of one per run.  Every
-    merged version is written to a new, uniquely named folder and then
-    committed to a log (a small JSON table, one row per batch, one file per
-    version) under ``target``; a batch already in the log is skipped.  A run
-    stopped between the two steps redoes that version on restart into a
-    fresh folder, so no batch is lost or doubled and nothing is overwritten.
-    Each version is read back from storage, which also cuts the lineage
-    between versions.  ``target`` defaults to a new folder under the
-    session's checkpoint directory.
+    The first run creates the table and the rest are upserted in one further
+    version, or ``batches_per_version`` at a time: latest-wins does not depend
+    on batch boundaries.  Every version is written to a new, uniquely named
+    folder and then committed to a log (a small JSON table, one row per batch,
+    one file per version) with each batch's row count and checksum.  A batch
+    is skipped only while both are unchanged, so rows that arrive late for a
+    day already merged are merged too.  A run stopped between the two steps
+    redoes that version on restart into a fresh folder, so no batch is lost or
+    doubled and nothing is overwritten.  ``target`` defaults to a new folder
+    under the session's checkpoint directory.
     """
     target = target or new_work_dir(spark, "merged-extract")
     log_dir = os.path.join(target, "_log")
-    extract = read_subscriptions(spark, data_dir).withColumn("_batch", F.date_format("extracted_at", "yyyy-MM-dd"))
-    every_batch = batches is None
-    if every_batch:
-        # The batch keys, one per extract day: a short list, not data.
-        batches = [r["_batch"] for r in extract.select("_batch").distinct().orderBy("_batch").collect()]
-    log = _read_log(spark, log_dir)
-    done = {r["batch"] for r in log}
-    version = max((r["version"] for r in log), default=0)
-    latest = max(log, key=lambda r: r["version"])["path"] if log else None
-    pending = list(dict.fromkeys(key for key in batches if key not in done))
-    step = batches_per_version or max(len(pending), 1)
-    for first in range(0, len(pending), step):
-        keys = pending[first : first + step]
-        # Merging every run of the extract in one step needs no batch filter.
-        rows = extract if every_batch and not done and len(keys) == len(pending) else extract.filter(F.col("_batch").isin(keys))
+    extract = read_subscriptions(spark, data_dir)
+    # One row per extract day: a short list, not data.
+    content = F.sum(F.xxhash64(*SUBSCRIPTION_COLUMNS).cast("decimal(38,0)")).cast("string")
+    days = extract.groupBy(F.to_date("extracted_at").cast("string").alias("batch")).agg(
+        F.count(F.lit(1)).alias("n_rows"), content.alias("checksum")
+    )
+    found = {r["batch"]: (r["n_rows"], r["checksum"]) for r in days.collect()}
+    log = sorted(_read_log(spark, log_dir), key=lambda r: r["version"])
+    merged = {r["batch"]: (r["n_rows"], r["checksum"]) for r in log}
+    latest, version = (log[-1]["path"], log[-1]["version"]) if log else (None, 0)
+    wanted = sorted(found) if batches is None else [key for key in dict.fromkeys(batches) if key in found]
+    pending = [key for key in wanted if merged.get(key) != found[key]]
+    while pending:
+        n = batches_per_version or (len(pending) if latest else 1)
+        keys, pending = pending[:n], pending[n:]
         version += 1
         path = os.path.join(target, f"v{version:05d}-{uuid.uuid4().hex[:8]}")
         stored = spark.read.parquet(latest) if latest else None
-        merge_batch(stored, rows).write.mode("errorifexists").parquet(path)
-        entries = spark.createDataFrame([(version, key, path) for key in keys], "version INT, batch STRING, path STRING")
+        merge_batch(stored, extract.filter(_on_days(extract, keys))).write.mode("errorifexists").parquet(path)
+        entries = spark.createDataFrame([(version, key, path, *found[key]) for key in keys], LOG_SCHEMA)
         entries.coalesce(1).write.mode("append").json(log_dir)
         latest = path
-        done.update(keys)
     if latest is None:
-        return spark.createDataFrame([], read_subscriptions(spark, data_dir).schema)
+        return spark.createDataFrame([], extract.schema)
     return spark.read.parquet(latest)
 
 
+def _on_days(extract: DataFrame, days: list[str]) -> Column:
+    """Whether ``extracted_at`` falls on one of the days, as ranges of the
+    stored column, which reach the scan; adjacent days share a range."""
+    kind = extract.schema["extracted_at"].dataType
+    ranges: list[list[dt.date]] = []
+    for day in sorted(map(dt.date.fromisoformat, days)):
+        if ranges and ranges[-1][1] == day:
+            ranges[-1][1] += dt.timedelta(days=1)
+        else:
+            ranges.append([day, day + dt.timedelta(days=1)])
+    at = F.col("extracted_at")
+    within = [(at >= F.lit(str(first)).cast(kind)) & (at < F.lit(str(end)).cast(kind)) for first, end in ranges]
+    return reduce(Column.__or__, within)
+
+
 def _read_log(spark: SparkSession, log_dir: str) -> list:
     try:
-        return spark.read.schema("version INT, batch STRING, path STRING").json(log_dir).collect()
+        return spark.read.schema(LOG_SCHEMA).json(log_dir).collect()
     except Exception as err:  # the log does not exist before the first batch
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return []

@@ -18,6 +18,7 @@ from churnscope.operators import resampling as rs
 from churnscope.operators.lifetable import life_table
 from churnscope.operators.state import current_state, eligible_subscriptions, with_clean_codes
 from churnscope.plans.inputs import current, eligible
+from churnscope.session import stored_copy
 from churnscope.sources import read_subscriptions
 
 
@@ -50,9 +51,11 @@ def bootstrap_survival_interval(
 
 def churn_risk_model(spark: SparkSession, data_dir: str, horizon: int = 365) -> DataFrame:
     """Chance of stopping within ``horizon`` days for every active subscription."""
-    return md.churn_risk(current(spark, data_dir), horizon=horizon)
+    columns = ["customer_id", "market", "channel", "monthly_fee", "tenure", "start_date", "stop_date", "stop_type"]
+    return md.churn_risk(stored_copy(current(spark, data_dir).select(*columns), "churn-risk"), horizon=horizon)
 
 
 def survival_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effect of market, channel and fee on lifetime (Weibull AFT, censored)."""
-    return md.survival_regression(eligible(spark, data_dir))
+    columns = ["market", "channel", "monthly_fee", "tenure", "stopped"]
+    return md.survival_regression(stored_copy(eligible(spark, data_dir).select(*columns), "survival-regression"))

@@ -38,17 +38,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session's ``spark.checkpoint.dir``.
 
     Falls back to the directory set with ``SparkContext.setCheckpointDir`` and
-    then to the session's warehouse folder, which is shared storage wherever
-    tables are written.  Raises if none is configured.
+    then to the session's warehouse folder.  A warehouse on the local disk is
+    accepted only if the session runs in one process, as executors of a
+    cluster would each write to a disk of their own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    root = spark.conf.get("spark.sql.warehouse.dir", None)
+    local = not root or root.startswith("file:") or "://" not in root
+    one_process = spark.sparkContext.master.partition("[")[0] == "local"
+    if not root or local and not one_process:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return root[len("file:"):] if root.startswith("file:") and not root.startswith("file://") else root
+    return root
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -96,7 +96,10 @@ def run(
     reader = spark.readStream.schema(SUBSCRIPTION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    pattern = source if any(ch in source for ch in "*?[") else source.rstrip("/") + "*"
+    # A file source takes folders and patterns; with its last character in
+    # brackets, a pattern matches one name, be it a file or a folder.
+    name = source.rstrip("/")
+    pattern = source if any(ch in source for ch in "*?[") else f"{name[:-1]}[{name[-1]}]"
     changes = latest_changes(prepared_rows(reader.parquet(pattern)))
     writer = (
         changes.writeStream.outputMode("update")

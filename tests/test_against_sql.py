@@ -5,10 +5,14 @@ import os
 import pytest
 
 from churnscope import streaming
-from churnscope.plans import curves, hazards, jobs, measures, profiles, value
+from churnscope.plans import calendar, curves, hazards, jobs, measures, profiles, value
 from tests.helpers import assert_same_rows, duckdb_over
 
 CASES = {
+    "hazard_by_tenure_and_month": (calendar.hazard_by_tenure_and_month, calendar.HAZARD_BY_TENURE_AND_MONTH_SQL),
+    "survival_by_rate_plan": (calendar.survival_by_rate_plan, calendar.SURVIVAL_BY_RATE_PLAN_SQL),
+    "market_difference_test": (calendar.market_difference_test, calendar.MARKET_DIFFERENCE_TEST_SQL),
+    "lost_and_replaced_stops": (calendar.lost_and_replaced_stops, calendar.LOST_AND_REPLACED_STOPS_SQL),
     "eligible_subscriptions": (curves.eligible_subscriptions, curves.ELIGIBLE_SUBSCRIPTIONS_SQL),
     "tenure_counts": (curves.tenure_counts, curves.TENURE_COUNTS_SQL),
     "tenure_intervals": (curves.tenure_intervals, curves.TENURE_INTERVALS_SQL),

@@ -40,20 +40,50 @@ def test_merge_in_any_order_with_replays_and_resume(spark, tmp_path, data_dir):
     assert log.select("version").distinct().count() == len(half) + math.ceil((len(days) - len(half)) / 3)
 
 
-def test_merge_of_every_run_in_one_version(spark, tmp_path, data_dir):
+def test_merge_creates_the_table_and_upserts_the_rest(spark, tmp_path, data_dir):
     expected = current_state(read_subscriptions(spark, data_dir)).toPandas()
     target = str(tmp_path / "merged")
     merged = jobs.merge_subscription_extracts(spark, data_dir, target)
     assert_same_rows(merged.toPandas(), expected)
     log = spark.read.json(os.path.join(target, "_log"))
     assert log.count() == len(_days(spark, data_dir))
-    assert log.select("version").distinct().count() == 1
+    assert log.select("version").distinct().count() == 2
     # Running again finds every batch in the log and writes nothing new.
     again = jobs.merge_subscription_extracts(spark, data_dir, target)
     assert_same_rows(again.toPandas(), expected)
     assert spark.read.json(os.path.join(target, "_log")).count() == log.count()
 
 
+def test_late_rows_of_a_merged_day_are_merged(spark, tmp_path, data_dir):
+    whole = read_subscriptions(spark, data_dir)
+    half, target = str(tmp_path / "half"), str(tmp_path / "merged")
+    whole.filter("customer_id % 2 = 0").write.parquet(f"{half}/subscriptions.parquet")
+    jobs.merge_subscription_extracts(spark, half, target)
+    merged = jobs.merge_subscription_extracts(spark, data_dir, target)
+    assert_same_rows(merged.toPandas(), current_state(whole).toPandas())
+    versions = len(os.listdir(target))
+    jobs.merge_subscription_extracts(spark, data_dir, target)
+    assert len(os.listdir(target)) == versions
+
+
+def test_merge_filter_reaches_the_scan(spark, data_dir):
+    extract = read_subscriptions(spark, data_dir)
+    days = _days(spark, data_dir)[:3]
+    rows = extract.filter(jobs._on_days(extract, days))
+    assert rows.count() == extract.filter(F.date_format("extracted_at", "yyyy-MM-dd").isin(days)).count()
+    assert "GreaterThanOrEqual(extracted_at" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_failed_rerun_keeps_the_table(spark, data_dir):
+    before = jobs.store(spark.range(5), "kept_on_failure").count()
+    failing = spark.range(5).select(F.raise_error(F.lit("made up for the test")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made up for the test"):
+        jobs.store(failing, "kept_on_failure")
+    assert spark.table("kept_on_failure").count() == before == 5
+    assert jobs.store(spark.range(7), "kept_on_failure").count() == spark.table("kept_on_failure").count() == 7
+    assert jobs.store(spark.range(2).withColumnRenamed("id", "other"), "kept_on_failure").columns == ["other"]
+
+
 def test_ingest_rerun_replaces(spark, data_dir):
     first = jobs.ingest_subscription_extract(spark, data_dir, "t_clean", "t_quarantine").count()
     n_clean, n_quarantine = spark.table("t_clean").count(), spark.table("t_quarantine").count()

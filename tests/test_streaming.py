@@ -71,9 +71,18 @@ def test_replayed_files_change_nothing(spark, tmp_path, parts, test_data_dir):
     before = life_table_aggregate(root).latest(spark).toPandas()
     # The same rows again under new file names: every row is as old as the
     # stored one, so nothing changes.
-    again = tmp_path / "landing" / "again"
-    again.mkdir()
     for path in parts:
-        shutil.copy(path, again / f"copy-{path.name}")
+        shutil.copy(path, landing / f"copy-{path.name}")
     run(spark, str(landing), life_table_aggregate(root))
+    assert len(os.listdir(os.path.join(root, "_checkpoint", "commits"))) > 2
     assert_same_rows(life_table_aggregate(root).latest(spark).toPandas(), before)
+
+
+def test_sibling_folders_are_not_read(spark, tmp_path, parts):
+    _land(parts[:1], tmp_path / "landing")
+    _land(parts[1:], tmp_path / "landing-old")
+    root = str(tmp_path / "state")
+    run(spark, str(tmp_path / "landing"), life_table_aggregate(root))
+    alone = str(tmp_path / "alone")
+    run(spark, str(parts[0]), life_table_aggregate(alone))
+    assert_same_rows(life_table_aggregate(root).latest(spark).toPandas(), life_table_aggregate(alone).latest(spark).toPandas())
