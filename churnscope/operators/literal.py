@@ -39,11 +39,10 @@ def literal_stratified_life_table(
 ) -> DataFrame:
     by = list(by)
     counts = tenure_counts(eligible, by)
-    # Intervals pooled over all strata: the next distinct tenure of the whole
-    # table.  At most one row per distinct tenure, so one ordered partition.
-    pooled = counts.select("tenure").distinct()
-    pooled = pooled.withColumn("end_tenure", F.lead("tenure").over(Window.orderBy("tenure")) - 1)
-    with_ends = counts.join(pooled, on="tenure", how="left").withColumn(
+    # Intervals pooled over all strata: the next larger tenure of the whole
+    # table.  At most one row per stratum and tenure, so one ordered partition.
+    larger = Window.orderBy(F.col("tenure").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    with_ends = counts.withColumn("end_tenure", F.last("tenure").over(larger) - 1).withColumn(
         "n_days", F.col("end_tenure") - F.col("tenure") + 1
     )
     hazards = hazard_curve(with_ends, by)

@@ -246,7 +246,11 @@ def literal_revenue_forecasts(
     cohort = lit.literal_cohort_revenue(cur, table, rates, cohort_start, STRATA).select(
         *STRATA, F.col("revenue_starters").alias("cohort_revenue_starters"), F.col("revenue_active").alias("cohort_revenue_active")
     )
-    joined = join_strata(join_strata(base, first, STRATA), cohort, STRATA)
+    # A cohort's stratum may have no eligible subscription, hence no base row.
+    strata = base.select(*STRATA).union(cohort.select(*STRATA)).distinct()
+    joined = strata
+    for part in (base, first, cohort):
+        joined = join_strata(joined, part, STRATA)
     return joined.select(
         *STRATA,
         "n_starts",
