@@ -1,13 +1,15 @@
-"""Readers for the subscription extract and its code tables."""
+"""Readers for the subscription extract, the charges and the code tables."""
 
 from churnscope.sources.extract import (
     CHANNELS_SCHEMA,
+    CHARGES_SCHEMA,
     MARKETS_SCHEMA,
     STOP_CODES_SCHEMA,
     SUBSCRIPTION_COLUMNS,
     SUBSCRIPTION_SCHEMA,
     check_schema,
     read_channels,
+    read_charges,
     read_markets,
     read_stop_codes,
     read_subscriptions,
@@ -16,12 +18,14 @@ from churnscope.sources.extract import (
 
 __all__ = [
     "CHANNELS_SCHEMA",
+    "CHARGES_SCHEMA",
     "MARKETS_SCHEMA",
     "STOP_CODES_SCHEMA",
     "SUBSCRIPTION_COLUMNS",
     "SUBSCRIPTION_SCHEMA",
     "check_schema",
     "read_channels",
+    "read_charges",
     "read_markets",
     "read_stop_codes",
     "read_subscriptions",

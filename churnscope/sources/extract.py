@@ -1,4 +1,4 @@
-"""The subscription extract and its three code tables, read as Parquet.
+"""The subscription extract, the charges and three code tables, read as Parquet.
 
 A data folder holds one Parquet dataset per table (``subscriptions.parquet``,
 ``markets.parquet`` and so on; each may be a file or a folder of files).
@@ -31,6 +31,17 @@ SUBSCRIPTION_SCHEMA = T.StructType(
     ]
 )
 
+#: One row per billed amount; a line delivered twice repeats its ``line_id``.
+CHARGES_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("billed_on", T.DateType()),
+        T.StructField("service_days", T.IntegerType()),
+        T.StructField("amount", T.DoubleType()),
+    ]
+)
+
 MARKETS_SCHEMA = T.StructType(
     [
         T.StructField("market", T.StringType()),
@@ -98,6 +109,10 @@ def read_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_schema(read_table(spark, data_dir, "subscriptions"), SUBSCRIPTION_SCHEMA, "subscriptions")
 
 
+def read_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_schema(read_table(spark, data_dir, "charges"), CHARGES_SCHEMA, "charges")
+
+
 def read_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_schema(read_table(spark, data_dir, "markets"), MARKETS_SCHEMA, "markets")
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from churnscope import streaming
-from churnscope.plans import calendar, curves, hazards, jobs, measures, profiles, value
+from churnscope.plans import calendar, curves, forecasts, hazards, jobs, measures, profiles, value
 from tests.helpers import assert_same_rows, duckdb_over
 
 CASES = {
@@ -69,6 +69,10 @@ CASES = {
     "revenue_rate_table_job": (jobs.revenue_rate_table_job, jobs.REVENUE_RATE_TABLE_JOB_SQL),
     "first_year_revenue_job": (jobs.first_year_revenue_job, jobs.FIRST_YEAR_REVENUE_JOB_SQL),
     "base_forecast_job": (jobs.base_forecast_job, jobs.BASE_FORECAST_JOB_SQL),
+    "subscription_history_job": (forecasts.subscription_history_job, forecasts.SUBSCRIPTION_HISTORY_JOB_SQL),
+    "billed_revenue_rates_job": (forecasts.billed_revenue_rates_job, forecasts.BILLED_REVENUE_RATES_JOB_SQL),
+    "forecast_backtest_job": (forecasts.forecast_backtest_job, forecasts.FORECAST_BACKTEST_JOB_SQL),
+    "active_subscription_value_job": (forecasts.active_subscription_value_job, forecasts.ACTIVE_SUBSCRIPTION_VALUE_JOB_SQL),
 }
 
 SLOW = {
