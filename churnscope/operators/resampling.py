@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.operators.lifetable import life_table_from_counts
+from churnscope.operators.lifetable import life_table_from_counts, with_anchor_rows
 from churnscope.operators.measures import median_tenure_expr, survival_on_day
 from churnscope.operators.strata import join_strata
 
@@ -98,14 +98,18 @@ def _draw(batches):
         yield pdf.drop(columns=["n", "u"]).assign(w=weights)
 
 
-def bootstrap_life_tables(eligible: DataFrame, by: Sequence[str], replicates: int = 200, seed: int = 11) -> DataFrame:
-    """Life tables of ``replicates`` Poisson-bootstrap resamples, stratum
-    columns ``by`` plus ``replicate``.  Each replicate keeps the tenures
-    that received weight, plus a tenure-0 anchor."""
-    by = list(by)
-    cells = eligible.groupBy(*by, F.col("tenure").cast("int").alias("tenure"), "stopped").agg(
+def tenure_cells(eligible: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``n`` subscriptions per stratum, tenure and stopped flag."""
+    return eligible.groupBy(*by, F.col("tenure").cast("int").alias("tenure"), "stopped").agg(
         F.count(F.lit(1)).alias("n")
     )
+
+
+def bootstrap_life_tables(cells: DataFrame, by: Sequence[str], replicates: int = 200, seed: int = 11) -> DataFrame:
+    """Life tables of ``replicates`` Poisson-bootstrap resamples of
+    :func:`tenure_cells`, stratum columns ``by`` plus ``replicate``.  Each
+    replicate keeps the tenures that received weight, plus a tenure-0 anchor."""
+    by = list(by)
     expanded = cells.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates)))))
     # A uniform number per cell and replicate from a seeded hash, so draws do
     # not depend on partitioning or task order.
@@ -127,8 +131,7 @@ def bootstrap_life_tables(eligible: DataFrame, by: Sequence[str], replicates: in
 
 
 def bootstrap_intervals(
-    eligible: DataFrame,
-    point: DataFrame,
+    cells: DataFrame,
     by: Sequence[str] = ("market",),
     days: Sequence[int] = (90, 365, 730),
     replicates: int = 200,
@@ -136,8 +139,8 @@ def bootstrap_intervals(
     seed: int = 11,
 ) -> DataFrame:
     """Percentile bootstrap intervals for survival at ``days`` and for the
-    median tenure, per stratum, beside the point estimates of ``point`` (the
-    life table of ``eligible`` per ``by``).
+    median tenure, per stratum, beside the point estimates, all from
+    :func:`tenure_cells`.  These are read several times: store them first.
 
     Columns: by, measure, estimate, lower, upper, replicates.
     """
@@ -153,7 +156,11 @@ def bootstrap_intervals(
         return stats.selectExpr(*keys, f"stack({len(names)}, {pairs}) AS (measure, value)")
 
     tail = (1.0 - level) / 2.0
-    resampled = measures(bootstrap_life_tables(eligible, by, replicates, seed), [*by, "replicate"])
+    counts = cells.groupBy(*by, "tenure").agg(
+        F.sum("n").alias("n_subs"), F.sum(F.when(F.col("stopped"), F.col("n")).otherwise(0)).alias("n_stopped")
+    )
+    point = life_table_from_counts(with_anchor_rows(counts, by), by)
+    resampled = measures(bootstrap_life_tables(cells, by, replicates, seed), [*by, "replicate"])
     bounds = resampled.groupBy(*by, "measure").agg(
         F.percentile(F.col("value"), [tail, 1.0 - tail]).alias("_b"),
         F.count("value").alias("replicates"),

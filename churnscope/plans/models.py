@@ -44,9 +44,8 @@ def bootstrap_survival_interval(
 ) -> DataFrame:
     """Per market: survival at ``days`` and median tenure, each with a
     percentile bootstrap interval at ``level``."""
-    rows = eligible(spark, data_dir)
-    point = life_table(rows, ["market"])
-    return rs.bootstrap_intervals(rows, point, ["market"], days, replicates, level, seed)
+    cells = stored_copy(rs.tenure_cells(eligible(spark, data_dir), ["market"]), "bootstrap")
+    return rs.bootstrap_intervals(cells, ["market"], days, replicates, level, seed)
 
 
 def churn_risk_model(spark: SparkSession, data_dir: str, horizon: int = 365) -> DataFrame:

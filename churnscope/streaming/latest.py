@@ -1,44 +1,35 @@
-"""Latest row per subscription as a stream of signed changes.
+"""The latest row of every subscription, kept in buckets, and its changes.
 
-State per subscription is the handful of derived fields the streaming
-results need, keyed by ``customer_id`` and partitioned across the state store
-like any shuffle, so it grows with the number of subscriptions, never with
-one group.
+A batch is reduced to one row per subscription and joined with the stored rows
+of the buckets it touches.  Stored rows carry what they replaced in the batch
+that wrote them, so signed changes are read off them and the join runs once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from churnscope.functions.codes import clean_code, is_stopped
-from churnscope.operators.state import MIN_START
-
-# The state function runs in Python workers; ship it by value so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from churnscope.operators.state import MIN_START, current_state
 
 EPOCH = dt.date(1970, 1, 1)
 
-#: Fields kept per subscription, in state order.
-STATE_SCHEMA = (
+_KEPT = (
     "order_us LONG, eligible BOOLEAN, tenure INT, stopped BOOLEAN, stop_day INT, "
     "stop_type STRING, market STRING, channel STRING, monthly_fee DOUBLE"
 )
-CHANGE_SCHEMA = "customer_id LONG, sign INT, " + STATE_SCHEMA
-_FIELDS = [f.strip().split(" ")[0] for f in STATE_SCHEMA.split(",")]
+#: Fields kept per subscription.
+FIELDS = [field.split()[0] for field in _KEPT.split(", ")]
+LATEST_SCHEMA = f"customer_id LONG, {_KEPT}"
+#: As written by a batch, see :func:`upsert_latest`.
+CHANGED_SCHEMA = f"{LATEST_SCHEMA}, changed BOOLEAN, replaced STRUCT<{_KEPT}>"
 
 
 def prepared_rows(extract: DataFrame, min_start: dt.date = MIN_START) -> DataFrame:
-    """Derive the state fields from raw extract rows (cleaned codes,
+    """Derive the kept fields from raw extract rows (cleaned codes,
     eligibility and stop flag, dates as day numbers)."""
     stop = clean_code("stop_type")
     return extract.select(
@@ -57,44 +48,37 @@ def prepared_rows(extract: DataFrame, min_start: dt.date = MIN_START) -> DataFra
     )
 
 
-def _plain(value):
-    if value is None or value is pd.NA or value is pd.NaT:
-        return None
-    if isinstance(value, float) and value != value:
-        return None
-    return value.item() if hasattr(value, "item") else value
-
-
-def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # Keep only the newest row while reading the key's chunks, so a key with
-    # many rows in one batch needs memory for one chunk, not for all of them.
-    newest = None
-    for rows in batches:
-        if len(rows) == 0:
-            continue
-        at = int(rows["order_us"].to_numpy().argmax())
-        if newest is None or int(rows["order_us"].iat[at]) > newest[0]:
-            newest = tuple(_plain(rows[f].iat[at]) for f in _FIELDS)
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and newest[0] <= old[0]:
-        return
-    state.update(newest)
-    records = [newest] if old is None else [old, newest]
-    signs = [1] if old is None else [-1, 1]
-    columns = {"customer_id": [key[0]] * len(records), "sign": signs}
-    for i, f in enumerate(_FIELDS):
-        columns[f] = [r[i] for r in records]
-    yield pd.DataFrame(columns)
-
-
-def latest_changes(prepared: DataFrame) -> DataFrame:
-    """Signed changes of each subscription's latest row (see module doc).
-
-    A row older than or as old as the stored one changes nothing, so
-    repeated and late-arriving superseded rows are ignored.
+def bucket_of(n_buckets: int) -> Column:
+    """The bucket that a subscription's latest row is stored in."""
+    return F.pmod(F.xxhash64("customer_id"), F.lit(int(n_buckets))).cast("int")
+
+
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """One prepared row per subscription, the one extracted last."""
+    return current_state(rows, order="order_us")
+
+
+def upsert_latest(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """The latest rows after a batch.  ``changed`` marks those that the batch
+    brought, and ``replaced`` holds the row before, null for a new subscription.
+
+    A row older than or as old as the stored one changes nothing, so repeated
+    and late-arriving superseded rows are ignored.
     """
-    return prepared.groupBy("customer_id").applyInPandasWithState(
-        _track_latest, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    both = newest.select("customer_id", F.struct(*FIELDS).alias("new")).join(
+        stored.select("customer_id", F.struct(*FIELDS).alias("old")), "customer_id", "full"
+    )
+    newer = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new.order_us") > F.col("old.order_us")))
+    return (
+        both.withColumn("changed", newer)
+        .withColumn("latest", F.when(F.col("changed"), F.col("new")).otherwise(F.col("old")))
+        .select("customer_id", "latest.*", "changed", F.when(F.col("changed"), F.col("old")).alias("replaced"))
     )
+
+
+def signed_changes(latest: DataFrame) -> DataFrame:
+    """Each changed row with ``sign`` 1 and the row it replaced with -1."""
+    added = F.struct(F.lit(1).alias("sign"), *FIELDS)
+    removed = F.struct(F.lit(-1).alias("sign"), *[F.col(f"replaced.{f}").alias(f) for f in FIELDS])
+    both = F.when(F.col("replaced").isNull(), F.array(added)).otherwise(F.array(added, removed))
+    return latest.filter("changed").select("customer_id", F.inline(both))

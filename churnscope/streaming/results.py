@@ -1,12 +1,12 @@
 """Streaming results kept current by folding signed changes into aggregates.
 
-Each micro-batch's changes are aggregated (a few rows per key) and added to
-the previous batch's aggregate; the sum and the published result derived
-from it are written to a new folder and recorded under the batch id in a
-small log.  A batch replayed after a restart (the state store rolls back to
-the same batch) starts again from the previous batch's recorded sums, so
-every row is counted exactly once, and no folder is ever overwritten.  Money is summed as a
-decimal so that a retraction cancels its insertion exactly.
+Each micro-batch updates the latest row of the subscriptions it holds and adds
+the changes, aggregated to a few rows per key, to the previous batch's sums.
+Latest rows, sums and the published result go to a new folder, recorded in a
+log entry of the batch that names all current folders.  A batch replayed after
+a restart starts again from the previous batch's entry, so every row is counted
+exactly once, and no folder is ever overwritten.  Money is summed as a decimal
+so that a retraction cancels its insertion exactly.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import os
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +24,25 @@ from churnscope.plans.curves import LIFE_TABLE_SQL
 from churnscope.plans.inputs import CURRENT_CTE
 from churnscope.session import new_work_dir
 from churnscope.sources import SUBSCRIPTION_SCHEMA
-from churnscope.streaming.latest import EPOCH, latest_changes, prepared_rows
+from churnscope.streaming.latest import (
+    CHANGED_SCHEMA,
+    EPOCH,
+    LATEST_SCHEMA,
+    bucket_of,
+    newest_rows,
+    prepared_rows,
+    signed_changes,
+    upsert_latest,
+)
 
 MONEY = "decimal(20,4)"
 
+#: Parts that the latest rows are stored in.  A batch rewrites the parts it
+#: touches; raise it for streams over many subscriptions with small batches.
+BUCKETS = 16
+
+LOG_SCHEMA = "batch LONG, path STRING, buckets ARRAY<STRING>"
+
 
 class SignedAggregate:
     """A keyed sum table updated from signed changes, one version per batch."""
@@ -45,40 +61,48 @@ class SignedAggregate:
         self.publish = publish
         self.rows = rows
 
-    def _log(self, spark: SparkSession) -> list:
-        log_dir = os.path.join(self.root, "_log")
+    def _log(self, batch: int | str) -> str:
+        return os.path.join(self.root, "_log", f"{batch:08d}" if isinstance(batch, int) else batch)
+
+    def _upsert(self, rows: DataFrame, buckets: list[str | None], folder: str) -> list[str | None]:
+        """Writes the touched buckets anew and returns where each one lies."""
+        spark = rows.sparkSession
+        newest = newest_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return spark.read.schema("batch LONG, path STRING").json(log_dir).collect()
-        except Exception as err:  # no batch has been recorded yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-
-    def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
+            touched = [r[0] for r in newest.select(bucket_of(len(buckets))).distinct().collect()]
+            paths = [buckets[k] for k in touched if buckets[k]]
+            reader = spark.read.schema(LATEST_SCHEMA)
+            stored = reader.parquet(*paths) if paths else spark.createDataFrame([], LATEST_SCHEMA)
+            latest = upsert_latest(stored, newest).withColumn("bucket", bucket_of(len(buckets)))
+            latest.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+        finally:
+            newest.unpersist()
+        return [os.path.join(folder, f"bucket={k}") if k in touched else path for k, path in enumerate(buckets)]
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        earlier = spark.read.schema(LOG_SCHEMA).json(self._log(batch_id - 1)).first() if batch_id else None
+        folder = os.path.join(self.root, "batches", f"{batch_id:08d}-{uuid.uuid4().hex[:8]}")
+        latest = os.path.join(folder, "latest")
+        buckets = self._upsert(rows, earlier["buckets"] if earlier else [None] * BUCKETS, latest)
+        changes = signed_changes(spark.read.schema(CHANGED_SCHEMA).parquet(latest))
         selected = changes if self.rows is None else changes.filter(self.rows)
         delta = selected.groupBy(*self.keys).agg(*[expr.alias(name) for name, expr in self.measures.items()])
-        earlier = [r for r in self._log(spark) if r["batch"] < batch_id]
         if earlier:
-            newest = max(earlier, key=lambda r: r["batch"])
-            previous = spark.read.parquet(os.path.join(newest["path"], "sums"))
+            previous = spark.read.parquet(os.path.join(earlier["path"], "sums"))
             delta = previous.unionByName(delta).groupBy(*self.keys).agg(
                 *[F.sum(name).alias(name) for name in self.measures]
             )
         nonzero = " OR ".join(f"{name} <> 0" for name in self.measures)
-        folder = os.path.join(self.root, "batches", f"{batch_id:08d}-{uuid.uuid4().hex[:8]}")
-        delta.filter(nonzero).write.mode("errorifexists").parquet(os.path.join(folder, "sums"))
+        delta.filter(nonzero).coalesce(1).write.mode("errorifexists").parquet(os.path.join(folder, "sums"))
         stored = spark.read.parquet(os.path.join(folder, "sums"))
         self.publish(stored).write.mode("errorifexists").parquet(os.path.join(folder, "published"))
-        entry = spark.createDataFrame([(batch_id, folder)], "batch LONG, path STRING")
-        entry.coalesce(1).write.mode("append").json(os.path.join(self.root, "_log"))
+        entry = spark.createDataFrame([(batch_id, folder, buckets)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(self._log(batch_id))
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The most recently published result."""
-        log = self._log(spark)
-        if not log:
-            raise RuntimeError(f"nothing has been published under {self.root}")
-        newest = max(log, key=lambda r: r["batch"])
+        newest = spark.read.schema(LOG_SCHEMA).json(self._log("*")).orderBy(F.desc("batch")).first()
         return spark.read.parquet(os.path.join(newest["path"], "published"))
 
 
@@ -100,10 +124,9 @@ def run(
     # brackets, a pattern matches one name, be it a file or a folder.
     name = source.rstrip("/")
     pattern = source if any(ch in source for ch in "*?[") else f"{name[:-1]}[{name[-1]}]"
-    changes = latest_changes(prepared_rows(reader.parquet(pattern)))
     writer = (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(aggregate)
+        prepared_rows(reader.parquet(pattern))
+        .writeStream.foreachBatch(aggregate)
         .option("checkpointLocation", os.path.join(aggregate.root, "_checkpoint"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer

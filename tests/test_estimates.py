@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import approx, models, resampling
 from churnscope.operators.lifetable import life_table
+from churnscope.operators.measures import survival_at_days
 from churnscope.plans import models as model_plans
 from churnscope.plans.curves import life_table as life_table_plan
 from churnscope.plans.inputs import current, eligible
@@ -64,10 +65,14 @@ def test_sample_keeps_whole_subscriptions(spark, data_dir):
 
 def test_bootstrap_intervals_cover_estimates_and_repeat(spark, data_dir):
     rows = eligible(spark, data_dir)
-    point = life_table(rows, ["market"])
-    a = resampling.bootstrap_intervals(rows, point, ["market"], (90, 365), replicates=60).toPandas()
-    b = resampling.bootstrap_intervals(rows, point, ["market"], (90, 365), replicates=60).toPandas()
+    cells = resampling.tenure_cells(rows, ["market"])
+    a = resampling.bootstrap_intervals(cells, ["market"], (90, 365), replicates=60).toPandas()
+    b = resampling.bootstrap_intervals(cells, ["market"], (90, 365), replicates=60).toPandas()
     assert_same_rows(a, b)
+    point = survival_at_days(life_table(rows, ["market"]), ["market"], [90, 365]).toPandas()
+    estimates = a[a["measure"] != "median_tenure"][["market", "measure", "estimate"]]
+    point["day"] = "survival_" + point["day"].astype(str)
+    assert_same_rows(estimates, point.set_axis(estimates.columns, axis=1))
     survival = a[a["measure"].str.startswith("survival")]
     assert (survival["lower"] <= survival["estimate"] + 1e-12).all()
     assert (survival["estimate"] <= survival["upper"] + 1e-12).all()

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from churnscope.plans.curves import life_table
+from churnscope.streaming.latest import FIELDS, LATEST_SCHEMA, newest_rows, signed_changes, upsert_latest
 from churnscope.streaming.results import (
     active_base_aggregate,
     daily_stops_aggregate,
@@ -86,3 +87,18 @@ def test_sibling_folders_are_not_read(spark, tmp_path, parts):
     alone = str(tmp_path / "alone")
     run(spark, str(parts[0]), life_table_aggregate(alone))
     assert_same_rows(life_table_aggregate(root).latest(spark).toPandas(), life_table_aggregate(alone).latest(spark).toPandas())
+
+
+def test_changes_retract_the_row_they_replace(spark):
+    def rows(*ids_and_times):
+        return spark.createDataFrame([(i, at, True, at, False, None, None, "NORTH", None, None) for i, at in ids_and_times], LATEST_SCHEMA)
+
+    # 1 is corrected, 2 receives an older row, 3 the same row again, 4 none; 5 is new and arrives twice.
+    stored = rows((1, 10), (2, 10), (3, 10), (4, 10))
+    latest = upsert_latest(stored, newest_rows(rows((1, 20), (2, 5), (3, 10), (5, 7), (5, 6), (5, 7))))
+    assert {(r.customer_id, r.order_us, r.changed) for r in latest.collect()} == {
+        (1, 20, True), (2, 10, False), (3, 10, False), (4, 10, False), (5, 7, True)
+    }
+    changes = signed_changes(latest)
+    assert changes.columns == ["customer_id", "sign", *FIELDS]
+    assert sorted((r.customer_id, r.sign, r.tenure) for r in changes.collect()) == [(1, -1, 10), (1, 1, 20), (5, 1, 7)]
