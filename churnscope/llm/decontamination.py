@@ -52,21 +52,25 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     document, from 0, where the item would begin).  An alignment counts with
     :data:`MIN_MATCHES` equal words, or three quarters of an item with fewer
     than 16.  Items shorter than a mask are never reported; null texts share
-    nothing; repeated rows give one pair.  Columns besides ``doc_id``,
-    ``item_id`` and ``text`` are ignored.
+    nothing; repeated rows give one pair; rows without ``doc_id`` are left out.
+    Columns besides ``doc_id``, ``item_id`` and ``text`` are ignored.
     """
     items = benchmark.select("item_id", tokens(F.col("text")).alias("item")).where(F.size("item") > 0)
     n_tokens = items.agg(F.sum(F.size("item"))).first()[0] or 0
-    sized = F.broadcast if n_tokens <= BROADCAST_TOKENS else lambda df: df
     exploded = lambda df, words, *keep: df.select(*keep, F.posexplode(_seeds(F.col(words))).alias("mask", "hashes")).select(*keep, F.posexplode("hashes").alias("at", "seed"))
     seeds = exploded(items, "item", "item_id").select("seed", "item_id", F.col("at").alias("item_at")).distinct()
-    texts = docs.select("doc_id", tokens(F.col("text")).alias("words"))
-    hits = exploded(texts, "words", "doc_id", "words").join(sized(seeds), "seed").join(sized(items), "item_id")
-    shift = F.col("at") - F.col("item_at")
+    texts = docs.where("doc_id is not null").select("doc_id", tokens(F.col("text")).alias("words"))
+    start = (F.col("at") - F.col("item_at")).alias("start")
+    if n_tokens <= BROADCAST_TOKENS:
+        seen = exploded(texts, "words", "doc_id", "words").join(F.broadcast(seeds), "seed")
+        hits = seen.select("doc_id", "item_id", start, "words").join(F.broadcast(items), "item_id")
+    else:
+        # Only seeds are shuffled; texts are then joined to the places hit.
+        seen = exploded(texts, "words", "doc_id").join(seeds, "seed")
+        hits = seen.select("doc_id", "item_id", start).distinct().join(items, "item_id").join(texts, "doc_id")
     equal = F.size(F.filter(F.transform("item", lambda w, k: w == F.get(F.col("words"), k + F.col("start"))), lambda same: same))
     found = (
-        hits.select("doc_id", "item_id", shift.alias("start"), "words", "item")
-        .select("doc_id", "item_id", "start", F.size("item").alias("n_item"), equal.alias("n_matches"))
+        hits.select("doc_id", "item_id", "start", F.size("item").alias("n_item"), equal.alias("n_matches"))
         .where(F.col("n_matches") >= F.least(F.lit(MIN_MATCHES), F.ceil(F.col("n_item") * 0.75)))
     )
     best = F.max_by(F.struct("n_matches", "n_item", "start"), F.struct("n_matches", -F.col("start")))
