@@ -71,8 +71,13 @@ def test_literal_stop_test(current):
     assert (h.n_at_risk, h.n_stops) == (8, 2) and close(h.hazard, Q(1, 4))
 
 
-def test_forecast_report_runs(spark, test_data_dir):
-    import os
-
-    report = literal_revenue_forecasts(spark, os.path.join(test_data_dir, "sf0.001")).toPandas()
-    assert len(report) > 0 and report[["market", "channel"]].drop_duplicates().shape[0] == len(report)
+def test_forecast_report(spark, tmp_path):
+    extract(spark).write.parquet(str(tmp_path / "subscriptions.parquet"))
+    report = {r.market: tuple(r)[2:] for r in literal_revenue_forecasts(spark, str(tmp_path)).collect()}
+    single = lambda x: pytest.approx(x, rel=1e-6)
+    # New start, base in total, per start and per active, cohort by starters and by actives.
+    assert report == {
+        "NORTH": (6, 3, single(500 / 3), single(203.75), single(203.75 / 6), single(203.75 / 3), single(43.75), single(43.75)),
+        "SOUTH": (3, 0, single(275), single(0), single(0), None, None, None),
+        "EAST": (1, 1, None, None, None, None, None, None),
+    }
