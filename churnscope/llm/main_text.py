@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ SAMPLE_PAGES = 5
 #: Most hosts with template texts whose templates are broadcast; more are joined by a shuffle.
 BROADCAST_HOSTS = 100_000
 
+#: Levels of the element trees; what is nested deeper is aligned as if it stood on the last one.
+DEPTH = 100
+
 #: Elements that start and end a block of text; all others are inline.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -53,14 +58,14 @@ class Block(NamedTuple):
     or inside an article."""
 
     text: str
-    path: str
+    path: tuple[str, ...]
     furniture: bool
     article: bool
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The blocks of a page in order, blank ones left out."""
-    open_, parts, last = [("", "", False, False)], [], 0
+    open_, names_open, parts, last = [("", (), False, False)], Counter(), [], 0
 
     def block() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -78,55 +83,62 @@ def blocks(page: str) -> Iterator[Block]:
             continue
         yield from block()
         if tag[2]:
-            depth = next((k for k in reversed(range(1, len(open_))) if open_[k][0] == name), None)
-            if depth:
-                del open_[depth:]
+            closed = names_open[name] > 0
+            while closed:
+                ended = open_.pop()[0]
+                names_open[ended] -= 1
+                closed = ended != name
         elif name not in VOID:
             if open_[-1][0] in CLOSES.get(name, ()):
-                open_.pop()
+                names_open[open_.pop()[0]] -= 1
             _, path, furniture, article = open_[-1]
             names = " ".join(filter(None, (part for found in NAMES.findall(tag[4]) for part in found))) if tag[4] else ""
             article = article or name in ("article", "main")
             furniture = furniture or name in FURNITURE or name == "header" and not article
             furniture = furniture or bool(names and name not in ("body", "html", "article", "main") and FURNITURE_NAMES.search(names))
-            open_.append((name, f"{path}/{name}.{names}" if names else f"{path}/{name}", furniture, article))
+            names_open[name] += 1
+            open_.append((name, (*path, f"{name}.{names}") if len(path) < DEPTH else path, furniture, article))
     parts.append(page[last:])
     yield from block()
 
 
 class Node(NamedTuple):
-    label: str
-    texts: list[str]
-    children: list
+    texts: set[str]
+    children: dict[str, "Node"]
 
 
 def tree(page: str) -> Node:
-    """The element tree over a page's blocks; neighbours with the same label
-    are one node, so that lists of any length align."""
-    root = Node("", [], [])
+    """The element tree over a page's blocks; siblings with the same label are
+    one node, so that lists of any length align."""
+    root = Node(set(), {})
     for block in blocks(page):
         node = root
-        for label in block.path.split("/")[1:]:
-            if not node.children or node.children[-1].label != label:
-                node.children.append(Node(label, [], []))
-            node = node.children[-1]
-        node.texts.append(block.text)
+        for label in block.path:
+            node = node.children.setdefault(label, Node(set(), {}))
+        node.texts.add(block.text)
     return root
 
 
 def align(left: Node, right: Node) -> tuple[int, list[tuple[Node, Node]]]:
     """Simple tree matching: the most nodes that can be paired in order, with
-    equal labels and paired parents, and those pairs."""
-    if left.label != right.label:
-        return 0, []
-    best = [[(0, [])] * (len(right.children) + 1) for _ in range(len(left.children) + 1)]
-    for i, a in enumerate(left.children):
-        for j, b in enumerate(right.children):
-            size, pairs = align(a, b)
-            both = (best[i][j][0] + size, best[i][j][1] + pairs) if size else (0, [])
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], both, key=lambda x: x[0])
-    size, pairs = best[-1][-1]
-    return size + 1, [(left, right), *pairs]
+    equal labels and paired parents, and those pairs.
+
+    A node has one possible partner among the siblings opposite, so the best
+    pairing is the heaviest chain of partners in rising order.
+    """
+    place = {label: k for k, label in enumerate(right.children, 1)}
+    heaviest, ends = np.zeros(len(place) + 1, dtype=np.int64), {}
+    for label, node in left.children.items():
+        if k := place.get(label):
+            size, pairs = align(node, right.children[label])
+            before = int(heaviest[:k].argmax())
+            heaviest[k], ends[k] = heaviest[before] + size, (before, pairs)
+    k, found = int(heaviest.argmax()), [(left, right)]
+    size = int(heaviest[k]) + 1
+    while k:
+        k, pairs = ends[k]
+        found += pairs
+    return size, found
 
 
 def template_texts(pages: list[str]) -> list[str]:
@@ -139,7 +151,7 @@ def template_texts(pages: list[str]) -> list[str]:
     if not rest:
         return []
     pairs = [align(first, other)[1] for other in rest]
-    same = [{(id(a), text) for a, b in found for text in set(a.texts) & set(b.texts)} for found in pairs]
+    same = [{(id(a), text) for a, b in found for text in a.texts & b.texts} for found in pairs]
     constant = {text for _, text in set.intersection(*same)}
     texts = [block.text for block in blocks(pages[0])]
     return sorted(constant) if 2 * sum(len(t) for t in texts if t in constant) < sum(map(len, texts)) else []

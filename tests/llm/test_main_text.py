@@ -1,4 +1,4 @@
-from churnscope.llm.main_text import extract_main_text
+from churnscope.llm.main_text import Node, align, extract_main_text, main_text, template_texts
 
 # Made-up pages.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var a="</p><p>no</p>";</script></head><body>
@@ -23,3 +23,20 @@ def test_pages_of_one_host(spark):
     assert (texts[22], texts[23], texts[24]) == ("plain < text", "", "")
     assert texts[25] == "\n".join("a" * 20000)
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_deep_and_long_pages():
+    deep = ["<div>" * 20000 + "<p>same<p>" + f"own text {n}" + "</p></section>" * 20000 for n in range(2)]
+    assert template_texts(deep) == ["same"]
+    assert main_text(deep[0], {"same"}) == "own text 0"
+    long = ["<p>shared</p>" + "".join(f"<h2 id=s{i}>head {i} {n}</h2><p>line {i} {n}</p>" for i in range(3000)) for n in range(2)]
+    assert template_texts(long) == ["shared"]
+
+
+def test_alignment_keeps_order():
+    node = lambda **children: Node(set(), children)
+    left = node(a=node(), b=node(x=node(), y=node()), c=node(), d=node())
+    right = node(c=node(), a=node(), b=node(y=node(), z=node()), e=node(), d=node())
+    size, pairs = align(left, right)
+    assert size == len(pairs) == 5
+    assert all(any(a is n for n in (left, left.children["a"], left.children["b"], left.children["b"].children["y"], left.children["d"])) for a, _ in pairs)
