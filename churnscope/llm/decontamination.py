@@ -4,7 +4,7 @@ A seed mask fixes some token positions of a short window and ignores the
 others, so a passage with replaced words still shares seeds with the benchmark
 item it was copied from.  Every seed of the training texts is looked up among
 the seeds of the benchmark; around each hit the two texts are laid side by side
-and their equal words counted.
+and the equal words of their best common stretch counted.
 """
 
 from __future__ import annotations
@@ -44,11 +44,35 @@ def _seeds(words: Column) -> Column:
     return F.array(*[under(number, mask) for number, mask in enumerate(MASKS)])
 
 
+def _stretch(same: Column) -> Column:
+    """Equal words in the best stretch of an alignment, given which words are
+    equal.
+
+    Equal words add one to a stretch's score and others take one off; a stretch
+    ends where its score falls to zero.  So up to half of a passage's words may
+    be replaced, but words that two long texts happen to share at scattered
+    places don't add up.
+    """
+    zero = [F.lit(0).alias(name) for name in ("score", "equal", "peak", "best")]
+
+    def step(acc: Column, equal: Column) -> Column:
+        score = F.greatest(acc["score"] + F.when(equal, 1).otherwise(-1), F.lit(0))
+        run = F.when(score > 0, acc["equal"] + F.when(equal, 1).otherwise(0)).otherwise(0)
+        return F.struct(
+            score.alias("score"),
+            run.alias("equal"),
+            F.greatest(acc["peak"], score).alias("peak"),
+            F.when(score > acc["peak"], run).otherwise(acc["best"]).alias("best"),
+        )
+
+    return F.aggregate(same, F.struct(*zero), step, lambda acc: acc["best"])
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that share a passage.
 
     Returns ``doc_id``, ``item_id``, ``n_matches`` (equal words of the best
-    alignment), ``n_item`` (words of the item) and ``start`` (the word of the
+    stretch), ``n_item`` (words of the item) and ``start`` (the word of the
     document, from 0, where the item would begin).  An alignment counts with
     :data:`MIN_MATCHES` equal words, or three quarters of an item with fewer
     than 16.  Items shorter than a mask are never reported; null texts share
@@ -68,9 +92,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         # Only seeds are shuffled; texts are then joined to the places hit.
         seen = exploded(texts, "words", "doc_id").join(seeds, "seed")
         hits = seen.select("doc_id", "item_id", start).distinct().join(items, "item_id").join(texts, "doc_id")
-    equal = F.size(F.filter(F.transform("item", lambda w, k: w == F.get(F.col("words"), k + F.col("start"))), lambda same: same))
+    same = F.transform("item", lambda w, k: F.coalesce(w == F.get(F.col("words"), k + F.col("start")), F.lit(False)))
     found = (
-        hits.select("doc_id", "item_id", "start", F.size("item").alias("n_item"), equal.alias("n_matches"))
+        hits.select("doc_id", "item_id", "start", F.size("item").alias("n_item"), same.alias("same"))
+        .where(F.size(F.filter("same", lambda equal: equal)) >= F.least(F.lit(MIN_MATCHES), F.ceil(F.col("n_item") * 0.75)))
+        .select("doc_id", "item_id", "start", "n_item", _stretch(F.col("same")).alias("n_matches"))
         .where(F.col("n_matches") >= F.least(F.lit(MIN_MATCHES), F.ceil(F.col("n_item") * 0.75)))
     )
     best = F.max_by(F.struct("n_matches", "n_item", "start"), F.struct("n_matches", -F.col("start")))

@@ -33,3 +33,14 @@ def test_copies_with_replaced_words_are_found(spark):
 def test_large_benchmarks_join_by_shuffle(spark, monkeypatch):
     monkeypatch.setattr("churnscope.llm.decontamination.BROADCAST_TOKENS", 0)
     test_copies_with_replaced_words_are_found(spark)
+
+
+def test_scattered_words_of_long_items_are_no_overlap(spark):
+    """A long item and a long text share one phrase, and every twentieth word
+    beyond it."""
+    item = [f"i{k}" for k in range(2000)]
+    text = [w if k % 20 == 0 or 1000 <= k < 1009 else f"t{k}" for k, w in enumerate(item)]
+    copied = text[:505] + item[505:535] + text[535:]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = find_overlaps(documents(spark, [" ".join(text), " ".join(copied)]), bench).collect()
+    assert [(r.doc_id, r.n_matches, r.start) for r in found] == [(1, 30, 0)]
