@@ -2,7 +2,7 @@
 
 Pages of one host are cut from the same template.  The element trees of a few
 pages per host are aligned by simple tree matching: nodes that read the same on
-all of them are template, nodes that vary are content slots.  Every page then
+several of them are template, nodes that vary are content slots.  Every page then
 gives its blocks of text in order, without the host's template texts and
 without elements whose name or class says that they are page furniture.
 """
@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,11 @@ from pyspark.sql import functions as F
 from churnscope.llm.texts import read_texts
 
 #: Pages per host that its template is learned from.
-SAMPLE_PAGES = 5
+SAMPLE_PAGES = 8
+
+#: Pages that must agree on a template text, or all where there are fewer.  A host
+#: may mix several templates, so not every page of the sample has each text.
+AGREEING_PAGES = 3
 
 #: Most hosts with template texts whose templates are broadcast; more are joined by a shuffle.
 BROADCAST_HOSTS = 100_000
@@ -142,19 +147,24 @@ def align(left: Node, right: Node) -> tuple[int, list[tuple[Node, Node]]]:
 
 
 def template_texts(pages: list[str]) -> list[str]:
-    """Texts that read the same at the same place on all pages.
+    """Texts that read the same at the same place on several pages.
 
-    None if there are fewer than two pages, or if most text is the same, as
-    then the pages are copies rather than cut from one template.
+    None if there are fewer than two pages.  Two pages with most of their text
+    in common are copies rather than cut from one template, so they tell
+    nothing about it.
     """
-    first, *rest = map(tree, pages)
-    if not rest:
-        return []
-    pairs = [align(first, other)[1] for other in rest]
-    same = [{(id(a), text) for a, b in found for text in a.texts & b.texts} for found in pairs]
-    constant = {text for _, text in set.intersection(*same)}
-    texts = [block.text for block in blocks(pages[0])]
-    return sorted(constant) if 2 * sum(len(t) for t in texts if t in constant) < sum(map(len, texts)) else []
+    trees = [tree(page) for page in pages]
+    lengths = [Counter() for _ in pages]
+    for length, page in zip(lengths, pages):
+        for block in blocks(page):
+            length[block.text] += len(block.text)
+    agreeing = defaultdict(set)
+    for i, j in combinations(range(len(pages)), 2):
+        same = {text for a, b in align(trees[i], trees[j])[1] for text in a.texts & b.texts}
+        if all(2 * sum(lengths[k][text] for text in same) < lengths[k].total() for k in (i, j)):
+            for text in same:
+                agreeing[text] |= {i, j}
+    return sorted(text for text, where in agreeing.items() if len(where) >= min(AGREEING_PAGES, len(pages)))
 
 
 def main_text(page: str | None, template: set[str]) -> str:

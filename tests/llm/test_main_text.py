@@ -40,3 +40,11 @@ def test_alignment_keeps_order():
     size, pairs = align(left, right)
     assert size == len(pairs) == 5
     assert all(any(a is n for n in (left, left.children["a"], left.children["b"], left.children["b"].children["y"], left.children["d"])) for a, _ in pairs)
+
+
+def test_hosts_with_several_templates():
+    page = lambda menu, n: f"<div><p>{menu}</p></div><section><h1>News {n}</h1><p>What happened on day {n}</p></section>"
+    mixed = [page(menu, n) for n, menu in enumerate(["Home Blog", "Shop Cart"] * 3 + ["Rare"])]
+    assert template_texts(mixed) == ["Home Blog", "Shop Cart"]
+    assert template_texts([mixed[0]] * 3) == template_texts(mixed[:1]) == []
+    assert main_text(mixed[0], {"Home Blog"}) == "News 0\nWhat happened on day 0"
