@@ -32,13 +32,21 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.codes import is_stopped
 from churnscope.operators.lifetable import LIFE_TABLE_COLUMNS, hazard_curve, tenure_counts
+from churnscope.operators.state import MIN_START
+from churnscope.operators.value import DAYS_PER_MONTH, RECENT_START
 
 
 def literal_stratified_life_table(
     eligible: DataFrame, by: Sequence[str] = ("market", "channel"), single_precision: bool = True
 ) -> DataFrame:
+    return literal_table_from_counts(tenure_counts(eligible, by), by, single_precision)
+
+
+def literal_table_from_counts(
+    counts: DataFrame, by: Sequence[str] = ("market", "channel"), single_precision: bool = True
+) -> DataFrame:
+    """:func:`literal_stratified_life_table` from counts per stratum and tenure."""
     by = list(by)
-    counts = tenure_counts(eligible, by)
     # Intervals pooled over all strata: the next larger tenure of the whole
     # table.  At most one row per stratum and tenure, so one ordered partition.
     larger = Window.orderBy(F.col("tenure").desc()).rangeBetween(Window.unboundedPreceding, -1)
@@ -88,15 +96,56 @@ def literal_cohort_revenue(
     """One day's start cohort valued as the legacy SQL report did it: only rows with
     tenure from ``given`` to ``given + horizon`` count, clipped at the far end
     only, each scaled by ``S(given)``."""
+    cells = forecast_cells(current, start, by, given)
+    return literal_cohort_value(cells, table, rates, by, given, horizon)
+
+
+def forecast_cells(
+    current: DataFrame, start, by: Sequence[str] = ("market", "channel"), given: int = 365
+) -> DataFrame:
+    """All that the forecasts need of the current state, counted in one pass:
+    one row per stratum and stored tenure.
+
+    ``n_subs`` and ``n_stopped`` count eligible subscriptions; ``n_recent``,
+    ``n_fees`` and ``fees`` the recent starts, those with a fee and their fees;
+    ``n_starters`` and ``n_active`` the subscriptions started on ``start``, all
+    and those active at tenure ``given``, eligible or not.
+    """
+    eligible = (F.col("start_date") >= F.lit(MIN_START)) & (F.col("tenure") >= 0)
+    recent = (F.col("start_date") >= F.lit(RECENT_START)) & (F.col("tenure") >= 0)
+    cohort = F.col("start_date") == F.lit(start)
+    return current.groupBy(*by, F.col("tenure").cast("int").alias("tenure")).agg(
+        F.count_if(eligible).alias("n_subs"),
+        F.count_if(eligible & is_stopped("stop_type")).alias("n_stopped"),
+        F.count_if(recent).alias("n_recent"),
+        F.count_if(recent & F.col("monthly_fee").isNotNull()).alias("n_fees"),
+        F.sum(F.when(recent, F.col("monthly_fee"))).alias("fees"),
+        F.count_if(cohort).alias("n_starters"),
+        F.count_if(cohort & ~is_stopped("stop_type") & (F.col("tenure") == given)).alias("n_active"),
+    )
+
+
+def rates_from_cells(cells: DataFrame, by: Sequence[str] = ("market", "channel")) -> DataFrame:
+    """``daily_revenue`` per stratum with a recent start, from :func:`forecast_cells`."""
+    mean_fee = F.try_divide(F.sum("fees"), F.sum("n_fees"))
+    return cells.filter(F.col("n_recent") > 0).groupBy(*by).agg((mean_fee / F.lit(DAYS_PER_MONTH)).alias("daily_revenue"))
+
+
+def literal_cohort_value(
+    cells: DataFrame,
+    table: DataFrame,
+    rates: DataFrame,
+    by: Sequence[str] = ("market", "channel"),
+    given: int = 365,
+    horizon: int = 365,
+) -> DataFrame:
+    """:func:`literal_cohort_revenue` from :func:`forecast_cells`."""
     by = list(by)
     stop = given + horizon
     cohort = (
-        current.filter(F.col("start_date") == F.lit(start))
+        cells.filter(F.col("n_starters") > 0)
         .groupBy(*by)
-        .agg(
-            F.count(F.lit(1)).alias("n_starters"),
-            F.count_if(~is_stopped("stop_type") & (F.col("tenure") == given)).alias("n_active"),
-        )
+        .agg(F.sum("n_starters").alias("n_starters"), F.sum("n_active").alias("n_active"))
     )
     whole = Window.partitionBy(*by)
     s_given = F.max(F.when(F.lit(int(given)).between(F.col("tenure"), F.col("end_tenure")), F.col("survival"))).over(whole)

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.codes import is_stopped
 from churnscope.operators import lifetable as lt
+from churnscope.operators import literal as lit
 from churnscope.operators.compare import curves_as_of as _curves_as_of
-from churnscope.operators.literal import literal_stratified_life_table as _literal
 from churnscope.operators.measures import survival_on_day
 from churnscope.operators import state
+from churnscope.operators.strata import join_strata
 from churnscope.plans.inputs import CURRENT_CTE, ELIGIBLE_CTE, eligible, life_table_ctes
 from churnscope.session import stored_copy
 from churnscope.sources import read_channels, read_subscriptions
@@ -215,7 +216,7 @@ def literal_stratified_life_table(spark: SparkSession, data_dir: str) -> DataFra
     """The stratified life table computed the way the legacy SQL report did
     it, for reconciling with its figures (see
     :mod:`churnscope.operators.literal`)."""
-    return _literal(eligible(spark, data_dir), list(STRATA))
+    return lit.literal_stratified_life_table(eligible(spark, data_dir), STRATA)
 
 
 def literal_revenue_forecasts(
@@ -227,23 +228,16 @@ def literal_revenue_forecasts(
     next-year revenue of the active base (total, per start, per active) and
     of the cohort that started on ``cohort_start`` (null where the stratum
     has no such starts)."""
-    from churnscope.operators import literal as lit
-    from churnscope.operators.strata import join_strata
-    from churnscope.operators.value import revenue_rates
-
-    # Every branch reads the current state; storing its needed columns once
-    # replaces one shuffle of the raw extract per branch by a single one.
-    cur = stored_copy(
-        state.with_clean_codes(state.current_state(read_subscriptions(spark, data_dir))).select(
-            "customer_id", "start_date", "stop_date", "stop_type", "market", "channel", "monthly_fee", "tenure"
-        ),
-        "legacy-forecast-state",
+    # One pass counts all that the forecasts need; every branch reads these few rows.
+    cells = stored_copy(
+        lit.forecast_cells(state.with_clean_codes(state.current_state(read_subscriptions(spark, data_dir))), cohort_start, STRATA),
+        "legacy-forecast-cells",
     )
-    table = _literal(state.eligible_subscriptions(cur), list(STRATA))
-    rates = revenue_rates(cur, STRATA)
+    table = lit.literal_table_from_counts(cells.filter(F.col("n_subs") > 0).select(*STRATA, "tenure", "n_subs", "n_stopped"), STRATA)
+    rates = lit.rates_from_cells(cells, STRATA)
     base = lit.literal_base_revenue(table, rates, STRATA)
     first = lit.literal_first_year_revenue(table, rates, STRATA).withColumnRenamed("revenue", "first_year_revenue")
-    cohort = lit.literal_cohort_revenue(cur, table, rates, cohort_start, STRATA).select(
+    cohort = lit.literal_cohort_value(cells, table, rates, STRATA).select(
         *STRATA, F.col("revenue_starters").alias("cohort_revenue_starters"), F.col("revenue_active").alias("cohort_revenue_active")
     )
     # A cohort's stratum may have no eligible subscription, hence no base row.
