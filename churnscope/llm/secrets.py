@@ -1,7 +1,7 @@
 """Secret scanning: credential patterns plus high-entropy strings.
 
 Named patterns find assignments (``token = "..."``), cloud access keys and
-long hex strings.  A sliding-window entropy scan over the remaining long
+long hex strings.  A sliding-window entropy scan over what these leave of long
 strings finds secrets that follow no known format; an allow-list suppresses
 strings that are long and mixed but public, such as digests under a checksum
 name or sequences.
@@ -102,6 +102,34 @@ def is_random(value: Column) -> Column:
     return ~allowed & (peak_entropy(value) >= bound)
 
 
+def _pieces(candidate: Column, named: Column) -> Column:
+    """What ``named`` spans leave of a candidate, where it is still long enough
+    and has a digit and a letter.
+
+    One separator next to a named span belongs to neither side.  The n-th end
+    and the next start, each in order, enclose a gap or nothing, also where
+    named spans overlap.
+    """
+    inside = F.filter(named, lambda b: (b["start"] < candidate["end"]) & (candidate["start"] < b["end"]))
+    edges = lambda side: F.array_sort(F.transform(inside, lambda b: b[side]))
+    char = lambda at: F.substring(candidate["value"], at - candidate["start"] + 1, F.lit(1))
+    joins = lambda at: char(at).isin(*"/_=-").cast("int")
+    starts = F.concat(F.array(candidate["start"]), F.transform(edges("end"), lambda at: at + joins(at)))
+    ends = F.concat(F.transform(edges("start"), lambda at: F.when(at > candidate["start"], at - joins(at - 1)).otherwise(at)), F.array(candidate["end"]))
+    gaps = F.filter(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda g: g["end"] - g["start"] >= WINDOW)
+    spans = F.transform(
+        gaps,
+        lambda g: F.struct(
+            g["start"].alias("start"),
+            g["end"].alias("end"),
+            candidate["kind"].alias("kind"),
+            F.substring(candidate["value"], g["start"] - candidate["start"] + 1, g["end"] - g["start"]).alias("value"),
+        ),
+    )
+    left = F.filter(spans, lambda s: s["value"].rlike(CANDIDATE))
+    return F.when(F.size(inside) > 0, left).otherwise(F.array(candidate))
+
+
 def _scan(rows: DataFrame) -> DataFrame:
     """Adds ``secrets`` to rows of (``row``, ``text``)."""
     text = F.col("text")
@@ -115,10 +143,7 @@ def _scan(rows: DataFrame) -> DataFrame:
         F.when(text.rlike(HEX), find_spans(text, HEX, "hex")).otherwise(none).alias("hex"),
         F.when(text.rlike(CANDIDATE), find_spans(text, CANDIDATE, "entropy")).otherwise(none).alias("candidates"),
     ).withColumn("named", F.concat("assign", "access", "hex"))
-    random = F.filter(
-        "candidates",
-        lambda c: ~F.exists("named", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])) & is_random(c["value"]),
-    )
+    random = F.filter(F.flatten(F.transform("candidates", lambda c: _pieces(c, F.col("named")))), lambda c: is_random(c["value"]))
     rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
     keyed = F.transform(F.concat("named", random), lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s.alias("span")))
     return named.select("row", "text", F.transform(F.array_sort(keyed), lambda k: k["span"]).alias("secrets"))
@@ -128,8 +153,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``secrets``, an array of ``struct(start, end, kind,
     value)`` ordered by start, then by :data:`KINDS`.
 
-    Null and blank texts have an empty array.  Entropy spans that overlap a
-    named pattern are left out; named ones always stay.  Repeated rows are
+    Null and blank texts have an empty array.  Named patterns always
+    stay; the entropy scan reads what they leave of a string.  Repeated rows are
     scanned each.
     """
     rows = docs.select(F.struct("doc_id").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
