@@ -25,9 +25,12 @@ from churnscope.llm.texts import read_texts
 #: the driver, 8 + 4 per language in the model); rarer ones back off to bigrams.
 MAX_GRAMS = 1_000_000
 
-#: Texts that calibrate the scores; they are not counted.
+#: Texts that calibrate the scores, dealt evenly over the languages; they are not counted.
 CALIBRATION_TEXTS = 5_000
 
+#: Calibration texts that give a language its own bound.
+OWN_BOUND_TEXTS = 20
+
 #: Characters handled at once.
 BLOCK = 1 << 21
 
@@ -222,7 +225,9 @@ def _calibrate(model: LanguageModel, texts: list[str], langs: list[str]) -> Lang
 
     A bound lies half-way between a language's usual cross-entropy and that of
     its texts with their letters shuffled, and never below what one text in a
-    thousand has."""
+    thousand has.  That thousandth is taken over all languages for those with
+    fewer than :data:`OWN_BOUND_TEXTS` texts, and so is the whole bound for
+    those without any."""
     known = {lang: k for k, lang in enumerate(model.languages)}
     rows = [(t, known[lang]) for t, lang in zip(texts, langs) if lang in known and any(map(str.isalpha, t))]
     if not rows:
@@ -233,12 +238,11 @@ def _calibrate(model: LanguageModel, texts: list[str], langs: list[str]) -> Lang
     noise = list(measure(["".join(shuffle.sample(t, len(t))) for t, _ in rows]))[0].min(axis=1)
     truth = np.array([k for _, k in rows])
     own = nats[np.arange(len(rows)), truth]
-    usual, slack = np.zeros(len(known)), np.full(len(known), np.inf)
-    for k in range(len(known)):
-        if (mine := truth == k).sum() >= 20:
-            usual[k] = np.median(own[mine])
-            excess = np.quantile((own[mine] - usual[k]) / _spread(length[mine]), 0.999)
-            slack[k] = max(excess, (np.median(noise[mine]) - usual[k]) / 2)
+    texts_of = [mine if (mine := truth == k).any() else np.full(len(rows), True) for k in range(len(known))]
+    usual = np.array([np.median(own[mine]) for mine in texts_of])
+    excess = (own - usual[truth]) / _spread(length)
+    rare = [np.quantile(excess[mine] if (truth == k).sum() >= OWN_BOUND_TEXTS else excess, 0.999) for k, mine in enumerate(texts_of)]
+    slack = np.maximum(rare, [(np.median(noise[mine]) - usual[k]) / 2 for k, mine in enumerate(texts_of)])
     tried = [0.03, 0.1, 0.3, 1.0]
     loss = [-np.log(np.maximum(_shares(nats, length, s)[np.arange(len(rows)), truth], 1e-9)).mean() for s in tried]
     return model._replace(usual=usual, slack=slack, sharpness=tried[int(np.argmin(loss))])
@@ -250,6 +254,21 @@ def _shares(nats: np.ndarray, length: np.ndarray, sharpness: float) -> np.ndarra
     return np.exp(logs) / np.exp(logs).sum(axis=1, keepdims=True)
 
 
+def _draw(rows: DataFrame, calibration_texts: int) -> DataFrame:
+    """Adds ``drawn``: whether a text calibrates.
+
+    Each language gives a tenth of its texts, but no more than its even part of
+    ``calibration_texts``, and at least one text if it has two different ones."""
+    mark = F.xxhash64("text")
+    lettered = F.when(F.col("text").rlike(r"\p{L}"), mark)
+    sizes = rows.groupBy("lang").agg(F.count("*"), F.min(lettered), F.max(lettered)).collect()
+    even = max(calibration_texts // max(len(sizes), 1), OWN_BOUND_TEXTS)
+    shares = [(lang, int(min(0.1, even / n) * 1_000_000), first if first != last else None) for lang, n, first, last in sizes]
+    shares = rows.sparkSession.createDataFrame(shares, "lang string, share int, first long")
+    drawn = (F.pmod(mark, F.lit(1_000_000)) < F.col("share")) & F.col("first").isNotNull() | F.coalesce(mark == F.col("first"), F.lit(False))
+    return rows.join(F.broadcast(shares), "lang").select("text", "lang", drawn.alias("drawn"))
+
+
 def fit(labelled: DataFrame, max_grams: int = MAX_GRAMS, calibration_texts: int = CALIBRATION_TEXTS) -> LanguageModel | None:
     """Counts and calibrates the models from ``text`` and ``lang``.
 
@@ -257,12 +276,11 @@ def fit(labelled: DataFrame, max_grams: int = MAX_GRAMS, calibration_texts: int
     few, chosen by a hash of the text, that calibrate.  None without any text.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    share = min(0.1, calibration_texts / max(labelled.count(), 1))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    counted = rows.where(~drawn).mapInPandas(_count_batches, "lang string, gram long, n long")
+    rows = _draw(rows, calibration_texts)
+    counted = rows.where("not drawn").select("text", "lang").mapInPandas(_count_batches, "lang string, gram long, n long")
     grams = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     model = _build(grams.orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas())
-    held = rows.where(drawn).toPandas()
+    held = rows.where("drawn").toPandas()
     return model and _calibrate(model, held["text"].tolist(), held["lang"].tolist())
 
 

@@ -29,3 +29,12 @@ def test_tables_without_labels(spark):
     docs = documents(spark, ["some text", None], lang=[None, "en"])
     assert fit(docs) is None and keep_identified(docs).count() == 0
     assert keep_identified(docs.limit(0)).columns == docs.columns
+
+
+def test_small_tables_reject_too(spark):
+    langs = ["aa"] * 40 + ["bb"] * 12 + ["cc"] * 4
+    model = fit(documents(spark, [text(lang, i) for i, lang in enumerate(langs)], lang=langs))
+    noise = ["".join(random.Random(i).choices(letters, k=400)) for i, letters in enumerate(["qxzjvwpfy ", "öüäßqxyvw ", "щэюфцчъыз "])]
+    texts = noise + [text(lang, i) for lang in SYLLABLES for i in range(900, 920)]
+    found = documents(spark, texts).select("doc_id", identify(spark, model, F.col("text")).alias("f")).orderBy("doc_id").collect()
+    assert [r.f.accepted for r in found] == [False] * 3 + [True] * 60
