@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from churnscope.llm.texts import read_texts
 
-#: Most trigrams kept over all languages, most frequent first (24 bytes each on
-#: the driver, 8 + 4 per language in the model); rarer ones back off to bigrams.
+#: Most trigrams kept over all languages (24 bytes each on the driver, 8 + 4 per
+#: language in the model), those with the largest share of their language first,
+#: so that none is crowded out; the others back off to bigrams, which are all kept.
 MAX_GRAMS = 1_000_000
 
 #: Texts that calibrate the scores, dealt evenly over the languages; they are not counted.
@@ -146,58 +147,81 @@ class LanguageModel(NamedTuple):
         return -np.add.reduceat(logs, starts, axis=0) / length[:, None], length
 
 
-def _interpolated(keys: np.ndarray, counts: np.ndarray, lower) -> tuple[dict, dict]:
+class _Table(NamedTuple):
+    """Values by sorted key."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), default)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.values[at], default)
+
+
+def _discount(once: int, twice: int) -> float:
+    return min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
+
+
+def _interpolated(keys: np.ndarray, counts: np.ndarray, discount: float, lower, totals: _Table | None = None) -> tuple[_Table, _Table]:
     """One Kneser-Ney order: probabilities by key and back-off weights by
-    context, for discounted ``counts`` on top of ``lower(keys)``."""
-    once, twice = (counts == 1).sum(), (counts == 2).sum()
-    discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
+    context, for discounted ``counts`` on top of ``lower(keys)``.
+
+    ``totals`` has the full count of each context where ``keys`` are only a part;
+    the rest of a context's count goes to its back-off weight."""
     contexts, where = np.unique(keys >> BITS, return_inverse=True)
-    total = np.bincount(where, counts)
-    weight = discount * np.bincount(where) / total
-    chance = np.maximum(counts - discount, 0) / total[where] + weight[where] * lower(keys)
-    return dict(zip(keys.tolist(), chance)), dict(zip(contexts.tolist(), weight))
+    kept = np.bincount(where, counts, len(contexts))
+    total = totals.get(contexts, 1) if totals else kept
+    weight = (total - kept + discount * np.bincount(where, minlength=len(contexts))) / total
+    return _Table(keys, (counts - discount) / total[where] + weight[where] * lower(keys)), _Table(contexts, weight)
 
 
-def _level(tables: list[dict], missing) -> _Level:
+def _level(tables: list[_Table], missing) -> _Level:
     """Joins the languages' tables into one sorted array; ``missing(k, keys)``
     fills in what language ``k`` lacks."""
-    keys = np.array(sorted(set().union(*tables)), dtype=np.int64)
-    columns = []
+    keys = np.unique(np.concatenate([table.keys for table in tables]))
+    logs = np.empty((len(keys), len(tables)), dtype=np.float32)
     for k, table in enumerate(tables):
-        column = np.array([table.get(key, np.nan) for key in keys.tolist()])
+        column = table.get(keys, np.nan)
         absent = np.isnan(column)
         column[absent] = missing(k, keys[absent])
-        columns.append(np.log(column))
-    return _Level(keys, np.stack(columns, axis=1).astype(np.float32))
+        logs[:, k] = np.log(column)
+    return _Level(keys, logs)
 
 
-def _build(grams: pd.DataFrame) -> LanguageModel | None:
-    """Kneser-Ney models from trigram counts of each language.
+def _build(grams: pd.DataFrame, pairs: pd.DataFrame, rare: dict[str, tuple[int, int]]) -> LanguageModel | None:
+    """Kneser-Ney models from each language's most frequent trigrams, all its
+    pairs of letters, and how many of all its trigrams occur once and twice.
 
     Lower orders count the distinct contexts a letter or pair follows, as the
-    method asks, so trigram counts are all that is gathered.
+    method asks: ``before`` has them for a pair, and ``after`` has how many
+    trigrams, with repeats, start with it.
     """
-    if grams.empty:
+    if pairs.empty:
         return None
-    languages = sorted(grams["lang"].unique())
+    languages = sorted(rare)
     unseen = 1e-4
     tri, bi, uni, two, one = [], [], [], [], []
-    look = lambda table, keys, default: np.array([table.get(k, default) for k in keys.tolist()])
+    grams_of, pairs_of = dict(list(grams.groupby("lang"))), dict(list(pairs.groupby("lang")))
     for lang in languages:
-        own = grams[grams["lang"] == lang].sort_values("gram")
-        keys, counts = own["gram"].to_numpy(), own["n"].to_numpy()
-        pairs, n_before = np.unique(keys & TWO, return_counts=True)
-        letters, n_pairs = np.unique(pairs & ONE, return_counts=True)
-        flat, _ = _interpolated(letters, n_pairs, lambda k: np.full(len(k), unseen))
-        second, after_one = _interpolated(pairs, n_before, lambda k: look(flat, k & ONE, unseen))
-        third, after_two = _interpolated(keys, counts, lambda k: look(second, k & TWO, unseen))
+        own = pairs_of[lang].sort_values("pair")
+        totals = _Table(own["pair"].to_numpy(), own["after"].to_numpy())
+        own = own[own["before"] > 0]
+        keys, n_before = own["pair"].to_numpy(), own["before"].to_numpy()
+        letters, n_pairs = np.unique(keys & ONE, return_counts=True)
+        discount = lambda counts: _discount((counts == 1).sum(), (counts == 2).sum())
+        flat, _ = _interpolated(letters, n_pairs, discount(n_pairs), lambda k: np.full(len(k), unseen))
+        second, after_one = _interpolated(keys, n_before, discount(n_before), lambda k: flat.get(k & ONE, unseen))
+        own = grams_of.get(lang, grams[:0]).sort_values("gram")
+        third, after_two = _interpolated(own["gram"].to_numpy(), own["n"].to_numpy(), _discount(*rare[lang]), lambda k: second.get(k & TWO, unseen), totals)
         for tables, table in ((tri, third), (bi, second), (uni, flat), (two, after_two), (one, after_one)):
             tables.append(table)
-    letter = lambda k, keys: look(uni[k], keys & ONE, unseen)
+    letter = lambda k, keys: uni[k].get(keys & ONE, unseen)
     pair = lambda k, keys: np.where(
-        np.isnan(known := look(bi[k], keys & TWO, np.nan)), look(one[k], keys >> BITS & ONE, 1.0) * letter(k, keys), known
+        np.isnan(known := bi[k].get(keys & TWO, np.nan)), one[k].get(keys >> BITS & ONE, 1.0) * letter(k, keys), known
     )
-    triple = lambda k, keys: look(two[k], keys >> BITS, 1.0) * pair(k, keys)
+    triple = lambda k, keys: two[k].get(keys >> BITS, 1.0) * pair(k, keys)
     full = lambda k, keys: np.ones(len(keys))
     zeros = np.zeros(len(languages))
     return LanguageModel(
@@ -278,8 +302,19 @@ def fit(labelled: DataFrame, max_grams: int = MAX_GRAMS, calibration_texts: int
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     rows = _draw(rows, calibration_texts)
     counted = rows.where("not drawn").select("text", "lang").mapInPandas(_count_batches, "lang string, gram long, n long")
-    grams = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    model = _build(grams.orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas())
+    grams = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist()
+    try:
+        sizes = grams.groupBy("lang").agg(F.sum("n").alias("total"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+        ends = F.array(
+            F.struct(F.col("gram").bitwiseAND(TWO).alias("pair"), F.lit(1).alias("before"), F.lit(0).cast("long").alias("after")),
+            F.struct(F.shiftright("gram", BITS).alias("pair"), F.lit(0).alias("before"), F.col("n").alias("after")),
+        )
+        pairs = grams.select("lang", F.inline(ends)).groupBy("lang", "pair").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        often = grams.join(F.broadcast(sizes), "lang").orderBy(F.desc(F.col("n") / F.col("total")), "lang", "gram").limit(max_grams)
+        rare = {row["lang"]: (row["once"], row["twice"]) for row in sizes.collect()}
+        model = _build(often.select("lang", "gram", "n").toPandas(), pairs.toPandas(), rare)
+    finally:
+        grams.unpersist()
     held = rows.where("drawn").toPandas()
     return model and _calibrate(model, held["text"].tolist(), held["lang"].tolist())
 

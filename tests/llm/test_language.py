@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from churnscope.llm.language import UNKNOWN, fit, identify, keep_identified
@@ -38,3 +39,15 @@ def test_small_tables_reject_too(spark):
     texts = noise + [text(lang, i) for lang in SYLLABLES for i in range(900, 920)]
     found = documents(spark, texts).select("doc_id", identify(spark, model, F.col("text")).alias("f")).orderBy("doc_id").collect()
     assert [r.f.accepted for r in found] == [False] * 3 + [True] * 60
+
+
+def test_small_languages_survive_the_trigram_bound(spark):
+    langs = ["aa"] * 300 + ["bb"] * 6 + ["cc"] * 6
+    docs = documents(spark, [text(lang, i) for i, lang in enumerate(langs)], lang=langs)
+    texts = [text(lang, i) for lang in SYLLABLES for i in range(900, 910)]
+    for bound in (3, 60):
+        model = fit(docs, max_grams=bound)
+        found = documents(spark, texts).select("doc_id", identify(spark, model, F.col("text")).alias("f")).orderBy("doc_id").collect()
+        assert [r.f.lang for r in found] == [lang for lang in SYLLABLES for _ in range(10)]
+    chances = np.exp(model.nats(["ba ko"])[0] * -6)
+    assert ((0 < chances) & (chances < 1)).all()
