@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 
 from churnscope.llm.texts import read_texts, split_words
 
-#: Seed masks: 1 compares the token at that offset, 0 ignores it.
-MASKS = ("11011011", "110010101011")
+#: Seed masks: 1 compares the token at that offset, 0 ignores it.  With words
+#: replaced at random, nearly every copy that still counts as an overlap keeps a seed
+#: of one of them.
+MASKS = ("1111", "11011", "101011", "1100101")
 
 #: Equal words that make an overlap, or three quarters of a shorter item.
+#: Characters of scripts without spaces count half.
 MIN_MATCHES = 12
 
+#: Items with fewer tokens must stand in a text unchanged.
+VERBATIM_BELOW = 8
+
 #: Most benchmark tokens whose seeds are broadcast (some 100 MB); larger
 #: benchmarks are joined by a shuffle of the seeds.
 BROADCAST_TOKENS = 1_000_000
@@ -27,21 +33,39 @@ BROADCAST_TOKENS = 1_000_000
 #: Between tokens: anything but letters, digits and combining marks.
 BREAKS = r"[^\p{L}\p{N}\p{M}]+"
 
+#: Letters of scripts that put no spaces between words, with their marks.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}&&\p{L}]\p{M}*"
+
 
 def tokens(text: Column) -> Column:
-    """Lower-case tokens without punctuation."""
-    return split_words(F.lower(text), BREAKS)
+    """Lower-case words without punctuation; single characters in scripts
+    without spaces."""
+    apart = F.when(F.octet_length(text) > F.char_length(text), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    return split_words(F.lower(apart), BREAKS)
+
+
+def _needed(item: Column) -> Column:
+    """Equal tokens that make an overlap with an item."""
+    size = F.size(item)
+    unspaced = F.size(F.filter(item, lambda w: w.rlike(UNSPACED)))
+    enough = F.when(unspaced * 2 > size, 2 * MIN_MATCHES).otherwise(MIN_MATCHES)
+    return F.when(size < VERBATIM_BELOW, size).otherwise(F.least(enough, F.ceil(size * 0.75)))
+
 
+def _seeds(words: Column, whole: list[int], only_whole: bool = False) -> Column:
+    """Hashes of every full window under each mask, one array per mask.
 
-def _seeds(words: Column) -> Column:
-    """Hashes of every full window under each mask, as ``struct(seed, at)``."""
+    Items shorter than every mask are hashed as a ``whole``: these are their
+    lengths, and texts have a hash of every window of such a length."""
+    masks = [*MASKS, *("1" * length for length in whole)]
 
     def under(number: int, mask: str) -> Column:
         offsets = [k for k, fixed in enumerate(mask) if fixed == "1"]
         windows = F.slice(words, 1, F.greatest(F.size(words) - (len(mask) - 1), F.lit(0)))
-        return F.transform(windows, lambda w, i: F.xxhash64(F.lit(number), w, *[F.get(words, i + k) for k in offsets[1:]]))
+        seeds = F.transform(windows, lambda w, i: F.xxhash64(F.lit(number), w, *[F.get(words, i + k) for k in offsets[1:]]))
+        return F.when(F.size(words) == len(mask), seeds) if only_whole and number >= len(MASKS) else seeds
 
-    return F.array(*[under(number, mask) for number, mask in enumerate(MASKS)])
+    return F.array(*[under(number, mask) for number, mask in enumerate(masks)])
 
 
 def _stretch(same: Column) -> Column:
@@ -75,14 +99,19 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     stretch), ``n_item`` (words of the item) and ``start`` (the word of the
     document, from 0, where the item would begin).  An alignment counts with
     :data:`MIN_MATCHES` equal words, or three quarters of an item with fewer
-    than 16.  Items shorter than a mask are never reported; null texts share
-    nothing; repeated rows give one pair; rows without ``doc_id`` are left out.
+    than 16.  Items of fewer than :data:`VERBATIM_BELOW` words count where they
+    stand unchanged, so an item of one word is in every text that has the word.
+    In scripts without spaces each character is a word here, and twice as many
+    make an overlap.  Null texts share nothing; repeated rows give one pair; rows without ``doc_id`` are left out.
     Columns besides ``doc_id``, ``item_id`` and ``text`` are ignored.
     """
     items = benchmark.select("item_id", tokens(F.col("text")).alias("item")).where(F.size("item") > 0)
-    n_tokens = items.agg(F.sum(F.size("item"))).first()[0] or 0
-    exploded = lambda df, words, *keep: df.select(*keep, F.posexplode(_seeds(F.col(words))).alias("mask", "hashes")).select(*keep, F.posexplode("hashes").alias("at", "seed"))
-    seeds = exploded(items, "item", "item_id").select("seed", "item_id", F.col("at").alias("item_at")).distinct()
+    items = items.withColumn("needed", _needed(F.col("item")))
+    short = F.when(F.size("item") < min(map(len, MASKS)), F.size("item"))
+    n_tokens, whole = items.agg(F.sum(F.size("item")), F.sort_array(F.collect_set(short))).first()
+    n_tokens = n_tokens or 0
+    exploded = lambda df, words, *keep, **how: df.select(*keep, F.posexplode(_seeds(F.col(words), whole, **how)).alias("mask", "hashes")).select(*keep, F.posexplode("hashes").alias("at", "seed"))
+    seeds = exploded(items, "item", "item_id", only_whole=True).select("seed", "item_id", F.col("at").alias("item_at")).distinct()
     texts = docs.where("doc_id is not null").select("doc_id", tokens(F.col("text")).alias("words"))
     start = (F.col("at") - F.col("item_at")).alias("start")
     if n_tokens <= BROADCAST_TOKENS:
@@ -94,10 +123,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         hits = seen.select("doc_id", "item_id", start).distinct().join(items, "item_id").join(texts, "doc_id")
     same = F.transform("item", lambda w, k: F.coalesce(w == F.get(F.col("words"), k + F.col("start")), F.lit(False)))
     found = (
-        hits.select("doc_id", "item_id", "start", F.size("item").alias("n_item"), same.alias("same"))
-        .where(F.size(F.filter("same", lambda equal: equal)) >= F.least(F.lit(MIN_MATCHES), F.ceil(F.col("n_item") * 0.75)))
-        .select("doc_id", "item_id", "start", "n_item", _stretch(F.col("same")).alias("n_matches"))
-        .where(F.col("n_matches") >= F.least(F.lit(MIN_MATCHES), F.ceil(F.col("n_item") * 0.75)))
+        hits.select("doc_id", "item_id", "start", "needed", F.size("item").alias("n_item"), same.alias("same"))
+        .where(F.size(F.filter("same", lambda equal: equal)) >= F.col("needed"))
+        .select("doc_id", "item_id", "start", "needed", "n_item", _stretch(F.col("same")).alias("n_matches"))
+        .where(F.col("n_matches") >= F.col("needed"))
     )
     best = F.max_by(F.struct("n_matches", "n_item", "start"), F.struct("n_matches", -F.col("start")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")

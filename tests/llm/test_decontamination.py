@@ -44,3 +44,20 @@ def test_scattered_words_of_long_items_are_no_overlap(spark):
     bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     found = find_overlaps(documents(spark, [" ".join(text), " ".join(copied)]), bench).collect()
     assert [(r.doc_id, r.n_matches, r.start) for r in found] == [(1, 30, 0)]
+
+
+def test_short_and_unspaced_items(spark):
+    items = ["Who wrote Hamlet?", "What is the capital of Peru?", "Zugzwang", "水の沸点は何度ですか", "中国最长的河流是哪一条它流经多少个省份最后注入哪个海洋"]
+    texts = ["then who wrote hamlet, they asked", "what is the capital of Chile", "So what is the capital of Peru", "a zugzwang!", "問題:水の沸点は何度ですか。答え", "请问中国最长的河流是哪一条它流过多少个省份最后注入哪片海洋呢", "中国最长的桥在哪里", "who wrote it"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_overlaps(documents(spark, texts), bench).collect()}
+    assert found == {(0, 0), (2, 1), (3, 2), (4, 3), (5, 4)}
+
+
+def test_randomly_altered_copies_are_found(spark):
+    """Three of 12 words are replaced, and the best stretch has the other nine."""
+    item = [f"w{k}" for k in range(12)]
+    places = [(0, 4, 8), (2, 5, 8), (3, 6, 9), (3, 7, 11)]
+    texts = [" ".join("changed" if k in replaced else w for k, w in enumerate(item)) for replaced in places]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in find_overlaps(documents(spark, texts), bench).collect()} == set(range(len(places)))
