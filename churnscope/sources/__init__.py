@@ -3,6 +3,7 @@
 from churnscope.sources.extract import (
     CHANNELS_SCHEMA,
     CHARGES_SCHEMA,
+    FEE_CHANGES_SCHEMA,
     MARKETS_SCHEMA,
     STOP_CODES_SCHEMA,
     SUBSCRIPTION_COLUMNS,
@@ -10,6 +11,7 @@ from churnscope.sources.extract import (
     check_schema,
     read_channels,
     read_charges,
+    read_fee_changes,
     read_markets,
     read_stop_codes,
     read_subscriptions,
@@ -19,6 +21,7 @@ from churnscope.sources.extract import (
 __all__ = [
     "CHANNELS_SCHEMA",
     "CHARGES_SCHEMA",
+    "FEE_CHANGES_SCHEMA",
     "MARKETS_SCHEMA",
     "STOP_CODES_SCHEMA",
     "SUBSCRIPTION_COLUMNS",
@@ -26,6 +29,7 @@ __all__ = [
     "check_schema",
     "read_channels",
     "read_charges",
+    "read_fee_changes",
     "read_markets",
     "read_stop_codes",
     "read_subscriptions",

@@ -42,6 +42,14 @@ CHARGES_SCHEMA = T.StructType(
     ]
 )
 
+FEE_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("changed_on", T.DateType()),
+        T.StructField("monthly_fee", T.DoubleType()),
+    ]
+)
+
 MARKETS_SCHEMA = T.StructType(
     [
         T.StructField("market", T.StringType()),
@@ -113,6 +121,10 @@ def read_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_schema(read_table(spark, data_dir, "charges"), CHARGES_SCHEMA, "charges")
 
 
+def read_fee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_schema(read_table(spark, data_dir, "fee_changes"), FEE_CHANGES_SCHEMA, "fee_changes")
+
+
 def read_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_schema(read_table(spark, data_dir, "markets"), MARKETS_SCHEMA, "markets")
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from churnscope import streaming
-from churnscope.plans import calendar, curves, forecasts, hazards, jobs, measures, profiles, value
+from churnscope.plans import calendar, curves, exposure, forecasts, hazards, jobs, measures, profiles, value
 from tests.helpers import assert_same_rows, duckdb_over
 
 CASES = {
@@ -13,6 +13,10 @@ CASES = {
     "survival_by_rate_plan": (calendar.survival_by_rate_plan, calendar.SURVIVAL_BY_RATE_PLAN_SQL),
     "market_difference_test": (calendar.market_difference_test, calendar.MARKET_DIFFERENCE_TEST_SQL),
     "lost_and_replaced_stops": (calendar.lost_and_replaced_stops, calendar.LOST_AND_REPLACED_STOPS_SQL),
+    "delayed_entry_curves": (exposure.delayed_entry_curves, exposure.DELAYED_ENTRY_CURVES_SQL),
+    "adjusted_market_curves": (exposure.adjusted_market_curves, exposure.ADJUSTED_MARKET_CURVES_SQL),
+    "survival_bands": (exposure.survival_bands, exposure.SURVIVAL_BANDS_SQL),
+    "account_churn_order": (exposure.account_churn_order, exposure.ACCOUNT_CHURN_ORDER_SQL),
     "eligible_subscriptions": (curves.eligible_subscriptions, curves.ELIGIBLE_SUBSCRIPTIONS_SQL),
     "tenure_counts": (curves.tenure_counts, curves.TENURE_COUNTS_SQL),
     "tenure_intervals": (curves.tenure_intervals, curves.TENURE_INTERVALS_SQL),
