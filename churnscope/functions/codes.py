@@ -23,3 +23,8 @@ def is_stopped(stop_type: Column | str = "stop_type") -> Column:
 def is_active(stop_type: Column | str = "stop_type") -> Column:
     """The complement of :func:`is_stopped`."""
     return ~is_stopped(stop_type)
+
+
+def plan_family(rate_plan: Column | str = "rate_plan") -> Column:
+    """The first word of a plan's name, in upper case; null without letters."""
+    return F.upper(F.nullif(F.regexp_extract(rate_plan, "[A-Za-z]+", 0), F.lit("")))

@@ -87,19 +87,21 @@ def lost_and_replaced_stops(current: DataFrame, eligible: DataFrame, within: int
     ``within`` days, and lost if it isn't and the account has none active.
     Starts and stops are counted per account and day first, so an account with
     very many subscriptions has one row per day; a range window then sums the
-    starts that follow each stop.
+    starts that follow each stop.  A subscription without an account has one of
+    its own.
     """
+    account_of = ["account_id", F.when(F.col("account_id").isNull(), F.col("customer_id")).alias("alone")]
     day = lambda column: F.datediff(F.col(column), F.lit("1970-01-01").cast("date"))
     active = (~is_stopped("stop_type")).cast("int")
-    starts = current.groupBy("account_id", day("start_date").alias("day")).agg(F.count(F.lit(1)).alias("n_started"), F.max(active).alias("active"))
+    starts = current.groupBy(*account_of, day("start_date").alias("day")).agg(F.count(F.lit(1)).alias("n_started"), F.max(active).alias("active"))
     own = (day("start_date").between(day("stop_date"), day("stop_date") + within)).cast("int")
     stops = (
         eligible.where(F.col("stopped") & F.col("stop_date").isNotNull())
-        .groupBy("account_id", day("stop_date").alias("day"), "market", clean_code("stop_type").alias("stop_type"), own.alias("own"))
+        .groupBy(*account_of, day("stop_date").alias("day"), "market", clean_code("stop_type").alias("stop_type"), own.alias("own"))
         .agg(F.count(F.lit(1)).alias("n_stops"))
     )
     rows = starts.unionByName(stops, allowMissingColumns=True)
-    account = Window.partitionBy("account_id")
+    account = Window.partitionBy("account_id", "alone")
     started = F.sum("n_started").over(account.orderBy("day").rangeBetween(0, within))
     marked = rows.withColumns({"started": F.coalesce(started, F.lit(0)), "has_active": F.max("active").over(account)}).where("n_stops is not null")
     replaced = F.col("started") > F.col("own")

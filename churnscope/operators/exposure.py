@@ -15,16 +15,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.operators.strata import join_accounts
+
 #: Days since the last stop in the account, by first day of each band.
 SINCE_STOP = (0, 1, 31, 91)
 
 #: Subscriptions from which an account counts as large.
 LARGE_ACCOUNT = 10
 
-#: Accounts whose rows are joined where they are; no other account can hold more
-#: than a thousandth of them.
-LARGEST = 1000
-
 #: Days for which a changed fee counts as new.
 NEW_FEE_DAYS = 90
 
@@ -65,19 +63,6 @@ def tenure_events(rows: DataFrame, runs: Column, by: Sequence[str], given: dict[
     )
 
 
-def join_accounts(rows: DataFrame, accounts: DataFrame, size: str = "n_subs") -> DataFrame:
-    """Inner join on ``account_id`` in which no account makes a hot task.
-
-    The largest accounts, a bounded number, are broadcast; rows of the others are
-    shuffled by account.
-    """
-    known = accounts.where("account_id is not null")
-    largest = known.orderBy(F.desc(size), "account_id").limit(LARGEST)
-    there = rows.join(F.broadcast(largest), "account_id")
-    elsewhere = rows.join(F.broadcast(largest.select("account_id")), "account_id", "left_anti").join(known, "account_id")
-    return there.unionByName(elsewhere)
-
-
 def account_stop_runs(cells: DataFrame) -> DataFrame:
     """Per account with at least two subscriptions: ``n_subs`` and ``runs``, the
     calendar parted by the days since its last stop.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from churnscope.operators import lifetable as lt
 from churnscope.operators.measures import expected_remaining_days, with_remaining_days
 from churnscope.operators.state import as_of
-from churnscope.operators.strata import broadcast_if_small, join_strata
+from churnscope.operators.strata import broadcast_if_small, join_accounts, join_strata
 from churnscope.operators.value import DAYS_PER_MONTH, STRATA
 
 #: Fee that stands for an unknown price.
@@ -66,6 +66,7 @@ def active_subscription_value(
     accounts = valued.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("account_active"), F.sum("revenue").alias("account_revenue")
     )
-    return valued.join(accounts, "account_id").select(
+    alone = valued.where("account_id is null").withColumns({"account_active": F.lit(1).cast("long"), "account_revenue": F.col("revenue")})
+    return join_accounts(valued, accounts, "account_active").unionByName(alone).select(
         "customer_id", "account_id", *by, "tenure", "remaining_days", "revenue", "account_active", "account_revenue"
     )

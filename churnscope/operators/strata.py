@@ -1,4 +1,4 @@
-"""Joins on stratum keys where null is a stratum of its own."""
+"""Joins on stratum keys where null is a stratum of its own, and on accounts of any size."""
 
 from __future__ import annotations
 
@@ -35,3 +35,21 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     if lookup.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(lookup)
     return lookup
+
+
+#: Accounts whose rows are joined where they are; no other account can hold more
+#: than a thousandth of them.
+LARGEST = 1000
+
+
+def join_accounts(rows: DataFrame, accounts: DataFrame, size: str = "n_subs") -> DataFrame:
+    """Inner join on ``account_id`` in which no account makes a hot task.
+
+    The largest accounts, a bounded number, are broadcast; rows of the others are
+    shuffled by account.
+    """
+    known = accounts.where("account_id is not null")
+    largest = known.orderBy(F.desc(size), "account_id").limit(LARGEST)
+    there = rows.join(F.broadcast(largest), "account_id")
+    elsewhere = rows.join(F.broadcast(largest.select("account_id")), "account_id", "left_anti").join(known, "account_id")
+    return there.unionByName(elsewhere)

@@ -4,8 +4,8 @@ stops that were replaced by another line."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from churnscope.functions.codes import plan_family
 from churnscope.operators import calendar as cal
 from churnscope.operators import lifetable as lt
 from churnscope.operators.state import eligible_subscriptions
@@ -33,8 +33,7 @@ FROM days WHERE day <= DATE '2006-12-28' GROUP BY ALL"""
 def survival_by_rate_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival curves per rate plan family, the first word of the plan's
     name, to see which plans keep their customers."""
-    family = F.upper(F.nullif(F.regexp_extract("rate_plan", "[A-Za-z]+", 0), F.lit("")))
-    table = lt.life_table(eligible(spark, data_dir).withColumn("plan_family", family), ["plan_family"])
+    table = lt.life_table(eligible(spark, data_dir).withColumn("plan_family", plan_family()), ["plan_family"])
     return table.select("plan_family", "tenure", "n_at_risk", "hazard", "survival", "end_tenure")
 
 

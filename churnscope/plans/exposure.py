@@ -1,12 +1,13 @@
 """Late entry, customer mix, account ties and fee changes in the churn curves,
-and the periods in which churn was steady."""
+the periods in which churn was steady, and the segments that differ in it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators import curve_variants, exposure, phases
+from churnscope.functions.codes import plan_family
+from churnscope.operators import curve_variants, exposure, phases, segments
 from churnscope.operators import hazards as hz
 from churnscope.operators.lifetable import life_table_from_counts, tenure_counts
 from churnscope.plans.inputs import CURRENT_CTE, ELIGIBLE_CTE, current, eligible, life_table_ctes
@@ -134,3 +135,11 @@ def fee_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a raised or lowered monthly fee changes the churn hazard, in its
     first 90 days and later."""
     return exposure.fee_change_effects(eligible(spark, data_dir), read_fee_changes(spark, data_dir))
+
+
+def churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments by market, channel and plan family whose churn differs most,
+    without choosing them beforehand."""
+    attributes = ["market", "channel", "plan_family"]
+    counts = tenure_counts(eligible(spark, data_dir).withColumn("plan_family", plan_family()), attributes)
+    return segments.survival_segments(stored_copy(counts, "segment-cells"), attributes)

@@ -40,6 +40,13 @@ def test_lost_and_replaced(current):
     }
 
 
+def test_subscriptions_without_account_replace_nothing(spark):
+    rows = [(i, None, D(2005, 1, i), stop, kind, "HBR", "WEB", 30.0, 3, "Plan", RUN) for i, stop, kind in [(1, D(2005, 1, 4), "V"), (2, None, None)]]
+    table = spark.createDataFrame(rows, SUBSCRIPTION_SCHEMA)
+    (row,) = cal.lost_and_replaced_stops(table, eligible_subscriptions(table)).collect()
+    assert (row.n_stops, row.n_replaced, row.n_lost) == (1, 0, 1)
+
+
 def test_hazard_by_tenure_and_month(current):
     eligible = eligible_subscriptions(current)
     rows = {(r.band, r.month): (r.n_at_risk, r.risk_days, r.n_stops) for r in cal.hazard_by_tenure_and_month(eligible).collect()}

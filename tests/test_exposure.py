@@ -115,7 +115,7 @@ def test_account_order_matches_going_day_by_day(spark, monkeypatch):
     hazards = {d: 0.001 * (d % 7) for d in range(0, 250, 3)}
     table = spark.createDataFrame(list(hazards.items()), "tenure int, hazard double")
     expected = day_by_day(rows, hazards)
-    monkeypatch.setattr(exposure, "LARGEST", 5)
+    monkeypatch.setattr("churnscope.operators.strata.LARGEST", 5)
     found = {(r.account_size, r.since_stop): r for r in exposure.account_churn_order(cells, table).collect()}
     assert found.keys() == expected.keys()
     for key, (risk_days, n_stops, sum_of_hazards) in expected.items():

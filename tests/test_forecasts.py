@@ -91,7 +91,7 @@ def test_account_totals_ignore_unknown_fees(spark):
     start = D(2006, 1, 1)
     rows = [
         (cid, account, start, None, None, None, "WEB", fee, 361, None, _run(28))
-        for cid, account, fee in [(1, 7, 30.4), (2, 7, None), (3, 7, 9999.0), (4, 7, 0.0), (5, 8, None)]
+        for cid, account, fee in [(1, 7, 30.4), (2, 7, None), (3, 7, 9999.0), (4, 7, 0.0), (5, 8, None), (6, None, 30.4), (7, None, None)]
     ]
     eligible = eligible_subscriptions(spark.createDataFrame(rows, SUBSCRIPTION_SCHEMA))
     found = active_subscription_value(eligible).orderBy("customer_id").collect()
@@ -101,6 +101,9 @@ def test_account_totals_ignore_unknown_fees(spark):
         (365.0, None, 4, pytest.approx(365.0)),
         (365.0, 0.0, 4, pytest.approx(365.0)),
         (365.0, None, 1, None),
+        # Subscriptions without an account have totals of their own.
+        (365.0, pytest.approx(365.0), 1, pytest.approx(365.0)),
+        (365.0, None, 1, None),
     ]
 
 
