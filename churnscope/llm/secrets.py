@@ -19,8 +19,16 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 
-#: Candidates of the entropy scan: whole runs of key characters with a digit and a letter.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+#: Least characters of an assigned value.
+LEAST_VALUE = 6
+
+#: What looks like a word, a name in CamelCase or a number, between other characters.
+WORD = r"(?:[A-Z]{0,4}[a-z]{2,}+(?:[A-Z]{1,4}[a-z]{2,}+)*+[A-Z]*+[0-9]{0,4}|[A-Z]{2,}+[0-9]{0,4}|[0-9]++)(?![A-Za-z0-9])"
+
+#: Candidates of the entropy scan: parts that are no words, with what joins them.
+#: Words on either side of a separator belong to the path or slug around a key.
+PART = rf"(?!{WORD})[A-Za-z0-9]++"
+CANDIDATE = rf"(?<![A-Za-z0-9])(?=[A-Za-z0-9+/_=-]{{20}}){PART}(?:[+/_=-]++{PART})*+={{0,2}}+"
 
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -30,34 +38,68 @@ WINDOW = 20
 #: A window of 20 characters holds 4.32 bits at most.
 CLASS_BITS = {r"^[0-9a-fA-F]+$": 2.9, r"^[0-9A-Z]+$|^[0-9a-z]+$": 3.4, r"": 3.6}
 
-#: Long mixed strings that are public: paths and slugs of words, repeated rulers, identifiers in UUID form.
-ALLOWED = [r"^[A-Za-z]+([/_-][A-Za-z]+)*[/_-]?[0-9]{0,4}$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)abcdef|012345|example"]
+#: Long mixed strings that are public: identifiers in UUID form or cut from one, and rulers.
+ALLOWED = [r"^[0-9a-fA-F]{4,12}(-[0-9a-fA-F]{4,12})+$", r"(?i)abcdef|012345"]
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 
+#: Numbers summed in one go.  Appending copies an array, so sums run within
+#: blocks and over the blocks, which keeps very long lists fast.
+BLOCK = 512
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, also where lambdas read it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sum up to and including each element of an array."""
+    summed = lambda part: F.aggregate(part, F.array(F.lit(0)), lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n)))
+
+    def within_blocks(numbers: Column) -> Column:
+        starts = F.when(F.size(numbers) > 0, F.sequence(F.lit(1), F.size(numbers), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: summed(F.slice(numbers, i, BLOCK)))
+
+    def over_blocks(parts: Column) -> Column:
+        before = F.slice(summed(F.transform(parts, lambda p: F.element_at(p, -1))), 1, F.size(parts))
+        return F.flatten(F.zip_with(parts, before, lambda p, n: F.transform(F.slice(p, 2, BLOCK), lambda x: x + n)))
+
+    return _bound(_bound(numbers, within_blocks), over_blocks)
+
+
 def find_spans(text: Column, pattern: str, kind: str, stands=None) -> Column:
-    """Array of ``struct(start, end, kind, value)`` for each match.
+    """Array of ``struct(start, end, kind, value)`` for each match whose value
+    ``stands``.
 
-    The pieces between matches give the offsets: a match starts where all
-    earlier pieces and matches end.  Offsets count code points.
+    A match ends after all earlier matches and the pieces between them.  Offsets
+    count code points.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
-    spans = F.aggregate(
-        F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out")),
-        lambda acc, m: F.struct(
-            (acc["at"] + m["gap"] + F.char_length(m["value"])).alias("at"),
-            F.concat(
-                acc["out"],
-                F.array(F.struct((acc["at"] + m["gap"]).alias("start"), (acc["at"] + m["gap"] + F.char_length(m["value"])).alias("end"), m["value"].alias("value"))),
-            ).alias("out"),
-        ),
-        lambda acc: acc["out"],
+    steps = F.zip_with(found, F.slice(F.split(text, pattern, -1), 1, F.size(found)), lambda value, gap: F.char_length(gap) + F.char_length(value))
+    spans = F.zip_with(
+        found,
+        running_sums(steps),
+        lambda value, end: F.struct((end - F.char_length(value)).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value")),
     )
-    spans = F.filter(spans, stands) if stands else spans
-    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value")))
+    return F.filter(spans, lambda s: stands(s["value"])) if stands else spans
+
+
+def replace_matches(text: Column, pattern: str, new, stands=None) -> Column:
+    """The text with each match whose value ``stands`` replaced by ``new(value)``."""
+    changed = (lambda value: F.when(stands(value), new(value)).otherwise(value)) if stands else new
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), changed)
+    joined = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
+    return F.when(text.rlike(pattern), F.array_join(joined, "")).otherwise(text)
+
+
+def _has_value(assignment: Column) -> Column:
+    return F.length(F.regexp_extract(assignment, ASSIGN, 1)) >= LEAST_VALUE
+
+
+#: Kind, pattern and which matches stand.
+NAMED = (("assign", ASSIGN, _has_value), ("access", ACCESS, None), ("hex", HEX, None))
 
 
 def peak_entropy(value: Column) -> Column:
@@ -91,94 +133,50 @@ def peak_entropy(value: Column) -> Column:
 
 
 def is_random(value: Column) -> Column:
-    """Whether a candidate's peak entropy reaches the bound of its character
-    class and no allow-list pattern covers it."""
+    """Whether a candidate is long enough, its peak entropy reaches the bound of
+    its character class and no allow-list pattern covers it."""
     bound = F.lit(list(CLASS_BITS.values())[-1])
     for pattern, bits in reversed(list(CLASS_BITS.items())[:-1]):
         bound = F.when(value.rlike(pattern), F.lit(bits)).otherwise(bound)
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
-    return ~allowed & (peak_entropy(value) >= bound)
+    return F.when((F.char_length(value) >= WINDOW) & ~allowed, peak_entropy(value) >= bound).otherwise(False)
 
 
-def _pieces(candidate: Column, named: Column) -> Column:
-    """What ``named`` spans leave of a candidate, where it is still long enough
-    and has a digit and a letter.
-
-    One separator next to a named span belongs to neither side.  The n-th end
-    and the next start, each in order, enclose a gap or nothing, also where
-    named spans overlap.
-    """
-    inside = F.filter(named, lambda b: (b["start"] < candidate["end"]) & (candidate["start"] < b["end"]))
-    edges = lambda side: F.array_sort(F.transform(inside, lambda b: b[side]))
-    char = lambda at: F.substring(candidate["value"], at - candidate["start"] + 1, F.lit(1))
-    joins = lambda at: char(at).isin(*"/_=-").cast("int")
-    starts = F.concat(F.array(candidate["start"]), F.transform(edges("end"), lambda at: at + joins(at)))
-    ends = F.concat(F.transform(edges("start"), lambda at: F.when(at > candidate["start"], at - joins(at - 1)).otherwise(at)), F.array(candidate["end"]))
-    gaps = F.filter(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda g: g["end"] - g["start"] >= WINDOW)
-    spans = F.transform(
-        gaps,
-        lambda g: F.struct(
-            g["start"].alias("start"),
-            g["end"].alias("end"),
-            candidate["kind"].alias("kind"),
-            F.substring(candidate["value"], g["start"] - candidate["start"] + 1, g["end"] - g["start"]).alias("value"),
-        ),
-    )
-    left = F.filter(spans, lambda s: s["value"].rlike(CANDIDATE))
-    return F.when(F.size(inside) > 0, left).otherwise(F.array(candidate))
-
-
-def _scan(rows: DataFrame) -> DataFrame:
-    """Adds ``secrets`` to rows of (``row``, ``text``)."""
-    text = F.col("text")
-    none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
-    long_enough = lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 1)) >= 6
-    named = rows.select(
-        "row",
-        "text",
-        F.when(text.rlike(ASSIGN), find_spans(text, ASSIGN, "assign", long_enough)).otherwise(none).alias("assign"),
-        F.when(F.contains(text, F.lit("AKIA")), find_spans(text, ACCESS, "access")).otherwise(none).alias("access"),
-        F.when(text.rlike(HEX), find_spans(text, HEX, "hex")).otherwise(none).alias("hex"),
-        F.when(text.rlike(CANDIDATE), find_spans(text, CANDIDATE, "entropy")).otherwise(none).alias("candidates"),
-    ).withColumn("named", F.concat("assign", "access", "hex"))
-    random = F.filter(F.flatten(F.transform("candidates", lambda c: _pieces(c, F.col("named")))), lambda c: is_random(c["value"]))
-    rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
-    keyed = F.transform(F.concat("named", random), lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s.alias("span")))
-    return named.select("row", "text", F.transform(F.array_sort(keyed), lambda k: k["span"]).alias("secrets"))
+def _without_named(rows: DataFrame, new) -> DataFrame:
+    """Adds ``rest``, the text with ``new(value)`` for every named secret."""
+    rows = rows.withColumn("rest", F.col("text"))
+    for _, pattern, stands in NAMED:
+        rows = rows.withColumn("rest", replace_matches(F.col("rest"), pattern, new, stands))
+    return rows
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``secrets``, an array of ``struct(start, end, kind,
     value)`` ordered by start, then by :data:`KINDS`.
 
-    Null and blank texts have an empty array.  Named patterns always
-    stay; the entropy scan reads what they leave of a string.  Repeated rows are
-    scanned each.
+    Null and blank texts have an empty array.  Named patterns always stay; the
+    entropy scan reads the text with blanks in their place.  Repeated rows are
+    scanned each.  Time grows with a text's length, also if it lists very many
+    secrets.
     """
-    rows = docs.select(F.struct("doc_id").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    return _scan(rows).select("row.doc_id", "secrets")
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    blank = lambda value: F.repeat(F.lit(" "), F.char_length(value))
+    spans = [find_spans(F.col("text"), pattern, kind, stands) for kind, pattern, stands in NAMED]
+    spans = F.concat(*spans, find_spans(F.col("rest"), CANDIDATE, "entropy", is_random))
+    rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
+    keyed = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s.alias("span")))
+    return _without_named(rows, blank).select("doc_id", F.transform(F.array_sort(keyed), lambda k: k["span"]).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """The documents, all rows and columns, with every secret in ``text``
-    replaced by ``mark``.  Overlapping secrets share one mark; null texts stay
-    null."""
-    found = _scan(docs.select(F.struct("*").alias("row"), F.col("text").alias("text")))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(
-        "secrets",
-        start,
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["out"])
-            .otherwise(F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark)))
-            .alias("out"),
-        ),
-        lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.char_length("text"))),
-    )
-    text = F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))
+    replaced by ``mark``.  Secrets within others share their mark; null texts
+    stay null."""
+    marked = lambda value: F.lit(mark)
+    found = _without_named(docs.select(F.struct("*").alias("row"), F.col("text").alias("text")), marked)
+    text = replace_matches(F.col("rest"), CANDIDATE, marked, is_random)
     return found.select(*[text.alias(name) if name == "text" else F.col("row").getField(name).alias(name) for name in docs.columns])
 
 
