@@ -29,6 +29,9 @@ COVERED = 100
 #: Phrases reported per language.
 REPORTED = 2000
 
+#: Shares in which a language's phrases are ranked.
+SHARES = 32
+
 #: Characters handled at once, and phrases combined in a task before they are sent on.
 SLICE, BUFFER = 1 << 20, 1 << 22
 
@@ -301,10 +304,12 @@ def collocations(docs: DataFrame) -> DataFrame:
     sized = cuts.join(part("first", "l"), ["lang", "first"]).join(part("rest", "r"), ["lang", "rest"]).join(totals, "lang")
     scored = sized.withColumn("above", 1000 * _decimal("a") * _decimal("n")).withColumn("below", _decimal("l") * _decimal("r"))
     weakest = scored.groupBy("lang", "phrase").agg(F.min(F.struct(F.expr("above div below").alias("score"), "k", "a", "l", "r", "n")).alias("cut"))
-    ranked = weakest.select("lang", "phrase", "cut.*").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    best = lambda rows, *keys: rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang", *keys).orderBy(F.desc("score"), F.desc("a"), "phrase"))).where(
+        F.col("rank") <= REPORTED
     )
-    return ranked.where(F.col("rank") <= REPORTED).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    # A language's phrases are ranked in shares first, so that only the best of each meet in one task.
+    shares = weakest.select("lang", "phrase", "cut.*").withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    return best(best(shares, "share")).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

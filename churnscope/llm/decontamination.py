@@ -26,6 +26,10 @@ MIN_MATCHES = 12
 #: Items with fewer tokens must stand in a text unchanged.
 VERBATIM_BELOW = 8
 
+#: Items with fewer tokens ("Yes", "in Paris") are found, but are no reason to
+#: drop a text: they stand in too many that have nothing to do with them.
+LEAST_DROPPED = 4
+
 #: Most benchmark tokens whose seeds are broadcast (some 100 MB); larger
 #: benchmarks are joined by a shuffle of the seeds.
 BROADCAST_TOKENS = 1_000_000
@@ -133,11 +137,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with the benchmark.
+    """The documents that share no passage of at least :data:`LEAST_DROPPED`
+    words with the benchmark.
 
     Rows without ``doc_id`` can't be matched to their findings and stay.
     """
-    leaked = find_overlaps(docs, benchmark).select("doc_id").distinct()
+    leaked = find_overlaps(docs, benchmark).where(F.col("n_item") >= LEAST_DROPPED).select("doc_id").distinct()
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -98,7 +98,9 @@ def _minima(values: np.ndarray) -> np.ndarray:
 
 
 def _fingerprint(texts: pd.Series) -> pd.DataFrame:
-    """Size and digest of the shingle set, a hash per band, a byte per minimum."""
+    """Size and digest of the shingle set, a hash per band, a byte per minimum.
+
+    Minima of long texts are all small, so the bytes come from their hashes."""
     rows = []
     number = np.arange(BANDS, dtype=np.uint64)
     for text in texts:
@@ -108,7 +110,7 @@ def _fingerprint(texts: pd.Series) -> pd.DataFrame:
         for k in range(ROWS):
             band = _mix(band * np.uint64(_STEP) + least[k::ROWS])
         digest = np.array([values.sum(dtype=np.uint64), _mix(values).sum(dtype=np.uint64)], dtype=np.uint64).view(np.int64)
-        rows.append((len(values), digest[0], digest[1], band.view(np.int64), (least >> np.uint64(56)).astype(np.uint8).tobytes()))
+        rows.append((len(values), digest[0], digest[1], band.view(np.int64), (_mix(least) & np.uint64(255)).astype(np.uint8).tobytes()))
     return pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "bands", "signature"])
 
 

@@ -61,3 +61,18 @@ def test_randomly_altered_copies_are_found(spark):
     texts = [" ".join("changed" if k in replaced else w for k, w in enumerate(item)) for replaced in places]
     bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     assert {r.doc_id for r in find_overlaps(documents(spark, texts), bench).collect()} == set(range(len(places)))
+
+
+def test_answers_of_a_few_words_drop_nothing(spark):
+    bench = spark.createDataFrame([(1, "Yes"), (2, "in Paris"), (3, "Paris, city of light")], "item_id long, text string")
+    docs = documents(spark, ["yes, in Paris", "a text about Paris city of light and rain", "no"])
+    assert {(r.doc_id, r.item_id) for r in find_overlaps(docs, bench).collect()} == {(0, 1), (0, 2), (1, 3)}
+    assert [r.doc_id for r in drop_contaminated(docs, bench).orderBy("doc_id").collect()] == [0, 2]
+
+
+def test_items_that_begin_alike(spark, monkeypatch):
+    bench = spark.createDataFrame([(i, "Choose the best answer to this: " + prose(i, 12)) for i in range(1000)], "item_id long, text string")
+    docs = documents(spark, ["choose the best answer to this " + prose(i, 40) for i in range(2000, 2100)] + [f"x {prose(7, 12)} y"])
+    for most in (1_000_000, 0):
+        monkeypatch.setattr("churnscope.llm.decontamination.BROADCAST_TOKENS", most)
+        assert {(r.doc_id, r.item_id) for r in find_overlaps(docs, bench).collect()} == {(100, 7)}

@@ -2,8 +2,11 @@ import itertools
 import random
 import re
 
-from churnscope.llm.near_duplicates import copy_groups, drop_near_copies
-from tests.llm.rows import documents
+import numpy as np
+import pandas as pd
+
+from churnscope.llm.near_duplicates import _alike, _fingerprint, copy_groups, drop_near_copies
+from tests.llm.rows import documents, prose
 
 
 def near_copies():
@@ -49,3 +52,17 @@ def test_groups_match_comparing_all_pairs(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert copy_groups(documents(spark, [])).count() == 0
+
+
+def test_signatures_tell_long_texts_apart():
+    prints = _fingerprint(pd.Series([prose(seed, 1000) for seed in range(12)]))["signature"]
+    pairs = list(itertools.combinations(range(12), 2))
+    alike = _alike(*(prints[[pair[side] for pair in pairs]].reset_index(drop=True) for side in (0, 1)))
+    assert np.mean(alike) < 0.05
+
+
+def test_long_copies_are_linked(spark):
+    words = prose(1, 20_000).split()
+    copy = [*words[:9000], "new", *words[9000:]]
+    docs = documents(spark, [" ".join(words), prose(2, 20_000), " ".join(copy)])
+    assert {r.doc_id: r.component_id for r in copy_groups(docs).collect()} == {0: 0, 1: 1, 2: 0}
