@@ -29,6 +29,9 @@ MAX_GRAMS = 1_000_000
 #: Texts that calibrate the scores, dealt evenly over the languages; they are not counted.
 CALIBRATION_TEXTS = 5_000
 
+#: Most characters of a calibration text.
+CALIBRATION_CHARS = 100_000
+
 #: Calibration texts that give a language its own bound.
 OWN_BOUND_TEXTS = 20
 
@@ -281,22 +284,31 @@ def _shares(nats: np.ndarray, length: np.ndarray, sharpness: float) -> np.ndarra
 def _draw(rows: DataFrame, calibration_texts: int) -> DataFrame:
     """Adds ``drawn``: whether a text calibrates.
 
-    Each language gives a tenth of its texts, but no more than its even part of
-    ``calibration_texts``, and at least one text if it has two different ones."""
+    Each language gives a tenth of its different texts, but no more than its even
+    part of ``calibration_texts``, and at least one text if it has two different
+    ones.  Texts longer than :data:`CALIBRATION_CHARS` are counted instead."""
     mark = F.xxhash64("text")
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), mark)
-    sizes = rows.groupBy("lang").agg(F.count("*"), F.min(lettered), F.max(lettered)).collect()
+    fits = F.char_length("text") <= CALIBRATION_CHARS
+    lettered = F.when(fits & F.col("text").rlike(r"\p{L}"), mark)
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct(mark), F.min(lettered), F.max(lettered)).collect()
     even = max(calibration_texts // max(len(sizes), 1), OWN_BOUND_TEXTS)
-    shares = [(lang, int(min(0.1, even / n) * 1_000_000), first if first != last else None) for lang, n, first, last in sizes]
-    shares = rows.sparkSession.createDataFrame(shares, "lang string, share int, first long")
-    drawn = (F.pmod(mark, F.lit(1_000_000)) < F.col("share")) & F.col("first").isNotNull() | F.coalesce(mark == F.col("first"), F.lit(False))
-    return rows.join(F.broadcast(shares), "lang").select("text", "lang", drawn.alias("drawn"))
+    below = [(lang, drawn_below(n, even), first if first != last else None) for lang, n, first, last in sizes]
+    below = rows.sparkSession.createDataFrame(below, "lang string, below long, first long")
+    drawn = fits & F.col("first").isNotNull() & ((mark < F.col("below")) | (mark == F.col("first")))
+    return rows.join(F.broadcast(below), "lang").select("text", "lang", F.coalesce(drawn, F.lit(False)).alias("drawn"))
+
+
+def drawn_below(n: int, most: int) -> int:
+    """The bound below which 64-bit hashes draw a tenth of ``n`` texts, or about
+    ``most`` if that is less."""
+    return int(min(0.1, most / max(n, 1)) * (1 << 64)) - (1 << 63)
 
 
 def fit(labelled: DataFrame, max_grams: int = MAX_GRAMS, calibration_texts: int = CALIBRATION_TEXTS) -> LanguageModel | None:
     """Counts and calibrates the models from ``text`` and ``lang``.
 
-    Rows with a null in either are ignored.  Texts are counted all but for the
+    Rows with a null in either are ignored; repeated texts count each time, but
+    calibrate once.  Texts are counted all but for the
     few, chosen by a hash of the text, that calibrate.  None without any text.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
@@ -315,7 +327,7 @@ def fit(labelled: DataFrame, max_grams: int = MAX_GRAMS, calibration_texts: int
         model = _build(often.select("lang", "gram", "n").toPandas(), pairs.toPandas(), rare)
     finally:
         grams.unpersist()
-    held = rows.where("drawn").toPandas()
+    held = rows.where("drawn").select("text", "lang").distinct().toPandas()
     return model and _calibrate(model, held["text"].tolist(), held["lang"].tolist())
 
 

@@ -3,8 +3,9 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from churnscope.llm import language
 from churnscope.llm.language import UNKNOWN, fit, identify, keep_identified
-from tests.llm.rows import documents
+from tests.llm.rows import documents, prose
 
 SYLLABLES = {"aa": "ba ko mi tu ra le".split(), "bb": "str ech unt ög lich wer".split(), "cc": "же ни ко та ва ре".split()}
 
@@ -51,3 +52,19 @@ def test_small_languages_survive_the_trigram_bound(spark):
         assert [r.f.lang for r in found] == [lang for lang in SYLLABLES for _ in range(10)]
     chances = np.exp(model.nats(["ba ko"])[0] * -6)
     assert ((0 < chances) & (chances < 1)).all()
+
+
+def test_copies_of_a_text_calibrate_once(spark, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(language, "_calibrate", lambda model, texts, langs: drawn.extend(zip(texts, langs)))
+    texts = [prose(seed, 30) for seed in range(300)]
+    rows = spark.createDataFrame([(t, "en") for t in texts] + [(texts[0] + "!", "fr"), ("une phrase", "fr")], "text string, lang string")
+    often = spark.range(100_000).selectExpr("'the same text each time' as text", "'en' as lang")
+    language.fit(rows.union(often), calibration_texts=50)
+    assert len(set(drawn)) == len(drawn) <= 100 and {lang for _, lang in drawn} == {"en", "fr"}
+
+
+def test_large_languages_keep_their_part_of_the_calibration():
+    for n in (10**6, 30 * 10**6, 10**12):
+        assert abs(n * (language.drawn_below(n, 25) + 2**63) / 2**64 - 25) < 0.01
+    assert abs((language.drawn_below(100, 25) + 2**63) / 2**64 - 0.1) < 1e-9
