@@ -1,10 +1,11 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are cut from the same template.  The element trees of a few
-pages per host are aligned by simple tree matching: nodes that read the same on
-several of them are template, nodes that vary are content slots.  Every page then
-gives its blocks of text in order, without the host's template texts and
-without elements whose name or class says that they are page furniture.
+Pages of one host are cut from the same template.  All pages of a host are dealt
+into small groups, whose element trees are aligned by simple tree matching: nodes
+that read the same on several pages are template, nodes that vary are content
+slots.  What the groups find is added up per host.  Every page then gives its
+blocks of text in order, without the host's template texts and without elements
+whose name or class says that they are page furniture.
 """
 
 from __future__ import annotations
@@ -18,19 +19,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.texts import read_texts
+from churnscope.session import stored_copy
 
-#: Pages per host that its template is learned from.
-SAMPLE_PAGES = 8
+#: Pages of a host that are aligned with each other.
+GROUP_PAGES = 8
 
-#: Pages that must agree on a template text, or all where there are fewer.  A host
-#: may mix several templates, so not every page of the sample has each text.
-AGREEING_PAGES = 3
+#: Pages that must agree on a template text, or all where there are fewer, and
+#: their least share of the host's pages.  A host may mix several templates, so not
+#: every page has each text.
+AGREEING_PAGES, AGREEING_SHARE = 3, 0.05
 
-#: Most hosts with template texts whose templates are broadcast; more are joined by a shuffle.
+#: Most hosts whose sizes or templates are broadcast; more are joined by a shuffle.
 BROADCAST_HOSTS = 100_000
 
 #: Levels of the element trees; what is nested deeper is aligned as if it stood on the last one.
@@ -51,6 +54,8 @@ FURNITURE_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|side-?bar|comments?|replies|cookies?|consent|notices?|menu|nav|navbar|navigation|"
     r"breadcrumbs?|footer|masthead|share|social|related|newsletter|subscribe|popup|modal)(?:$|[\s_-])"
 )
+#: Elements that hold an article's content whatever their names say.
+CONTENT = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote dl dt dd table thead tbody tfoot tr td th figure figcaption caption".split())
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 MARKUP = re.compile(
     r"""(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|select|button|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"""
@@ -100,7 +105,8 @@ def blocks(page: str) -> Iterator[Block]:
             names = " ".join(filter(None, (part for found in NAMES.findall(tag[4]) for part in found))) if tag[4] else ""
             article = article or name in ("article", "main")
             furniture = furniture or name in FURNITURE or name == "header" and not article
-            furniture = furniture or bool(names and name not in ("body", "html", "article", "main") and FURNITURE_NAMES.search(names))
+            named = names and name not in ("body", "html", "article", "main") and not (article and name in CONTENT)
+            furniture = furniture or bool(named and FURNITURE_NAMES.search(names))
             names_open[name] += 1
             open_.append((name, (*path, f"{name}.{names}") if len(path) < DEPTH else path, furniture, article))
     parts.append(page[last:])
@@ -146,12 +152,12 @@ def align(left: Node, right: Node) -> tuple[int, list[tuple[Node, Node]]]:
     return size, found
 
 
-def template_texts(pages: list[str]) -> list[str]:
-    """Texts that read the same at the same place on several pages.
+def agreeing_pages(pages: list[str]) -> dict[str, int]:
+    """Texts that read the same at the same place on several pages, and on how
+    many.
 
-    None if there are fewer than two pages.  Two pages with most of their text
-    in common are copies rather than cut from one template, so they tell
-    nothing about it.
+    Two pages with most of their text in common are copies rather than cut from
+    one template, so they tell nothing about it.
     """
     trees = [tree(page) for page in pages]
     lengths = [Counter() for _ in pages]
@@ -164,7 +170,12 @@ def template_texts(pages: list[str]) -> list[str]:
         if all(2 * sum(lengths[k][text] for text in same) < lengths[k].total() for k in (i, j)):
             for text in same:
                 agreeing[text] |= {i, j}
-    return sorted(text for text, where in agreeing.items() if len(where) >= min(AGREEING_PAGES, len(pages)))
+    return {text: len(where) for text, where in agreeing.items()}
+
+
+def template_texts(pages: list[str]) -> list[str]:
+    """The template texts of a host with just these pages."""
+    return sorted(text for text, n in agreeing_pages(pages).items() if n >= min(AGREEING_PAGES, len(pages)))
 
 
 def main_text(page: str | None, template: set[str]) -> str:
@@ -177,17 +188,28 @@ def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
 
 
+def _aligned(rows: pd.DataFrame) -> pd.DataFrame:
+    found = agreeing_pages(rows["html"].drop_duplicates().tolist())
+    return pd.DataFrame({"host": rows["host"].tolist()[:1] * len(found), "text": list(found), "agreeing": list(found.values())}, dtype=object)
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``, for hosts that have template texts."""
-    order = Window.partitionBy("host").orderBy("drawn", "html")
-    hosted = pages.select(_host(F.col("url")).alias("host"), "html", F.xxhash64("url", "html").alias("drawn")).where("host != '' and html is not null")
-    sample = hosted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_PAGES)
+    """``host`` and ``template``, for hosts that have template texts.
+
+    Every page takes part; copies of a page fall into one group and count once.
+    """
+    hosted = pages.select(_host(F.col("url")).alias("host"), "html", F.xxhash64("html").alias("drawn")).where("host != '' and html is not null")
+    hosts = stored_copy(hosted.groupBy("host").agg(F.approx_count_distinct("drawn").alias("n_pages")).where("n_pages > 1"), "hosts")
+    sized = _broadcast_hosts(hosts)
+    group = F.pmod("drawn", F.ceil(F.col("n_pages") / GROUP_PAGES)).alias("group")
+    found = hosted.join(sized, "host").select("host", "html", group).groupBy("host", "group").applyInPandas(_aligned, "host string, text string, agreeing long")
+    least = F.greatest(F.least(F.lit(AGREEING_PAGES), "n_pages"), AGREEING_SHARE * F.col("n_pages"))
+    texts = found.groupBy("host", "text").agg(F.sum("agreeing").alias("agreeing")).join(sized, "host").where(F.col("agreeing") >= least)
+    return texts.groupBy("host").agg(F.collect_list("text").alias("template"))
 
-    def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        found = template_texts(rows["html"].tolist())
-        return pd.DataFrame({"host": [rows["host"].iloc[0]] if found else [], "template": [found] if found else []}, dtype=object)
 
-    return sample.select("host", "html").groupBy("host").applyInPandas(learn, "host string, template array<string>")
+def _broadcast_hosts(hosts: DataFrame) -> DataFrame:
+    return F.broadcast(hosts) if hosts.count() <= BROADCAST_HOSTS else hosts
 
 
 def _extract(pages: pd.Series, templates: pd.Series) -> pd.Series:
@@ -200,10 +222,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Null and blank pages have an empty text; pages without a host are read
     without a template; repeated rows are extracted each.
     """
-    templates = host_templates(pages).persist()
-    sized = F.broadcast if templates.count() <= BROADCAST_HOSTS else lambda df: df
+    templates = _broadcast_hosts(stored_copy(host_templates(pages), "templates"))
     rows = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
-    return rows.join(sized(templates), "host", "left").select("page_id", "url", F.pandas_udf(_extract, "string")("html", "template").alias("text"))
+    return rows.join(templates, "host", "left").select("page_id", "url", F.pandas_udf(_extract, "string")("html", "template").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-from churnscope.llm.main_text import Node, align, extract_main_text, main_text, template_texts
+from churnscope.llm.main_text import Node, align, extract_main_text, main_text, page_texts, template_texts
 
 # Made-up pages.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var a="</p><p>no</p>";</script></head><body>
@@ -48,3 +48,24 @@ def test_hosts_with_several_templates():
     assert template_texts(mixed) == ["Home Blog", "Shop Cart"]
     assert template_texts([mixed[0]] * 3) == template_texts(mixed[:1]) == []
     assert main_text(mixed[0], {"Home Blog"}) == "News 0\nWhat happened on day 0"
+
+
+def test_furniture_without_telling_names(spark, tmp_path):
+    """A fifth of a host's pages share a line that no name gives away, and one
+    page is stored many times."""
+    story = lambda n: " ".join(f"event{n}-{k}" for k in range(20))
+
+    def page(n):
+        extra = "<div class=x7><p>Opening hours: nine to five</p></div>" if n % 5 == 0 else ""
+        return f"<div class=x1><p>Home Shop Contact</p></div>{extra}<div class=x2><h1>News {n}</h1><p>{story(n)}</p></div>"
+
+    rows = [(n, "https://www.example.com/x", page(n % 400)) for n in range(400)] + [(n, "https://www.example.com/y", page(0)) for n in range(400, 500)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    texts = {r.page_id: (r.text, r.n_chars) for r in page_texts(spark, str(tmp_path)).collect()}
+    wanted = [f"News {n}\n{story(n)}" for n in [*range(400), *[0] * 100]]
+    assert texts == {n: (text, len(text)) for n, text in enumerate(wanted)}
+
+
+def test_article_parts_with_unlucky_names_stay():
+    page = "<article><h2 id='comments-policy'>Rules</h2><table class='menu'><tr><td>Soup</td></tr></table><div class='comments'><p>First!</p></div></article>"
+    assert main_text(page, set()) == "Rules\nSoup"
