@@ -83,7 +83,8 @@ def find_spans(text: Column, pattern: str, kind: str, stands=None) -> Column:
         running_sums(steps),
         lambda value, end: F.struct((end - F.char_length(value)).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value")),
     )
-    return F.filter(spans, lambda s: stands(s["value"])) if stands else spans
+    spans = F.filter(spans, lambda s: stands(s["value"])) if stands else spans
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>"))
 
 
 def replace_matches(text: Column, pattern: str, new, stands=None) -> Column:
