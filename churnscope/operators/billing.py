@@ -5,11 +5,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.operators.state import DATA_CUTOFF
 from churnscope.operators.value import DAYS_PER_MONTH, RECENT_START, STRATA
 
+#: Days of service that one billing period covers.
+PERIOD_DAYS = 30
+
 
 def charge_lines(charges: DataFrame) -> DataFrame:
     """Every charge once; rows with the same ``line_id`` are copies."""
@@ -52,6 +56,56 @@ def billed_revenue_rates(
     )
 
 
+def billed_value(
+    current: DataFrame,
+    lines: DataFrame,
+    by: Sequence[str] = STRATA,
+    recent_start: dt.date = RECENT_START,
+    last_day: dt.date = DATA_CUTOFF,
+    periods: int = 12,
+) -> DataFrame:
+    """What a recent start was billed on average in each 30-day period of its
+    age, and up to its end.
+
+    A start counts in the periods that ended by ``last_day``, stopped or never
+    billed included; charges before the first period belong to it.  ``lines``
+    holds each charge once.  Charges are summed per subscription and day before
+    the join, so a subscription with very many charges joins as one short row.
+    """
+    by = list(by)
+    billed = (
+        lines.filter("amount is not null")
+        .groupBy("customer_id", "billed_on")
+        .agg(F.sum("amount").alias("amount"))
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("billed_on", "amount")).alias("billed"))
+    )
+    ended = F.least(F.floor(F.datediff(F.lit(last_day), "start_date") / PERIOD_DAYS), F.lit(periods)).cast("int")
+    starts = current.filter((F.col("start_date") >= F.lit(recent_start)) & (F.col("tenure") >= 0)).withColumn("ended", ended)
+
+    def cell(period, start, amount):
+        return F.struct(period.cast("int").alias("period"), F.lit(start).alias("start"), amount.alias("amount"))
+
+    def charge(line):
+        period = F.ceil(F.datediff(line["billed_on"], "start_date") / PERIOD_DAYS)
+        return cell(F.greatest(period, F.lit(1)), 0, line["amount"])
+
+    own = F.transform(F.sequence(F.lit(1), "ended"), lambda period: cell(period, 1, F.lit(0.0)))
+    charged = F.coalesce(F.transform("billed", charge), F.array().cast("array<struct<period:int,start:int,amount:double>>"))
+    to_date = Window.partitionBy(*by).orderBy("period")
+    return (
+        starts.filter("ended >= 1")
+        .select("customer_id", *by, "start_date", "ended")
+        .join(billed, "customer_id", "left")
+        .select(*by, "ended", F.inline(F.concat(own, charged)))
+        .filter("period <= ended")
+        .groupBy(*by, "period")
+        .agg(F.sum("start").cast("long").alias("n_starts"), F.sum("amount").alias("billed_amount"))
+        .withColumn("mean_amount", F.col("billed_amount") / F.col("n_starts"))
+        .withColumn("value_to_date", F.sum("mean_amount").over(to_date))
+    )
+
+
 def unusable_charges(lines: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The charges without an amount or of an unknown subscription, with the
     ``problem`` found (the missing amount if both)."""

@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.operators import lifetable as lt
 from churnscope.operators.measures import expected_remaining_days, with_remaining_days
-from churnscope.operators.state import as_of
+from churnscope.operators.state import DATA_CUTOFF, as_of
 from churnscope.operators.strata import broadcast_if_small, join_accounts, join_strata
 from churnscope.operators.value import DAYS_PER_MONTH, STRATA
 
@@ -70,3 +70,74 @@ def active_subscription_value(
     return join_accounts(valued, accounts, "account_active").unionByName(alone).select(
         "customer_id", "account_id", *by, "tenure", "remaining_days", "revenue", "account_active", "account_revenue"
     )
+
+
+#: Days between the rows of a base plan.
+PLAN_STEP = 30
+
+
+def plan_cells(
+    eligible: DataFrame, by: Sequence[str] = STRATA, last_day: dt.date = DATA_CUTOFF, horizon: int = 360
+) -> DataFrame:
+    """Subscriptions and stops per stratum, tenure and ``ahead``: the day after
+    ``last_day`` on which a start is assumed because one was made 365 days
+    before it, null outside ``1 .. horizon``."""
+    ahead = F.datediff("start_date", F.lit(last_day)) + 365
+    return (
+        eligible.withColumn("ahead", F.when(ahead.between(1, int(horizon)), ahead))
+        .groupBy(*by, "ahead", F.col("tenure").cast("int").alias("tenure"))
+        .agg(F.count(F.lit(1)).alias("n_subs"), F.count_if("stopped").alias("n_stopped"))
+    )
+
+
+def base_plan(cells: DataFrame, by: Sequence[str] = STRATA, horizon: int = 360) -> DataFrame:
+    """The subscriptions expected to be active every 30 days up to ``horizon``.
+
+    ``n_base`` of them are active today, ``n_new`` start on the way (as many a
+    day as a year before); ``n_starts`` and ``n_stops`` are the changes since the
+    row before.  ``cells`` (:func:`plan_cells`) are read twice and bounded by days,
+    not subscriptions; callers keep them stored.
+    """
+    by = list(by)
+    days = range(PLAN_STEP, int(horizon) + 1, PLAN_STEP)
+    counts = cells.groupBy(*by, "tenure").agg(F.sum("n_subs").alias("n_subs"), F.sum("n_stopped").alias("n_stopped"))
+    table = lt.life_table_from_counts(lt.with_anchor_rows(counts, by), by)
+
+    ordered = Window.partitionBy(*by).orderBy("tenure")
+    later = [F.last("survival").over(ordered.rangeBetween(Window.unboundedPreceding, day)) for day in days]
+    reached = F.array(*[F.struct(F.lit(day).alias("day"), then.alias("then")) for day, then in zip(days, later)])
+    active = F.col("n_subs") - F.col("n_stopped")
+    base = (
+        table.select(*by, active.alias("active"), "survival", reached.alias("reached"))
+        .select(*by, "active", "survival", F.inline("reached"))
+        .groupBy(*by, "day")
+        .agg(
+            F.sum("active").alias("n_active"),
+            F.coalesce(F.sum(F.col("active") * F.try_divide("then", "survival")), F.lit(0.0)).alias("n_base"),
+        )
+    )
+
+    daily = table.filter(F.col("tenure") < horizon).select(
+        *by, F.explode(F.sequence("tenure", F.least("end_tenure", F.lit(int(horizon))))).alias("age"), "survival"
+    )
+    starts = cells.filter("ahead is not null").groupBy(*by, "ahead").agg(F.sum("n_subs").alias("n"))
+    due = starts.withColumn("day", F.explode(F.array(*map(F.lit, days)))).filter("ahead <= day")
+    new = (
+        join_strata(due.withColumn("age", F.col("day") - F.col("ahead")), daily, [*by, "age"])
+        .groupBy(*by, "day")
+        .agg(
+            F.sum(F.col("n") * F.col("survival")).alias("n_new"),
+            F.sum(F.when(F.col("ahead") > F.col("day") - PLAN_STEP, F.col("n"))).alias("n_starts"),
+        )
+    )
+
+    total = F.col("n_base") + F.col("n_new")
+    before = F.coalesce(F.lag(total).over(Window.partitionBy(*by).orderBy("day")), F.col("n_active"))
+    stops = before + F.col("n_starts") - total
+    return (
+        join_strata(base, new, [*by, "day"])
+        .fillna(0, ["n_new", "n_starts"])
+        # What rounding leaves of no stops at all is none.
+        .withColumn("n_stops", F.when(stops < 1e-6, 0.0).otherwise(stops))
+        .select(*by, "day", "n_base", "n_new", "n_starts", "n_stops")
+    )

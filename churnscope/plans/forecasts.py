@@ -1,5 +1,5 @@
-"""Stored history, billed rates, the forecast's backtest and the value of each
-active subscription."""
+"""Stored history, billed rates and values, the forecast's backtest, the plan of
+the active base and the value of each active subscription."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from churnscope.operators import billing, forecasts
 from churnscope.operators.history import VERSIONED, subscription_versions
 from churnscope.plans.curves import STRATA
-from churnscope.plans.inputs import ELIGIBLE_CTE, current, days_cte, eligible, life_table_ctes
+from churnscope.plans.inputs import CURRENT_CTE, ELIGIBLE_CTE, current, days_cte, eligible, life_table_ctes
 from churnscope.plans.jobs import point_table, store, write_version
 from churnscope.plans.value import RATES_CTE
+from churnscope.session import stored_copy
 from churnscope.sources import read_charges, read_subscriptions
 
 #: A year before the extract's last day, so that the year forecast is observed.
@@ -145,3 +146,67 @@ valued AS (
 )
 SELECT *, count(*) OVER a AS account_active, sum(revenue) OVER a AS account_revenue
 FROM valued WINDOW a AS (PARTITION BY account_id)"""
+
+
+def billed_value_job(spark: SparkSession, data_dir: str, table: str = "billed_value") -> DataFrame:
+    """Store what a new start has been billed by each 30-day age per market and
+    channel, to check forecasts that rest on fees."""
+    lines = billing.charge_lines(read_charges(spark, data_dir))
+    return store(billing.billed_value(current(spark, data_dir), lines, STRATA), table)
+
+
+BILLED_VALUE_JOB_SQL = f"""WITH {CURRENT_CTE},
+starts AS (
+    SELECT customer_id, upper(trim(market)) AS market, upper(trim(channel)) AS channel, start_date, period::INT AS period
+    FROM cur JOIN range(1, 13) p(period) ON start_date + 30 * period::INT <= DATE '2006-12-28'
+    WHERE start_date >= DATE '2006-01-01' AND tenure >= 0
+),
+lines AS (SELECT DISTINCT * FROM charges WHERE amount IS NOT NULL),
+billed AS (
+    SELECT customer_id, period, sum(amount) AS amount FROM starts s JOIN lines c USING (customer_id)
+    WHERE billed_on <= start_date + 30 * period AND (period = 1 OR billed_on > start_date + 30 * (period - 1)) GROUP BY ALL
+),
+means AS (
+    SELECT market, channel, period, count(*) AS n_starts, coalesce(sum(amount), 0.0) AS billed_amount
+    FROM starts LEFT JOIN billed USING (customer_id, period) GROUP BY ALL
+)
+SELECT *, billed_amount / n_starts AS mean_amount,
+       sum(billed_amount / n_starts) OVER (PARTITION BY market, channel ORDER BY period) AS value_to_date
+FROM means"""
+
+
+def base_plan_job(spark: SparkSession, data_dir: str, table: str = "base_plan") -> DataFrame:
+    """Store how many subscriptions will be active every 30 days of the coming
+    year, today's and new ones, and how many will stop."""
+    cells = stored_copy(forecasts.plan_cells(eligible(spark, data_dir), STRATA), "base-plan")
+    return store(forecasts.base_plan(cells, STRATA), table)
+
+
+BASE_PLAN_JOB_SQL = f"""WITH {ELIGIBLE_CTE},
+{life_table_ctes("elig", ["market", "channel"])},
+marks AS (SELECT (30 * range)::INT AS day FROM range(1, 13)),
+base AS (
+    SELECT a.market, a.channel, day, sum(a.n_subs - a.n_stopped) AS n_active,
+           sum((a.n_subs - a.n_stopped) * b.survival / a.survival) AS n_base
+    FROM lt a CROSS JOIN marks JOIN lt b
+      ON a.market IS NOT DISTINCT FROM b.market AND a.channel IS NOT DISTINCT FROM b.channel
+     AND a.tenure + day BETWEEN b.tenure AND b.end_tenure
+    GROUP BY ALL
+),
+coming AS (SELECT market, channel, (start_date - DATE '2006-12-28') + 365 AS ahead FROM elig),
+new AS (
+    SELECT s.market, s.channel, day, sum(b.survival) AS n_new, count(*) FILTER (ahead > day - 30) AS n_starts
+    FROM coming s JOIN marks ON ahead BETWEEN 1 AND day JOIN lt b
+      ON s.market IS NOT DISTINCT FROM b.market AND s.channel IS NOT DISTINCT FROM b.channel
+     AND day - ahead BETWEEN b.tenure AND b.end_tenure
+    GROUP BY ALL
+),
+plan AS (
+    SELECT a.market, a.channel, a.day, n_active, n_base, coalesce(n_new, 0.0) AS n_new, coalesce(n_starts, 0) AS n_starts
+    FROM base a LEFT JOIN new b
+      ON a.market IS NOT DISTINCT FROM b.market AND a.channel IS NOT DISTINCT FROM b.channel AND a.day = b.day
+)
+SELECT market, channel, day, n_base, n_new, n_starts,
+       greatest(coalesce(lag(n_base + n_new) OVER (PARTITION BY market, channel ORDER BY day), n_active)
+                + n_starts - n_base - n_new, 0.0) AS n_stops
+FROM plan"""

@@ -30,6 +30,7 @@ from churnscope.session import new_work_dir
 from churnscope.sources import (
     SUBSCRIPTION_COLUMNS,
     read_channels,
+    read_extract_runs,
     read_markets,
     read_stop_codes,
     read_subscriptions,
@@ -221,6 +222,68 @@ FROM subscriptions s
 WHERE s.extracted_at = (SELECT max(x.extracted_at) FROM subscriptions x WHERE x.customer_id = s.customer_id)"""
 
 
+def withdraw_rows(
+    stored: DataFrame, extract: DataFrame, withdrawn: Column, broadcast_keys: int = MERGE_BROADCAST_KEYS
+) -> DataFrame:
+    """The stored current rows without those that ``withdrawn`` holds for: each
+    such subscription returns to its latest other row of ``extract``, or is gone
+    if it has none.
+
+    All other stored rows stay where they are.  Up to ``broadcast_keys`` ids are
+    broadcast, so that only rows of the subscriptions concerned are shuffled.
+    """
+    stored, others = stored.select(*SUBSCRIPTION_COLUMNS), extract.select(*SUBSCRIPTION_COLUMNS).filter(~withdrawn)
+    gone = stored.filter(withdrawn).select("customer_id")
+    if gone.limit(broadcast_keys + 1).count() > broadcast_keys:
+        returned = current_state(others).join(gone, "customer_id", "left_semi")
+    else:
+        returned = current_state(others.join(F.broadcast(gone), "customer_id", "left_semi"))
+    return stored.filter(~withdrawn).unionByName(returned)
+
+
+def rows_of_run(spark: SparkSession, data_dir: str, run_id: int) -> Column:
+    """Whether ``extracted_at`` lies within extract run ``run_id``."""
+    bounds = [F.col(name).cast("string") for name in ("started_at", "ended_at")]
+    found = read_extract_runs(spark, data_dir).filter(F.col("run_id") == run_id).select(*bounds).first()
+    if found is None:
+        raise ValueError(f"there is no extract run {run_id}")
+    kind = read_subscriptions(spark, data_dir).schema["extracted_at"].dataType
+    start, end = (F.lit(bound).cast(kind) for bound in found)
+    return (F.col("extracted_at") >= start) & (F.col("extracted_at") < end)
+
+
+def withdraw_extract_run_job(spark: SparkSession, data_dir: str, target: str | None = None, run_id: int = 3) -> DataFrame:
+    """Take a faulty extract run back out of the stored table of current
+    subscription rows under ``target``.
+
+    Extract days not merged yet are merged first
+    (:func:`merge_subscription_extracts`).  The table without the run is a new
+    version, committed to the same log after it is written in full: an
+    interrupted withdrawal leaves the table as it was and can be run again, and a
+    repeated one writes nothing.  Later merges leave the run out until its rows
+    are delivered changed, or are merged again with :func:`merge_batch`.
+    """
+    target = target or new_work_dir(spark, "merged-extract")
+    log_dir = os.path.join(target, "_log")
+    stored = merge_subscription_extracts(spark, data_dir, target)
+    withdrawn = rows_of_run(spark, data_dir, run_id)
+    if stored.filter(withdrawn).isEmpty():
+        return stored
+    version = max(r["version"] for r in _read_log(spark, log_dir)) + 1
+    path = os.path.join(target, f"v{version:05d}-{uuid.uuid4().hex[:8]}")
+    withdraw_rows(stored, read_subscriptions(spark, data_dir), withdrawn).write.mode("errorifexists").parquet(path)
+    entry = spark.createDataFrame([(version, f"without run {run_id}", path, None, None)], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").json(log_dir)
+    return spark.read.parquet(path)
+
+
+WITHDRAW_EXTRACT_RUN_JOB_SQL = """WITH kept AS (
+    SELECT DISTINCT * FROM subscriptions s
+    WHERE NOT EXISTS (SELECT 1 FROM extract_runs r WHERE run_id = 3 AND started_at <= extracted_at AND extracted_at < ended_at)
+)
+SELECT * FROM kept s WHERE extracted_at = (SELECT max(x.extracted_at) FROM kept x WHERE x.customer_id = s.customer_id)"""
+
+
 def survival_table_job(spark: SparkSession, data_dir: str, table: str = "survival_table") -> DataFrame:
     """Store the overall life table as ``table``."""
     return store(life_table(eligible(spark, data_dir)), table)

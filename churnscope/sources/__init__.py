@@ -3,6 +3,7 @@
 from churnscope.sources.extract import (
     CHANNELS_SCHEMA,
     CHARGES_SCHEMA,
+    EXTRACT_RUNS_SCHEMA,
     FEE_CHANGES_SCHEMA,
     MARKETS_SCHEMA,
     STOP_CODES_SCHEMA,
@@ -11,6 +12,7 @@ from churnscope.sources.extract import (
     check_schema,
     read_channels,
     read_charges,
+    read_extract_runs,
     read_fee_changes,
     read_markets,
     read_stop_codes,
@@ -21,6 +23,7 @@ from churnscope.sources.extract import (
 __all__ = [
     "CHANNELS_SCHEMA",
     "CHARGES_SCHEMA",
+    "EXTRACT_RUNS_SCHEMA",
     "FEE_CHANGES_SCHEMA",
     "MARKETS_SCHEMA",
     "STOP_CODES_SCHEMA",
@@ -29,6 +32,7 @@ __all__ = [
     "check_schema",
     "read_channels",
     "read_charges",
+    "read_extract_runs",
     "read_fee_changes",
     "read_markets",
     "read_stop_codes",

@@ -50,6 +50,15 @@ FEE_CHANGES_SCHEMA = T.StructType(
     ]
 )
 
+EXTRACT_RUNS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("started_at", T.TimestampNTZType()),
+        T.StructField("ended_at", T.TimestampNTZType()),
+    ]
+)
+
 MARKETS_SCHEMA = T.StructType(
     [
         T.StructField("market", T.StringType()),
@@ -125,6 +134,10 @@ def read_fee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_schema(read_table(spark, data_dir, "fee_changes"), FEE_CHANGES_SCHEMA, "fee_changes")
 
 
+def read_extract_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_schema(read_table(spark, data_dir, "extract_runs"), EXTRACT_RUNS_SCHEMA, "extract_runs")
+
+
 def read_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_schema(read_table(spark, data_dir, "markets"), MARKETS_SCHEMA, "markets")
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("subscriptions", "charges", "markets", "channels", "stop_codes")
+TABLES = ("subscriptions", "charges", "extract_runs", "markets", "channels", "stop_codes")
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

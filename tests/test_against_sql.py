@@ -75,11 +75,14 @@ CASES = {
     "base_forecast_job": (jobs.base_forecast_job, jobs.BASE_FORECAST_JOB_SQL),
     "subscription_history_job": (forecasts.subscription_history_job, forecasts.SUBSCRIPTION_HISTORY_JOB_SQL),
     "billed_revenue_rates_job": (forecasts.billed_revenue_rates_job, forecasts.BILLED_REVENUE_RATES_JOB_SQL),
+    "billed_value_job": (forecasts.billed_value_job, forecasts.BILLED_VALUE_JOB_SQL),
+    "base_plan_job": (forecasts.base_plan_job, forecasts.BASE_PLAN_JOB_SQL),
     "forecast_backtest_job": (forecasts.forecast_backtest_job, forecasts.FORECAST_BACKTEST_JOB_SQL),
     "active_subscription_value_job": (forecasts.active_subscription_value_job, forecasts.ACTIVE_SUBSCRIPTION_VALUE_JOB_SQL),
 }
 
 SLOW = {
+    "withdraw_extract_run_job": (jobs.withdraw_extract_run_job, jobs.WITHDRAW_EXTRACT_RUN_JOB_SQL),
     "merge_subscription_extracts": (jobs.merge_subscription_extracts, jobs.MERGE_SUBSCRIPTION_EXTRACTS_SQL),
     "streaming_daily_stops": (streaming.streaming_daily_stops, streaming.STREAMING_DAILY_STOPS_SQL),
     "streaming_active_base": (streaming.streaming_active_base, streaming.STREAMING_ACTIVE_BASE_SQL),

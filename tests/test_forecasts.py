@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from churnscope.operators.billing import billed_revenue_rates, charge_lines, unusable_charges
-from churnscope.operators.forecasts import active_subscription_value, forecast_backtest
+from churnscope.operators.billing import billed_revenue_rates, billed_value, charge_lines, unusable_charges
+from churnscope.operators.forecasts import active_subscription_value, base_plan, forecast_backtest, plan_cells
 from churnscope.operators.history import subscription_versions
 from churnscope.operators.state import eligible_subscriptions
 from churnscope.plans import forecasts as plans
@@ -107,6 +107,46 @@ def test_account_totals_ignore_unknown_fees(spark):
     ]
 
 
+def _subscriptions(spark, rows):
+    """Rows made up for the tests: id, start, tenure and stop type."""
+    full = [(cid, cid, start, None, stop, "N", "WEB", 30.0, tenure, None, _run(28)) for cid, start, tenure, stop in rows]
+    return spark.createDataFrame(full, SUBSCRIPTION_SCHEMA)
+
+
+def test_billed_value_by_age(spark):
+    starts = [(1, D(2006, 10, 1), 88, None), (2, D(2006, 11, 20), 5, "V"), (3, D(2006, 12, 10), 18, None), (4, D(2005, 12, 31), 362, None)]
+    billed = [
+        (D(2006, 9, 30), 5.0),  # before the start: first period
+        (D(2006, 10, 31), 30.0),  # day 30
+        (D(2006, 11, 1), 10.0),  # day 31
+        (D(2006, 11, 2), -4.0),
+        (D(2006, 11, 3), None),
+        (D(2006, 12, 10), 99.0),  # the third period hasn't ended
+    ]
+    charges = [(i, 1, day, 30, amount) for i, (day, amount) in enumerate(billed)] + [(90, 3, D(2006, 12, 11), 30, 7.0), (91, 4, D(2006, 2, 1), 30, 7.0)]
+    found = billed_value(_subscriptions(spark, starts), spark.createDataFrame(charges, CHARGES_SCHEMA)).orderBy("period")
+    assert [tuple(r) for r in found.collect()] == [
+        ("N", "WEB", 1, 2, 35.0, 17.5, 17.5),
+        ("N", "WEB", 2, 1, 6.0, 6.0, 23.5),
+    ]
+
+
+def test_base_plan(spark):
+    # Survival is 1 up to day 49 and 2/3 from then on.
+    starts = [(1, D(2005, 12, 29), 364, None), (2, D(2006, 1, 7), 40, "V"), (3, D(2006, 11, 8), 50, None), (4, D(2006, 12, 18), 10, None)]
+    plan = base_plan(plan_cells(eligible_subscriptions(_subscriptions(spark, starts)))).orderBy("day").collect()
+    assert [r.day for r in plan] == list(range(30, 361, 30))
+    assert [r.n_base for r in plan] == pytest.approx([3] + [8 / 3] * 11)
+    assert [r.n_new for r in plan] == pytest.approx([2] + [4 / 3] * 9 + [7 / 3, 10 / 3])
+    assert [r.n_starts for r in plan] == [2] + [0] * 9 + [1, 1]
+    assert [r.n_stops for r in plan] == pytest.approx([0, 1] + [0] * 10)
+
+
+def test_base_plan_without_recent_starts(spark):
+    plan = base_plan(plan_cells(eligible_subscriptions(_subscriptions(spark, [(1, D(2004, 1, 1), 5, "V")])))).collect()
+    assert {tuple(r)[3:] for r in plan} == {(0.0, 0.0, 0, 0.0)} and len(plan) == 12
+
+
 def test_reruns_replace_the_tables(spark, test_data_dir):
     data_dir = os.path.join(test_data_dir, "odd")
     for _ in range(2):

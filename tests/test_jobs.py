@@ -143,3 +143,34 @@ def test_merge_batch_with_and_without_broadcast_ids(spark, data_dir, broadcast_k
     assert_same_rows(merged.toPandas(), current_state(extract).toPandas())
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert ("BroadcastHashJoin" in plan) == (broadcast_keys > 0)
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 10**6])
+@pytest.mark.parametrize("run_id", [1, 3])
+def test_withdrawn_rows_leave_what_merging_the_others_gives(spark, data_dir, run_id, broadcast_keys):
+    extract, withdrawn = read_subscriptions(spark, data_dir), jobs.rows_of_run(spark, data_dir, run_id)
+    whole = current_state(extract)
+    without = jobs.withdraw_rows(whole, extract, withdrawn, broadcast_keys)
+    assert_same_rows(without.toPandas(), current_state(extract.filter(~withdrawn)).toPandas())
+    assert_same_rows(jobs.merge_batch(without, extract.filter(withdrawn)).toPandas(), whole.toPandas())
+
+
+def test_interrupted_withdrawal_can_be_run_again(spark, tmp_path, data_dir, monkeypatch):
+    target = str(tmp_path / "merged")
+    merged = jobs.merge_subscription_extracts(spark, data_dir, target).toPandas()
+    failing = lambda stored, *_: stored.withColumn("tenure", F.raise_error(F.lit("made up for the test")).cast("int"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up for the test"):
+        patch.setattr(jobs, "withdraw_rows", failing)
+        jobs.withdraw_extract_run_job(spark, data_dir, target)
+    assert_same_rows(jobs.merge_subscription_extracts(spark, data_dir, target).toPandas(), merged)
+    without = jobs.withdraw_extract_run_job(spark, data_dir, target).toPandas()
+    assert 0 < len(without) < len(merged)
+    versions = len(os.listdir(target))
+    for job in (jobs.withdraw_extract_run_job, jobs.merge_subscription_extracts):
+        assert_same_rows(job(spark, data_dir, target).toPandas(), without)
+    assert len(os.listdir(target)) == versions
+
+
+def test_unknown_run_fails(spark, data_dir):
+    with pytest.raises(ValueError, match="no extract run 999"):
+        jobs.rows_of_run(spark, data_dir, 999)
