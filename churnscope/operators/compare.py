@@ -58,6 +58,30 @@ def counts_as_of(eligible: DataFrame, cutoff: dt.date) -> DataFrame:
     )
 
 
+def as_of_cube(eligible: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Subscriptions counted by stratum, start day, stop day and final tenure.
+
+    Stored once, it answers any past cutoff (:func:`counts_from_cube`).  Its size is
+    bounded by pairs of days, not by subscriptions.  Active ones have no stop day
+    and no tenure; a stop without a day counts at every cutoff.
+    """
+    final = lambda name: F.when(F.col("stopped"), F.col(name)).alias(name)
+    return eligible.groupBy(*by, "start_date", final("stop_date"), final("tenure"), "stopped").agg(F.count(F.lit(1)).alias("n_subs"))
+
+
+def counts_from_cube(cube: DataFrame, cutoff: dt.date, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`counts_as_of`, per stratum ``by`` if given, from an
+    :func:`as_of_cube` instead of subscriptions."""
+    return (
+        as_of(cube, cutoff)
+        .groupBy(*by, F.col("tenure").cast("int").alias("tenure"))
+        .agg(
+            F.sum("n_subs").alias("n_subs"),
+            F.sum(F.when(F.col("stopped"), F.col("n_subs")).otherwise(0)).alias("n_stopped"),
+        )
+    )
+
+
 def _at_cutoffs(eligible: DataFrame, cutoffs: Sequence[dt.date]) -> DataFrame:
     dates = F.array(*[F.lit(c) for c in cutoffs])
     expanded = eligible.withColumn("cutoff", F.explode(F.filter(dates, lambda c: F.col("start_date") <= c)))

@@ -18,12 +18,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators import quality
+from churnscope.operators import compare, quality
 from churnscope.operators import value as vl
 from churnscope.operators.lifetable import life_table
 from churnscope.operators.state import current_state, eligible_subscriptions
 from churnscope.plans.curves import LIFE_TABLE_SQL, STRATA, STRATIFIED_LIFE_TABLE_SQL
-from churnscope.plans.inputs import current, eligible
+from churnscope.plans.inputs import ELIGIBLE_CTE, current, eligible
 from churnscope.plans.profiles import VALIDATED_CTE
 from churnscope.plans.value import CUSTOMER_BASE_REVENUE_SQL, REVENUE_RATES_SQL, VALUE_CTE
 from churnscope.session import new_work_dir
@@ -350,3 +350,15 @@ def base_forecast_job(spark: SparkSession, data_dir: str, table: str = "base_for
 
 BASE_FORECAST_JOB_SQL = CUSTOMER_BASE_REVENUE_SQL
 
+
+def as_of_cube_job(spark: SparkSession, data_dir: str, table: str = "as_of_cube") -> DataFrame:
+    """Store the subscriptions counted by market, channel, start and stop day,
+    from which ``compare.counts_from_cube`` answers any past cutoff without
+    reading subscriptions."""
+    return store(compare.as_of_cube(eligible(spark, data_dir), STRATA), table)
+
+
+AS_OF_CUBE_JOB_SQL = f"""WITH {ELIGIBLE_CTE}
+SELECT market, channel, start_date, CASE WHEN stopped THEN stop_date END AS stop_date,
+       CASE WHEN stopped THEN tenure END AS tenure, stopped, count(*) AS n_subs
+FROM elig GROUP BY ALL"""

@@ -73,6 +73,7 @@ CASES = {
     "revenue_rate_table_job": (jobs.revenue_rate_table_job, jobs.REVENUE_RATE_TABLE_JOB_SQL),
     "first_year_revenue_job": (jobs.first_year_revenue_job, jobs.FIRST_YEAR_REVENUE_JOB_SQL),
     "base_forecast_job": (jobs.base_forecast_job, jobs.BASE_FORECAST_JOB_SQL),
+    "as_of_cube_job": (jobs.as_of_cube_job, jobs.AS_OF_CUBE_JOB_SQL),
     "subscription_history_job": (forecasts.subscription_history_job, forecasts.SUBSCRIPTION_HISTORY_JOB_SQL),
     "billed_revenue_rates_job": (forecasts.billed_revenue_rates_job, forecasts.BILLED_REVENUE_RATES_JOB_SQL),
     "billed_value_job": (forecasts.billed_value_job, forecasts.BILLED_VALUE_JOB_SQL),

@@ -1,5 +1,6 @@
 """Stored-table jobs: merges in any order, reruns and schema checks."""
 
+import datetime as dt
 import math
 import os
 import random
@@ -9,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from churnscope.operators.compare import counts_as_of, counts_from_cube
 from churnscope.operators.state import current_state
 from churnscope.plans import jobs
+from churnscope.plans.inputs import eligible
 from churnscope.sources import read_subscriptions
 from tests.helpers import assert_same_rows
 
@@ -174,3 +177,14 @@ def test_interrupted_withdrawal_can_be_run_again(spark, tmp_path, data_dir, monk
 def test_unknown_run_fails(spark, data_dir):
     with pytest.raises(ValueError, match="no extract run 999"):
         jobs.rows_of_run(spark, data_dir, 999)
+
+
+def test_cube_answers_any_cutoff(spark, data_dir):
+    cube, rows = jobs.as_of_cube_job(spark, data_dir, "cube_of_days"), eligible(spark, data_dir).cache()
+    draw = random.Random(3)
+    for cutoff in [dt.date(2003, 12, 31), dt.date(2006, 12, 28), *(dt.date(2004, 1, 1) + dt.timedelta(draw.randrange(1090)) for _ in range(4))]:
+        assert_same_rows(counts_from_cube(cube, cutoff).toPandas(), counts_as_of(rows, cutoff).toPandas())
+    market = rows.filter("market = 'RDG'")
+    found = counts_from_cube(cube, cutoff, ["market"]).filter("market = 'RDG'").drop("market")
+    assert_same_rows(found.toPandas(), counts_as_of(market, cutoff).toPandas())
+    rows.unpersist()
