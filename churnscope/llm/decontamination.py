@@ -5,6 +5,10 @@ others, so a passage with replaced words still shares seeds with the benchmark
 item it was copied from.  Every seed of the training texts is looked up among
 the seeds of the benchmark; around each hit the two texts are laid side by side
 and the equal words of their best common stretch counted.
+
+Texts are handled in pieces that overlap by the longest item, and a hit carries
+only the words it is compared with, so a long text full of hits needs no more
+memory than a short one.
 """
 
 from __future__ import annotations
@@ -34,6 +38,9 @@ LEAST_DROPPED = 4
 #: benchmarks are joined by a shuffle of the seeds.
 BROADCAST_TOKENS = 1_000_000
 
+#: Words whose seeds are looked up at once, or those of the longest item if it has more.
+PIECE = 500
+
 #: Between tokens: anything but letters, digits and combining marks.
 BREAKS = r"[^\p{L}\p{N}\p{M}]+"
 
@@ -56,8 +63,9 @@ def _needed(item: Column) -> Column:
     return F.when(size < VERBATIM_BELOW, size).otherwise(F.least(enough, F.ceil(size * 0.75)))
 
 
-def _seeds(words: Column, whole: list[int], only_whole: bool = False) -> Column:
-    """Hashes of every full window under each mask, one array per mask.
+def _seeds(words: Column, whole: list[int], only_whole: bool = False, most: int | None = None) -> Column:
+    """Hashes of every full window under each mask, or of the first ``most``,
+    one array per mask.
 
     Items shorter than every mask are hashed as a ``whole``: these are their
     lengths, and texts have a hash of every window of such a length."""
@@ -65,13 +73,34 @@ def _seeds(words: Column, whole: list[int], only_whole: bool = False) -> Column:
 
     def under(number: int, mask: str) -> Column:
         offsets = [k for k, fixed in enumerate(mask) if fixed == "1"]
-        windows = F.slice(words, 1, F.greatest(F.size(words) - (len(mask) - 1), F.lit(0)))
+        full = F.greatest(F.size(words) - (len(mask) - 1), F.lit(0))
+        windows = F.slice(words, 1, full if most is None else F.least(full, F.lit(most)))
         seeds = F.transform(windows, lambda w, i: F.xxhash64(F.lit(number), w, *[F.get(words, i + k) for k in offsets[1:]]))
         return F.when(F.size(words) == len(mask), seeds) if only_whole and number >= len(MASKS) else seeds
 
     return F.array(*[under(number, mask) for number, mask in enumerate(masks)])
 
 
+def _pieces(docs: DataFrame, size: int, margin: int) -> DataFrame:
+    """The texts in pieces of ``size`` words: ``doc_id``, ``place`` (the number of
+    the piece's first word, from 0), ``words`` from there on, enough for every
+    window that begins in the piece, and ``around``, the piece with ``margin``
+    words on either side."""
+    texts = docs.where("doc_id is not null").select("doc_id", tokens(F.col("text")).alias("text"))
+    part = lambda start, length: F.slice("text", start + 1, length)
+
+    def piece(place: Column) -> Column:
+        before = F.least(place, F.lit(margin))
+        return F.struct(
+            place.alias("place"),
+            part(place, size + max(map(len, MASKS)) - 1).alias("words"),
+            part(place - before, before + size + margin).alias("around"),
+        )
+
+    places = F.when(F.size("text") > 0, F.sequence(F.lit(0), F.size("text") - 1, F.lit(size)))
+    return texts.select("doc_id", F.explode(F.transform(places, piece)).alias("piece")).select("doc_id", "piece.*")
+
+
 def _stretch(same: Column) -> Column:
     """Equal words in the best stretch of an alignment, given which words are
     equal.
@@ -110,24 +139,31 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns besides ``doc_id``, ``item_id`` and ``text`` are ignored.
     """
     items = benchmark.select("item_id", tokens(F.col("text")).alias("item")).where(F.size("item") > 0)
-    items = items.withColumn("needed", _needed(F.col("item")))
-    short = F.when(F.size("item") < min(map(len, MASKS)), F.size("item"))
-    n_tokens, whole = items.agg(F.sum(F.size("item")), F.sort_array(F.collect_set(short))).first()
-    n_tokens = n_tokens or 0
-    exploded = lambda df, words, *keep, **how: df.select(*keep, F.posexplode(_seeds(F.col(words), whole, **how)).alias("mask", "hashes")).select(*keep, F.posexplode("hashes").alias("at", "seed"))
-    seeds = exploded(items, "item", "item_id", only_whole=True).select("seed", "item_id", F.col("at").alias("item_at")).distinct()
-    texts = docs.where("doc_id is not null").select("doc_id", tokens(F.col("text")).alias("words"))
-    start = (F.col("at") - F.col("item_at")).alias("start")
+    items = items.withColumns({"needed": _needed(F.col("item")), "n_item": F.size("item")})
+    short = F.when(F.col("n_item") < min(map(len, MASKS)), F.col("n_item"))
+    n_tokens, longest, whole = items.agg(F.sum("n_item"), F.max("n_item"), F.sort_array(F.collect_set(short))).first()
+    n_tokens, longest = n_tokens or 0, longest or 0
+    exploded = lambda df, seeds, *keep: df.select(*keep, F.posexplode(seeds).alias("mask", "hashes")).select(*keep, F.posexplode("hashes").alias("at", "seed"))
+    seeds = exploded(items, _seeds(F.col("item"), whole, only_whole=True), "item_id", "n_item")
+    seeds = seeds.select("seed", "item_id", "n_item", F.col("at").alias("item_at")).distinct()
+    size = max(PIECE, longest)
+    pieces = _pieces(docs, size, longest)
+    looked_up = _seeds(F.col("words"), whole, most=size)
+    start = F.col("place") + F.col("at") - F.col("item_at")
+    # The text's words beside the item's, from the text's first word on if the item would begin before it.
+    first = F.greatest(F.col("start"), F.lit(0)) - F.greatest(F.col("place") - longest, F.lit(0))
+    beside = F.slice("around", first + 1, F.col("n_item")).alias("beside")
     if n_tokens <= BROADCAST_TOKENS:
-        seen = exploded(texts, "words", "doc_id", "words").join(F.broadcast(seeds), "seed")
-        hits = seen.select("doc_id", "item_id", start, "words").join(F.broadcast(items), "item_id")
+        seen = exploded(pieces, looked_up, "doc_id", "place", "around").join(F.broadcast(seeds), "seed")
+        hits = seen.withColumn("start", start).select("doc_id", "item_id", "start", beside).join(F.broadcast(items), "item_id")
     else:
-        # Only seeds are shuffled; texts are then joined to the places hit.
-        seen = exploded(texts, "words", "doc_id").join(seeds, "seed")
-        hits = seen.select("doc_id", "item_id", start).distinct().join(items, "item_id").join(texts, "doc_id")
-    same = F.transform("item", lambda w, k: F.coalesce(w == F.get(F.col("words"), k + F.col("start")), F.lit(False)))
+        # Only seeds are shuffled; pieces are then joined to the places hit.
+        seen = exploded(pieces, looked_up, "doc_id", "place").join(seeds, "seed")
+        places = seen.select("doc_id", "place", "item_id", "n_item", start.alias("start")).distinct()
+        hits = places.join(pieces, ["doc_id", "place"]).select("doc_id", "item_id", "start", beside).join(items, "item_id")
+    same = F.transform("item", lambda w, k: F.coalesce(w == F.get(F.col("beside"), k + F.least(F.col("start"), F.lit(0))), F.lit(False)))
     found = (
-        hits.select("doc_id", "item_id", "start", "needed", F.size("item").alias("n_item"), same.alias("same"))
+        hits.select("doc_id", "item_id", "start", "needed", "n_item", same.alias("same"))
         .where(F.size(F.filter("same", lambda equal: equal)) >= F.col("needed"))
         .select("doc_id", "item_id", "start", "needed", "n_item", _stretch(F.col("same")).alias("n_matches"))
         .where(F.col("n_matches") >= F.col("needed"))

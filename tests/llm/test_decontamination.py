@@ -76,3 +76,11 @@ def test_items_that_begin_alike(spark, monkeypatch):
     for most in (1_000_000, 0):
         monkeypatch.setattr("churnscope.llm.decontamination.BROADCAST_TOKENS", most)
         assert {(r.doc_id, r.item_id) for r in find_overlaps(docs, bench).collect()} == {(100, 7)}
+
+
+def test_long_texts_full_of_copies(spark):
+    """20,000 words that are one item a thousand times, so every word is a hit."""
+    item = prose(3, 20)
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = documents(spark, [" ".join([item] * 1000), "text"])
+    assert [r.doc_id for r in drop_contaminated(docs, bench).collect()] == [1]
