@@ -84,3 +84,15 @@ def test_long_texts_full_of_copies(spark):
     bench = spark.createDataFrame([(1, item)], "item_id long, text string")
     docs = documents(spark, [" ".join([item] * 1000), "text"])
     assert [r.doc_id for r in drop_contaminated(docs, bench).collect()] == [1]
+
+
+def test_copies_across_pieces(spark, monkeypatch):
+    """Copies that begin or end near the borders of a text's pieces, or before the text."""
+    item = prose(3, 30).split()
+    starts = [0, 460, 471, 485, 499, 500, 501, 970, 999, 1000]
+    texts = [" ".join([f"t{k}" for k in range(start)] + item + ["end"] * 40) for start in starts] + [" ".join(item[10:])]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for most in (1_000_000, 0):
+        monkeypatch.setattr("churnscope.llm.decontamination.BROADCAST_TOKENS", most)
+        found = {r.doc_id: (r.n_matches, r.start) for r in find_overlaps(documents(spark, texts), bench).collect()}
+        assert found == {i: (30, start) for i, start in enumerate(starts)} | {len(starts): (20, -10)}
