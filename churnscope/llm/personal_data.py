@@ -9,13 +9,15 @@ The trees learn from the corpus itself, from spans whose use is clear: strict
 ones and numbers announced as a phone or an account are personal; order numbers,
 failed card checksums and parts of longer codes are not.  The rest is unlabelled.
 Each example is shown with and without its context, so that the format alone can
-decide where nothing announces a number.
+decide where nothing announces a number.  Examples with equal features are counted
+and learned from as one with that weight.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import isqrt
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -27,10 +29,13 @@ from churnscope.session import stored_copy
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: About the most labelled spans of each kind, strict and loose, that the trees
-#: are trained and calibrated on, drawn by hash.
+#: The trees learn from every labelled span.  The strict ones together weigh as much
+#: as this many at most, and so do the loose ones, so that neither drowns the other.
 TRAINING_SPANS = 10_000
 
+#: Least examples in a leaf of a tree.
+LEAF = 5
+
 #: Share of the loose spans at or above the threshold that must be personal data.
 PRECISION = 0.95
 
@@ -157,29 +162,33 @@ def _chance() -> Column:
 def _scorer(spans: DataFrame):
     """Boosted trees and their threshold, or None where the corpus doesn't show
     both kinds of use or no threshold is precise enough."""
-    loose = F.col("span.kind") == "other"
-    known = spans.where("span.label is not null")
-    counts = dict(known.groupBy(loose).count().collect())
-    drawn = F.xxhash64("doc_id", "span.start", "span.kind")
-    share = F.when(loose, TRAINING_SPANS / max(counts.get(True, 0), 1)).otherwise(TRAINING_SPANS / max(counts.get(False, 0), 1))
+    known = spans.where("span.label is not null").dropDuplicates(["doc_id", "span"])
     bare = F.concat(F.slice("span.features", 1, N_FEATURES - 1), F.array(F.lit(0.0)))
-    sample = stored_copy(
-        known.where(F.shiftrightunsigned(drawn, 11) < share * 2.0**53)
-        .dropDuplicates(["doc_id", "span"])
-        .select(
+    examples = stored_copy(
+        known.select(
             F.explode(F.array("span.features", bare)).alias("features"),
             F.col("span.label").alias("label"),
-            loose.alias("loose"),
+            (F.col("span.kind") == "other").alias("loose"),
             (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0).alias("held"),
         )
+        .groupBy("features", "label", "loose", "held")
+        .agg(F.count("*").alias("n"))
         .withColumn("features", array_to_vector("features")),
         "spans",
     )
-    if sample.where("not held").select("label").distinct().count() < 2:
+    # Two examples a span.
+    share = {loose: min(1.0, 2 * TRAINING_SPANS / n) for loose, n in examples.groupBy("loose").agg(F.sum("n")).collect()}
+    weight = F.col("n") * F.when(F.col("loose"), share.get(True, 1.0)).otherwise(share.get(False, 1.0))
+    training = examples.where("not held").withColumn("weight", weight)
+    labels, rows, total = training.agg(F.count_distinct("label"), F.count("*"), F.sum("weight")).first()
+    if labels < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, minInstancesPerNode=5, seed=1).fit(sample.where("not held"))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, weightCol="weight", seed=1)
+    # Half an example less, for rounding; and bins enough for Spark to look for splits in all rows.
+    trees.setMinWeightFractionPerNode(min(0.49, (LEAF - 0.5) * min(share.values()) / total)).setMaxBins(max(32, isqrt(rows) + 1))
+    model = trees.fit(training)
     # At most a hundred rows, one per percent step.
-    held = model.transform(sample.where("held and loose")).groupBy(_chance().alias("p")).agg(F.sum("label").alias("hits"), F.count("*").alias("n")).toPandas().sort_values("p", ascending=False)
+    held = model.transform(examples.where("held and loose")).groupBy(_chance().alias("p")).agg(F.sum(F.col("label") * F.col("n")).alias("hits"), F.sum("n").alias("n")).toPandas().sort_values("p", ascending=False)
     precise = held[held["hits"].cumsum() >= PRECISION * held["n"].cumsum()]
     return (model, max(float(precise["p"].min()), 0.5)) if len(precise) else None
 

@@ -64,3 +64,8 @@ def test_trees_learn_from_clear_uses(spark):
     first = len(announced) + len(others)
     assert [rows[first + i] for i in range(len(unclear))] == list(unclear.values())
     assert sum(rows[i] for i in range(len(announced))) >= len(announced) - 2 and sum(rows[i] for i in range(len(announced), first)) <= 2
+
+
+def test_trees_learn_from_every_span(spark, monkeypatch):
+    monkeypatch.setattr("churnscope.llm.personal_data.TRAINING_SPANS", 10)
+    test_trees_learn_from_clear_uses(spark)
