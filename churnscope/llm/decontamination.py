@@ -7,8 +7,8 @@ the seeds of the benchmark; around each hit the two texts are laid side by side
 and the equal words of their best common stretch counted.
 
 Texts are handled in pieces that overlap by the longest item, and a hit carries
-only the words it is compared with, so a long text full of hits needs no more
-memory than a short one.
+only the words it is compared with.  Hits of one passage are merged before the
+words are compared, so a text full of copies needs little more memory than others.
 """
 
 from __future__ import annotations
@@ -87,18 +87,15 @@ def _pieces(docs: DataFrame, size: int, margin: int) -> DataFrame:
     window that begins in the piece, and ``around``, the piece with ``margin``
     words on either side."""
     texts = docs.where("doc_id is not null").select("doc_id", tokens(F.col("text")).alias("text"))
-    part = lambda start, length: F.slice("text", start + 1, length)
-
-    def piece(place: Column) -> Column:
-        before = F.least(place, F.lit(margin))
-        return F.struct(
-            place.alias("place"),
-            part(place, size + max(map(len, MASKS)) - 1).alias("words"),
-            part(place - before, before + size + margin).alias("around"),
-        )
-
     places = F.when(F.size("text") > 0, F.sequence(F.lit(0), F.size("text") - 1, F.lit(size)))
-    return texts.select("doc_id", F.explode(F.transform(places, piece)).alias("piece")).select("doc_id", "piece.*")
+    before = F.least(F.col("place"), F.lit(margin))
+    part = lambda start, length: F.slice("text", start + 1, length)
+    return texts.select("doc_id", "text", F.explode(places).alias("place")).select(
+        "doc_id",
+        "place",
+        part(F.col("place"), size + max(map(len, MASKS)) - 1).alias("words"),
+        part(F.col("place") - before, before + size + margin).alias("around"),
+    )
 
 
 def _stretch(same: Column) -> Column:
@@ -125,21 +122,9 @@ def _stretch(same: Column) -> Column:
     return F.aggregate(same, F.struct(*zero), step, lambda acc: acc["best"])
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs of a document and a benchmark item that share a passage.
-
-    Returns ``doc_id``, ``item_id``, ``n_matches`` (equal words of the best
-    stretch), ``n_item`` (words of the item) and ``start`` (the word of the
-    document, from 0, where the item would begin).  An alignment counts with
-    :data:`MIN_MATCHES` equal words, or three quarters of an item with fewer
-    than 16.  Items of fewer than :data:`VERBATIM_BELOW` words count where they
-    stand unchanged, so an item of one word is in every text that has the word.
-    In scripts without spaces each character is a word here, and twice as many
-    make an overlap.  Null texts share nothing; repeated rows give one pair; rows without ``doc_id`` are left out.
-    Columns besides ``doc_id``, ``item_id`` and ``text`` are ignored.
-    """
-    items = benchmark.select("item_id", tokens(F.col("text")).alias("item")).where(F.size("item") > 0)
-    items = items.withColumns({"needed": _needed(F.col("item")), "n_item": F.size("item")})
+def _hits(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Where items may stand in texts: ``doc_id``, ``start``, ``beside`` (the text's
+    words there) and the item's columns, once however many seeds agree."""
     short = F.when(F.col("n_item") < min(map(len, MASKS)), F.col("n_item"))
     n_tokens, longest, whole = items.agg(F.sum("n_item"), F.max("n_item"), F.sort_array(F.collect_set(short))).first()
     n_tokens, longest = n_tokens or 0, longest or 0
@@ -155,12 +140,32 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     beside = F.slice("around", first + 1, F.col("n_item")).alias("beside")
     if n_tokens <= BROADCAST_TOKENS:
         seen = exploded(pieces, looked_up, "doc_id", "place", "around").join(F.broadcast(seeds), "seed")
-        hits = seen.withColumn("start", start).select("doc_id", "item_id", "start", beside).join(F.broadcast(items), "item_id")
+        # The aggregate takes up hits as they are found and can spill them.
+        hits = seen.withColumn("start", start).select("doc_id", "item_id", "start", beside).distinct().join(F.broadcast(items), "item_id")
     else:
         # Only seeds are shuffled; pieces are then joined to the places hit.
         seen = exploded(pieces, looked_up, "doc_id", "place").join(seeds, "seed")
         places = seen.select("doc_id", "place", "item_id", "n_item", start.alias("start")).distinct()
         hits = places.join(pieces, ["doc_id", "place"]).select("doc_id", "item_id", "start", beside).join(items, "item_id")
+    return hits
+
+
+def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs of a document and a benchmark item that share a passage.
+
+    Returns ``doc_id``, ``item_id``, ``n_matches`` (equal words of the best
+    stretch), ``n_item`` (words of the item) and ``start`` (the word of the
+    document, from 0, where the item would begin).  An alignment counts with
+    :data:`MIN_MATCHES` equal words, or three quarters of an item with fewer
+    than 16.  Items of fewer than :data:`VERBATIM_BELOW` words count where they
+    stand unchanged, so an item of one word is in every text that has the word.
+    In scripts without spaces each character is a word here, and twice as many
+    make an overlap.  Null texts share nothing; repeated rows give one pair; rows without ``doc_id`` are left out.
+    Columns besides ``doc_id``, ``item_id`` and ``text`` are ignored.
+    """
+    items = benchmark.select("item_id", tokens(F.col("text")).alias("item")).where(F.size("item") > 0)
+    items = items.withColumns({"needed": _needed(F.col("item")), "n_item": F.size("item")})
+    hits = _hits(docs, items)
     same = F.transform("item", lambda w, k: F.coalesce(w == F.get(F.col("beside"), k + F.least(F.col("start"), F.lit(0))), F.lit(False)))
     found = (
         hits.select("doc_id", "item_id", "start", "needed", "n_item", same.alias("same"))

@@ -1,4 +1,6 @@
-from churnscope.llm.decontamination import drop_contaminated, find_overlaps
+from pyspark.sql import functions as F
+
+from churnscope.llm.decontamination import _hits, drop_contaminated, find_overlaps, tokens
 from tests.llm.rows import documents, prose
 
 ITEM, SHORT = prose(3, 40), "Seven lamps, nine ropes: eleven painted doors by morning!"
@@ -96,3 +98,13 @@ def test_copies_across_pieces(spark, monkeypatch):
         monkeypatch.setattr("churnscope.llm.decontamination.BROADCAST_TOKENS", most)
         found = {r.doc_id: (r.n_matches, r.start) for r in find_overlaps(documents(spark, texts), bench).collect()}
         assert found == {i: (30, start) for i, start in enumerate(starts)} | {len(starts): (20, -10)}
+
+
+def test_a_copy_is_compared_once(spark, monkeypatch):
+    """A copy shares over a hundred seeds with its item, all for the same place."""
+    item = prose(3, 40)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string").select("item_id", tokens(F.col("text")).alias("item"), F.lit(40).alias("n_item"))
+    for most in (1_000_000, 0):
+        monkeypatch.setattr("churnscope.llm.decontamination.BROADCAST_TOKENS", most)
+        hits = _hits(documents(spark, [f"one two {item} three", "text"]), items).collect()
+        assert [(r.doc_id, r.item_id, r.start, r.beside) for r in hits] == [(0, 1, 2, item.split())]
