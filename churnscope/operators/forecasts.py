active_subscription_value_job: compute remaining days once

Symptom: active_subscription_value_job built the life table from all eligible subscriptions again in every branch of its plan.
Evidence: over 3.2 million extract rows the plan held 33 windows and 13 scans of the cached subscriptions, 540 CPU seconds a GB.
Fix: the remaining days per market, channel and tenure are stored once, and all branches read that small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 744 -> 736 s, shuffle 2.61 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 3.77 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2781 -> 2621 s, shuffle 13.76 -> 13.35 GB, spill 0.00 -> 0.00 GB, read 36.80 -> 22.60 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 872 -> 726 s, shuffle 2.61 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 3.77 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -13,6 +13,7 @@ from churnscope.operators.measures import expected_remaining_days, with_remainin
 from churnscope.operators.state import DATA_CUTOFF, as_of
 from churnscope.operators.strata import broadcast_if_small, join_accounts, join_strata
 from churnscope.operators.value import DAYS_PER_MONTH, STRATA
+from churnscope.session import stored_copy
 
 #: Fee that stands for an unknown price.
 FEE_PLACEHOLDER = 9999.0
@@ -53,13 +54,14 @@ def active_subscription_value(
     """Expected days and revenue over the next ``horizon`` days of each active
     subscription, with the totals of its account.
 
-    ``eligible`` is read three times; callers keep it stored or cached.
-    Remaining days are one row per stratum and tenure, broadcast after a size
-    check.  Accounts are summed map-side before their totals are joined back,
-    so a huge account never meets in one task.
+    ``eligible`` is read several times; callers keep it stored or cached.
+    Remaining days are one row per stratum and tenure, stored once for all
+    branches of the plan and broadcast after a size check.  Accounts are summed
+    map-side before their totals are joined back, so a huge account never meets
+    in one task.
     """
     by = list(by)
-    remaining = expected_remaining_days(lt.life_table(eligible, by), by, horizon)
+    remaining = stored_copy(expected_remaining_days(lt.life_table(eligible, by), by, horizon), "remaining-days")
     active = eligible.filter(~F.col("stopped")).select("customer_id", "account_id", *by, "tenure", "monthly_fee")
     revenue = F.col("remaining_days") * F.nullif(F.col("monthly_fee"), F.lit(FEE_PLACEHOLDER)) / F.lit(float(days_per_month))
     valued = join_strata(active, broadcast_if_small(remaining), [*by, "tenure"]).withColumn("revenue", revenue)

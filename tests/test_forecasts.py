@@ -107,6 +107,13 @@ def test_account_totals_ignore_unknown_fees(spark):
     ]
 
 
+def test_value_of_active_subscriptions_computes_remaining_days_once(spark):
+    eligible = eligible_subscriptions(extract(spark))
+    # Only the life table needs windows; the plan reads what it gave.
+    assert "Window" not in active_subscription_value(eligible)._jdf.queryExecution().executedPlan().toString()
+    assert active_subscription_value(eligible.where("false")).collect() == []
+
+
 def _subscriptions(spark, rows):
     """Rows made up for the tests: id, start, tenure and stop type."""
     full = [(cid, cid, start, None, stop, "N", "WEB", 30.0, tenure, None, _run(28)) for cid, start, tenure, stop in rows]
