@@ -114,25 +114,30 @@ SELECT * FROM checked"""
 MERGE_BROADCAST_KEYS = 1_000_000
 
 
-def merge_batch(stored: DataFrame | None, batch: DataFrame, broadcast_keys: int = MERGE_BROADCAST_KEYS) -> DataFrame:
+def merge_batch(
+    stored: DataFrame | None, batch: DataFrame, broadcast_keys: int = MERGE_BROADCAST_KEYS, small: bool | None = None
+) -> DataFrame:
     """The stored current rows after upserting ``batch``: per customer_id the
     row with the latest ``extracted_at`` of either side, copies kept once.
 
     Latest-wins is associative, commutative and idempotent, so the result
     does not depend on batch order or boundaries, and replaying a batch
     changes nothing.  When the batch holds at most ``broadcast_keys``
-    subscriptions (checked by a capped count), their ids are broadcast:
-    stored rows of other subscriptions pass through a map-side anti join
-    unshuffled, and only the touched subscriptions' rows are shuffled with
-    the batch.  Larger batches shuffle the stored table with them.
+    subscriptions, their ids are broadcast: stored rows of other subscriptions
+    pass through a map-side anti join unshuffled, and only the touched
+    subscriptions' rows are shuffled with the batch.  Larger batches shuffle
+    the stored table with them.  Callers that know the batch's size say
+    whether it is ``small``; otherwise a capped count reads its ids first.
     """
     rows = batch.select(*SUBSCRIPTION_COLUMNS)
     if stored is None:
         return current_state(rows)
     stored = stored.select(*SUBSCRIPTION_COLUMNS)
-    # The size check shuffles only the ids, combined map-side.
     keys = rows.select("customer_id").distinct()
-    if keys.limit(broadcast_keys + 1).count() > broadcast_keys:
+    if small is None:
+        # The size check shuffles only the ids, combined map-side.
+        small = keys.limit(broadcast_keys + 1).count() <= broadcast_keys
+    if not small:
         return current_state(stored.unionByName(rows))
     touched = F.broadcast(keys)
     untouched = stored.join(touched, "customer_id", "left_anti")
@@ -178,13 +183,17 @@ def merge_subscription_extracts(
     latest, version = (log[-1]["path"], log[-1]["version"]) if log else (None, 0)
     wanted = sorted(found) if batches is None else [key for key in dict.fromkeys(batches) if key in found]
     pending = [key for key in wanted if merged.get(key) != found[key]]
+    n_merged = sum(n_rows or 0 for n_rows, _ in merged.values())
     while pending:
         n = batches_per_version or (len(pending) if latest else 1)
         keys, pending = pending[:n], pending[n:]
         version += 1
         path = os.path.join(target, f"v{version:05d}-{uuid.uuid4().hex[:8]}")
         stored = spark.read.parquet(latest) if latest else None
-        merge_batch(stored, extract.filter(_on_days(extract, keys))).write.mode("errorifexists").parquet(path)
+        n_batch = sum(found[key][0] for key in keys)
+        batch = extract.filter(_on_days(extract, keys))
+        merge_batch(stored, batch, small=_is_small(n_batch, n_merged)).write.mode("errorifexists").parquet(path)
+        n_merged += n_batch
         entries = spark.createDataFrame([(version, key, path, *found[key]) for key in keys], LOG_SCHEMA)
         entries.coalesce(1).write.mode("append").json(log_dir)
         latest = path
@@ -193,6 +202,19 @@ def merge_subscription_extracts(
     return spark.read.parquet(latest)
 
 
+def _is_small(n_batch: int, n_merged: int, broadcast_keys: int = MERGE_BROADCAST_KEYS) -> bool | None:
+    """Whether a batch of ``n_batch`` rows is small for :func:`merge_batch`; None
+    if only its ids tell.
+
+    It has no more subscriptions than rows.  A large batch that outnumbers the
+    ``n_merged`` rows merged before it is best shuffled with what is stored of
+    them, whatever its ids.
+    """
+    if n_batch <= broadcast_keys:
+        return True
+    return False if n_batch >= n_merged else None
+
+
 def _on_days(extract: DataFrame, days: list[str]) -> Column:
     """Whether ``extracted_at`` falls on one of the days, as ranges of the
     stored column, which reach the scan; adjacent days share a range."""

@@ -148,6 +148,24 @@ def test_merge_batch_with_and_without_broadcast_ids(spark, data_dir, broadcast_k
     assert ("BroadcastHashJoin" in plan) == (broadcast_keys > 0)
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_merge_of_a_batch_of_known_size_reads_nothing_beforehand(spark, data_dir, small):
+    extract = read_subscriptions(spark, data_dir)
+    day = F.date_format("extracted_at", "yyyy-MM-dd")
+    stored, batch = current_state(extract.filter(day == "2006-12-28")), extract.filter(day != "2006-12-28")
+    spark.sparkContext.setJobGroup(f"merge-{small}", "plan a merge")
+    merged = jobs.merge_batch(stored, batch.unionByName(batch), small=small)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(f"merge-{small}")
+    assert_same_rows(merged.toPandas(), current_state(extract).toPandas())
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(f"merge-{small}")
+
+
+def test_ids_are_counted_only_if_row_counts_leave_it_open():
+    assert jobs._is_small(5, 0, broadcast_keys=5) and jobs._is_small(5, 100, broadcast_keys=5)
+    assert jobs._is_small(6, 6, broadcast_keys=5) is False
+    assert jobs._is_small(6, 7, broadcast_keys=5) is None
+
+
 @pytest.mark.parametrize("broadcast_keys", [0, 10**6])
 @pytest.mark.parametrize("run_id", [1, 3])
 def test_withdrawn_rows_leave_what_merging_the_others_gives(spark, data_dir, run_id, broadcast_keys):
